@@ -24,6 +24,16 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def _as_number(df: DataFrame, name: str) -> Column:
+    """A numeric column ordered like ``name`` (dates and timestamps become counts)."""
+    t = df.schema[name].dataType.typeName()
+    if t == "date":
+        return F.unix_date(_c(name)).cast("double")
+    if t in ("timestamp", "timestamp_ntz"):
+        return F.unix_micros(_c(name).cast("timestamp")).cast("double")
+    return _c(name).cast("double")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL matching NULL; the right side's key columns are dropped."""
     if not keys:
@@ -49,9 +59,9 @@ def rank_ranges(df: DataFrame, keys: Sequence[str], value: str, weight: str | No
     """
     keys = list(keys)
     w = _c(weight) if weight else F.lit(1).cast("long")
-    sort_value = -_c(value) if descending else _c(value)
+    sort_value = -_as_number(df, value) if descending else _as_number(df, value)
     probs = [i / ranges for i in range(1, ranges)]
-    base = df.withColumns({"__sv": sort_value.cast("double"), "__w": w})
+    base = df.withColumns({"__sv": sort_value, "__w": w})
     bounds = base.groupBy(*keys).agg(F.percentile_approx("__sv", probs, accuracy).alias("__bounds"))
     bucketed = null_safe_join(base, bounds, keys, "left").withColumn(
         "__bucket", F.size(F.filter(F.col("__bounds"), lambda b: b < F.col("__sv")))
@@ -115,7 +125,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, values: Seque
     """
     keys = list(keys)
     probs = [i / ranges for i in range(1, ranges)]
-    sort_value = (-_c(order) if descending else _c(order)).cast("double")
+    sort_value = -_as_number(df, order) if descending else _as_number(df, order)
     base = df.withColumn("__sv", sort_value)
     bounds = base.groupBy(*keys).agg(F.percentile_approx("__sv", probs, 10000).alias("__bounds"))
     bucketed = null_safe_join(base, bounds, keys, "left").withColumn(
