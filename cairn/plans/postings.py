@@ -434,3 +434,107 @@ def table_schema_profile_query(spark: SparkSession, root: str, table: str = "pos
 
 def top_hiring_companies_query(spark: SparkSession, root: str) -> DataFrame:
     return top_hiring_companies(read_table(spark, root, "postings"), read_table(spark, root, "companies"))
+
+
+# ------------------------------------------------------------ salary model
+
+def salary_model(merged: DataFrame, n_skills: int = 15, test_size: float = 0.2, seed: int = 42, trees: int = 300,
+                 depth: int = 30, out_dir: str | None = None) -> DataFrame:
+    """Regression forest predicting ``median_salary`` from the remote flag, head count,
+    first-industry indicators and top-skill indicators, on a seeded 80/20 split by job.
+
+    Returns (kind, name, value): 'metric' rows r2, mae, n_train, n_test and one
+    'importance' row per feature. With ``out_dir``, persists the model, writes the
+    metrics and importances as CSV and a run manifest.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.functions import array_to_vector
+
+    from cairn.operators.metrics import regression_metrics
+    from cairn.operators.ml import FEATURES, forest_regressor, importance_table, save_run, split_random
+
+    spark = merged.sparkSession
+    skills = top_tag_list(merged, "skills", n_skills)
+    rows = salary_model_features(merged, n_skills).withColumn("skill_vec", array_to_vector(
+        F.col("skill_flags").cast("array<double>")))
+    rows = split_random(rows, "job_id", test_size, seed)
+    stages = [StringIndexer(inputCol="first_industry", outputCol="fi_idx", handleInvalid="keep",
+                            stringOrderType="alphabetAsc"),
+              OneHotEncoder(inputCol="fi_idx", outputCol="fi_vec", dropLast=True, handleInvalid="keep"),
+              VectorAssembler(inputCols=["remote", "employee_count", "fi_vec", "skill_vec"], outputCol=FEATURES),
+              forest_regressor("median_salary", trees=trees, depth=depth, seed=seed)]
+    train = rows.where(F.col("part") == "train")
+    model = Pipeline(stages=stages).fit(train)
+    levels = model.stages[0].labels
+    names = ["remote", "employee_count"] + [f"first_industry_{lv}" for lv in levels] + [f"skill_{s}" for s in skills]
+    test = rows.where(F.col("part") == "test")
+    pred = model.transform(test).select(F.col("median_salary").alias("y"), F.col("prediction").alias("pred"))
+    metrics = regression_metrics(pred).where(F.col("metric") != "n").select(
+        F.lit("metric").alias("kind"), F.col("metric").alias("name"), "value")
+    sizes = rows.groupBy("part").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
+        F.lit("metric").alias("kind"), F.concat(F.lit("n_"), F.col("part")).alias("name"), "value")
+    imp = importance_table(spark, model, names).select(F.lit("importance").alias("kind"), F.col("feature").alias("name"),
+                                                        F.col("importance").alias("value"))
+    report = metrics.unionByName(sizes).unionByName(imp)
+    if out_dir:
+        write_csv(report, f"{out_dir}/report_csv")
+        save_run(model, {"features": names, "top_skills": skills, "test_size": test_size, "seed": seed,
+                         "split": {r["name"]: r["value"] for r in sizes.collect()}}, out_dir)
+    return report
+
+
+def salary_analytics(merged: DataFrame) -> dict[str, DataFrame]:
+    """The five tables behind the salary charts."""
+    return {
+        "best_paid_skills": top_paying_skills(merged),
+        "industry_spread": industry_salary_spread(merged),
+        "size_vs_pay": company_size_salary_points(merged),
+        "industry_shares": industry_shares(merged),
+        "skill_by_industry": skill_industry_salary(merged),
+    }
+
+
+def salary_analytics_long(merged: DataFrame) -> DataFrame:
+    """The five chart tables stacked as (chart, label, detail, value, count)."""
+    t = salary_analytics(merged)
+
+    def part(df, chart, label, detail, value, count):
+        return df.select(F.lit(chart).alias("chart"), label.cast("string").alias("label"),
+                         detail.cast("string").alias("detail"), value.cast("double").alias("value"),
+                         count.cast("long").alias("count"))
+
+    spread_stats = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"]
+    spread = t["industry_spread"].select("industry", "pairs", F.explode(F.array(*[
+        F.struct(F.lit(s).alias("stat"), F.col(s).cast("double").alias("v")) for s in spread_stats])).alias("e"))
+    parts = [
+        part(t["best_paid_skills"], "best_paid_skills", F.col("skill"), F.col("rank"), F.col("mean_salary"),
+             F.col("n_salaries")),
+        part(spread, "industry_spread", F.col("industry"), F.col("e.stat"), F.col("e.v"), F.col("pairs")),
+        part(t["size_vs_pay"], "size_vs_pay", F.col("job_id"), F.col("employee_count"), F.col("median_salary"),
+             F.lit(1)),
+        part(t["industry_shares"], "industry_shares", F.col("label"), F.col("is_other"), F.col("share"),
+             F.col("count")),
+        part(t["skill_by_industry"], "skill_by_industry", F.col("skill"), F.col("industry"), F.col("mean_salary"),
+             F.col("n")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_salary_tables(merged: DataFrame, out_dir: str) -> None:
+    for name, df in salary_analytics(merged).items():
+        write_csv(df, f"{out_dir}/{name}")
+
+
+def salary_model_query(spark: SparkSession, root: str) -> DataFrame:
+    return salary_model(merged_postings(spark, root))
+
+
+def salary_analytics_query(spark: SparkSession, root: str) -> DataFrame:
+    """The merged table is materialized once in the checkpoint folder and read by all
+    five chart tables."""
+    from cairn.session import cut_lineage
+    return salary_analytics_long(cut_lineage(merged_postings(spark, root)))
