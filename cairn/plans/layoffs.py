@@ -257,3 +257,125 @@ def layoff_filter_options_query(spark: SparkSession, root: str) -> DataFrame:
 
 def layoff_insights_query(spark: SparkSession, root: str) -> DataFrame:
     return layoff_insights(load_harmonized(spark, root))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# layoff jobs return for an export with the columns company, location, industry,
+# laid_off, percent_laid_off, layoff_date, stage and funds_raised_usd_m.
+
+HARMONIZED_LAYOFFS_SQL = r"""
+WITH parsed AS (
+  SELECT
+    regexp_replace(company, '^\s+|\s+$', '', 'g') AS company,
+    regexp_replace(industry, '^\s+|\s+$', '', 'g') AS industry,
+    CASE WHEN location IS NULL THEN NULL ELSE coalesce(
+      list_filter(list_transform(string_split(location, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')),
+                  lambda x: x <> '')[-1], location) END AS country,
+    regexp_replace(stage, '^\s+|\s+$', '', 'g') AS stage,
+    CASE WHEN isnan(funds_raised_usd_m) THEN NULL ELSE funds_raised_usd_m END AS funds_raised_millions,
+    CASE WHEN regexp_full_match(regexp_replace(laid_off, '^\s+|\s+$', '', 'g'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+         THEN CAST(regexp_replace(laid_off, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS total_laid_off,
+    CASE WHEN regexp_full_match(regexp_replace(percent_laid_off, '^\s+|\s+$', '', 'g'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+         THEN CAST(regexp_replace(percent_laid_off, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS percentage_laid_off,
+    coalesce(try_strptime(trim(layoff_date), '%Y-%m-%d'), try_strptime(trim(layoff_date), '%m/%d/%Y'),
+             try_strptime(trim(layoff_date), '%Y-%m-%dT%H:%M:%SZ')) AS date
+  FROM layoffs
+)
+SELECT company, industry, country, stage, funds_raised_millions, total_laid_off, percentage_laid_off, date,
+       CAST(year(date) AS INTEGER) AS year, CAST(date_trunc('month', date) AS DATE) AS month_period,
+       strftime(date, '%Y-%m') AS year_month
+FROM parsed
+WHERE date >= TIMESTAMP '2020-01-01' AND date <= TIMESTAMP '2025-12-31'
+  AND (total_laid_off IS NULL OR total_laid_off >= 0)
+"""
+
+LAYOFFS_BY_INDUSTRY_SQL = f"""
+WITH h AS ({HARMONIZED_LAYOFFS_SQL})
+SELECT industry, CAST(coalesce(sum(total_laid_off), 0) AS DOUBLE) AS total, count(*) AS rounds
+FROM h WHERE industry IS NOT NULL GROUP BY industry
+"""
+
+MONTHLY_LAYOFFS_SQL = f"""
+WITH h AS ({HARMONIZED_LAYOFFS_SQL})
+SELECT month_period, year_month, CAST(coalesce(sum(total_laid_off), 0) AS DOUBLE) AS total, count(*) AS rounds
+FROM h GROUP BY month_period, year_month
+"""
+
+LAYOFFS_BY_YEAR_SQL = f"""
+WITH h AS ({HARMONIZED_LAYOFFS_SQL})
+SELECT 'company' AS dimension, company AS label, year, CAST(coalesce(sum(total_laid_off), 0) AS DOUBLE) AS total,
+       count(*) AS rounds
+FROM h WHERE company IS NOT NULL GROUP BY company, year
+"""
+
+LAYOFF_DASHBOARD_SLICE_SQL = f"""
+WITH h AS ({HARMONIZED_LAYOFFS_SQL}),
+g AS (SELECT company AS label, CAST(coalesce(sum(total_laid_off), 0) AS DOUBLE) AS total
+      FROM h WHERE company IS NOT NULL GROUP BY company)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, label ASC) AS INTEGER) AS rank, label, total
+FROM g ORDER BY total DESC, label ASC LIMIT 10
+"""
+
+FUNDS_VS_LAYOFFS_POINTS_SQL = f"""
+WITH h AS ({HARMONIZED_LAYOFFS_SQL})
+SELECT funds_raised_millions, total_laid_off, stage FROM h
+WHERE funds_raised_millions IS NOT NULL AND total_laid_off IS NOT NULL
+"""
+
+LAYOFF_FILTER_OPTIONS_SQL = f"""
+WITH h AS ({HARMONIZED_LAYOFFS_SQL})
+SELECT DISTINCT 'industry' AS field, industry AS value FROM h WHERE industry IS NOT NULL
+UNION SELECT DISTINCT 'country', country FROM h WHERE country IS NOT NULL
+UNION SELECT DISTINCT 'stage', stage FROM h WHERE stage IS NOT NULL
+"""
+
+LAYOFF_CORRELATION_MATRIX_SQL = f"""
+WITH h AS ({HARMONIZED_LAYOFFS_SQL}),
+cols AS (SELECT * FROM (VALUES ('total_laid_off', 1), ('percentage_laid_off', 2), ('funds_raised_millions', 3)) t(name, i)),
+long AS (
+  SELECT row_number() OVER () AS rid, total_laid_off AS v1, percentage_laid_off AS v2, funds_raised_millions AS v3 FROM h
+),
+pairs AS (
+  SELECT a.name AS a, b.name AS b,
+         CASE a.i WHEN 1 THEN v1 WHEN 2 THEN v2 ELSE v3 END AS x,
+         CASE b.i WHEN 1 THEN v1 WHEN 2 THEN v2 ELSE v3 END AS y
+  FROM long, cols a, cols b
+)
+SELECT a, b,
+  CASE WHEN count(x) FILTER (WHERE y IS NOT NULL) < 2 OR var_pop(x) FILTER (WHERE y IS NOT NULL) = 0
+            OR var_pop(y) FILTER (WHERE x IS NOT NULL) = 0 THEN NULL
+       WHEN a = b THEN 1.0
+       ELSE greatest(-1.0, least(1.0, corr(y, x))) END AS r,
+  count(x) FILTER (WHERE y IS NOT NULL) AS n
+FROM pairs GROUP BY a, b
+"""
+
+LAYOFF_INSIGHTS_SQL = f"""
+WITH h AS ({HARMONIZED_LAYOFFS_SQL}),
+tot AS (SELECT 'total' AS section, 1 AS rank, CAST(NULL AS VARCHAR) AS label,
+               CAST(coalesce(sum(total_laid_off), 0) AS DOUBLE) AS value FROM h),
+pm AS (SELECT 'peak_month' AS section, 1 AS rank, year_month AS label, CAST(coalesce(sum(total_laid_off), 0) AS DOUBLE) AS value
+       FROM h WHERE year_month IS NOT NULL GROUP BY year_month ORDER BY value DESC, label LIMIT 1),
+py AS (SELECT 'peak_year' AS section, 1 AS rank, CAST(year AS VARCHAR) AS label, CAST(coalesce(sum(total_laid_off), 0) AS DOUBLE) AS value
+       FROM h WHERE year IS NOT NULL GROUP BY year ORDER BY value DESC, label LIMIT 1),
+ranked AS (
+  SELECT section, label, value, row_number() OVER (PARTITION BY section ORDER BY value DESC, label) AS rank FROM (
+    SELECT 'industry' AS section, industry AS label, CAST(coalesce(sum(total_laid_off), 0) AS DOUBLE) AS value FROM h WHERE industry IS NOT NULL GROUP BY industry
+    UNION ALL SELECT 'country', country, CAST(coalesce(sum(total_laid_off), 0) AS DOUBLE) FROM h WHERE country IS NOT NULL GROUP BY country
+    UNION ALL SELECT 'stage', stage, CAST(coalesce(sum(total_laid_off), 0) AS DOUBLE) FROM h WHERE stage IS NOT NULL GROUP BY stage
+    UNION ALL SELECT 'company', company, CAST(coalesce(sum(total_laid_off), 0) AS DOUBLE) FROM h WHERE company IS NOT NULL GROUP BY company)),
+tops AS (SELECT section, CAST(rank AS INTEGER) AS rank, label, value FROM ranked
+         WHERE rank <= CASE WHEN section = 'company' THEN 10 ELSE 5 END),
+c AS (SELECT 'correlation' AS section, 1 AS rank, CAST(NULL AS VARCHAR) AS label,
+             CASE WHEN count(*) FILTER (WHERE total_laid_off IS NOT NULL AND funds_raised_millions IS NOT NULL) >= 3
+                   AND var_pop(total_laid_off) FILTER (WHERE funds_raised_millions IS NOT NULL) > 0
+                   AND var_pop(funds_raised_millions) FILTER (WHERE total_laid_off IS NOT NULL) > 0
+                  THEN corr(total_laid_off, funds_raised_millions) END AS value FROM h),
+allrows AS (SELECT * FROM tot UNION ALL SELECT * FROM pm UNION ALL SELECT * FROM py UNION ALL SELECT * FROM tops
+            UNION ALL SELECT * FROM c)
+SELECT section, CAST(rank AS INTEGER) AS rank, label, value,
+  CASE WHEN value IS NULL THEN '—'
+       WHEN section = 'correlation' THEN printf('%.3f', value)
+       ELSE format('{{:,}}', CAST(trunc(value) AS BIGINT)) END AS display
+FROM allrows
+"""

@@ -538,3 +538,148 @@ def salary_analytics_query(spark: SparkSession, root: str) -> DataFrame:
     five chart tables."""
     from cairn.session import cut_lineage
     return salary_analytics_long(cut_lineage(merged_postings(spark, root)))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# postings jobs return for the eight raw tables.
+
+_STRIP = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+_NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
+
+
+def _tags_sql(col: str) -> str:
+    return (f"list_filter(list_transform(string_split({col}, '|'), lambda x: {_STRIP.format(x='x')}), "
+            f"lambda x: x <> '')")
+
+
+DENORMALIZED_POSTINGS_SQL = f"""
+WITH sk AS (
+  SELECT js.job_id, array_to_string(list_sort(list_distinct(list(s.skill_name))), '|') AS skills
+  FROM job_skills js LEFT JOIN skills s ON js.skill_id = s.skill_id GROUP BY js.job_id),
+ind AS (
+  SELECT ji.job_id, array_to_string(list_sort(list_distinct(list(i.industry_name))), '|') AS industry_names
+  FROM job_industries ji LEFT JOIN industries i ON ji.industry_id = i.industry_id GROUP BY ji.job_id)
+SELECT p.job_id, p.company_id, (sa.min_salary + sa.max_salary) / 2 AS median_salary,
+  coalesce(lower(p.remote_allowed) IN ('true', '1', 'yes', 'y', 'remote', 't')
+           OR (CASE WHEN regexp_full_match(p.remote_allowed, '{_NUMBER}') THEN TRY_CAST(p.remote_allowed AS DOUBLE) END) = 1,
+           false) AS remote_allowed,
+  CAST(ec.employee_count AS DOUBLE) AS employee_count, sk.skills, ind.industry_names,
+  p.title, p.description, p.location, p.formatted_work_type, p.views, p.applies, p.listed_time, p.scraped_at,
+  sa.salary_id, sa.max_salary, sa.med_salary, sa.min_salary, sa.pay_period, sa.currency, sa.compensation_type,
+  c.name, c.description AS description_company, c.company_size, c.state, c.country, c.city, c.zip_code, c.url
+FROM postings p
+LEFT JOIN salaries sa ON p.job_id = sa.job_id
+LEFT JOIN companies c ON p.company_id = c.company_id
+LEFT JOIN employee_counts ec ON p.company_id = ec.company_id
+LEFT JOIN sk ON p.job_id = sk.job_id
+LEFT JOIN ind ON p.job_id = ind.job_id
+"""
+
+TOP_SKILLS_SQL = f"""
+WITH m AS ({DENORMALIZED_POSTINGS_SQL}),
+t AS (SELECT unnest({_tags_sql('skills')}) AS skill FROM m WHERE skills IS NOT NULL),
+c AS (SELECT skill, count(*) AS count FROM t GROUP BY skill)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, skill) AS INTEGER) AS rank, skill, count
+FROM c ORDER BY count DESC, skill LIMIT 15
+"""
+
+TOP_PAYING_SKILLS_SQL = f"""
+WITH m AS ({DENORMALIZED_POSTINGS_SQL}),
+t AS (SELECT unnest({_tags_sql('skills')}) AS skill, median_salary FROM m WHERE skills IS NOT NULL),
+c AS (SELECT skill, avg(median_salary) AS mean_salary, count(median_salary) AS n_salaries FROM t GROUP BY skill)
+SELECT CAST(row_number() OVER (ORDER BY mean_salary DESC NULLS LAST, skill) AS INTEGER) AS rank, skill, mean_salary,
+       n_salaries
+FROM c ORDER BY mean_salary DESC NULLS LAST, skill LIMIT 20
+"""
+
+INDUSTRY_SHARES_SQL = f"""
+WITH m AS ({DENORMALIZED_POSTINGS_SQL}),
+t AS (SELECT unnest({_tags_sql('industry_names')}) AS label FROM m WHERE industry_names IS NOT NULL),
+c AS (SELECT label, count(*) AS count FROM t GROUP BY label),
+r AS (SELECT label, count, row_number() OVER (ORDER BY count DESC, label) AS rn FROM c),
+total AS (SELECT sum(count) AS n FROM c),
+rows AS (
+  SELECT CAST(rn AS INTEGER) AS rank, label, false AS is_other, count FROM r WHERE rn <= 15
+  UNION ALL
+  SELECT 16, 'Other', true, CAST(sum(count) AS BIGINT) FROM r WHERE rn > 15 HAVING count(*) > 0)
+SELECT rank, label, is_other, count, 100.0 * count / (SELECT n FROM total) AS share FROM rows
+"""
+
+SKILL_INDUSTRY_SALARY_SQL = f"""
+WITH m AS ({DENORMALIZED_POSTINGS_SQL}),
+s AS (SELECT skill FROM (SELECT unnest({_tags_sql('skills')}) AS skill FROM m WHERE skills IS NOT NULL)
+      GROUP BY skill ORDER BY count(*) DESC, skill LIMIT 10),
+i AS (SELECT industry FROM (SELECT unnest({_tags_sql('industry_names')}) AS industry FROM m
+                            WHERE industry_names IS NOT NULL)
+      GROUP BY industry ORDER BY count(*) DESC, industry LIMIT 10),
+rows AS (SELECT row_number() OVER () AS rid, * FROM m WHERE median_salary IS NOT NULL),
+rs AS (SELECT rid, median_salary, unnest({_tags_sql('skills')}) AS skill FROM rows WHERE skills IS NOT NULL),
+ri AS (SELECT rid, unnest({_tags_sql('industry_names')}) AS industry FROM rows WHERE industry_names IS NOT NULL)
+SELECT rs.skill, ri.industry, avg(rs.median_salary) AS mean_salary, count(*) AS n
+FROM rs JOIN ri ON rs.rid = ri.rid
+WHERE rs.skill IN (SELECT skill FROM s) AND ri.industry IN (SELECT industry FROM i)
+GROUP BY rs.skill, ri.industry
+"""
+
+INDUSTRY_SALARY_SPREAD_SQL = f"""
+WITH m AS ({DENORMALIZED_POSTINGS_SQL}),
+t AS (SELECT unnest({_tags_sql('industry_names')}) AS industry, median_salary FROM m WHERE industry_names IS NOT NULL),
+top AS (SELECT industry, count(*) AS pairs FROM t GROUP BY industry ORDER BY pairs DESC, industry LIMIT 15),
+q AS (SELECT industry, count(median_salary) AS n, quantile_cont(median_salary, 0.25) AS q1,
+             quantile_cont(median_salary, 0.5) AS median, quantile_cont(median_salary, 0.75) AS q3
+      FROM t WHERE industry IN (SELECT industry FROM top) GROUP BY industry),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q),
+w AS (SELECT t.industry, min(median_salary) FILTER (WHERE median_salary >= f.lo) AS whisker_low,
+             max(median_salary) FILTER (WHERE median_salary <= f.hi) AS whisker_high,
+             count(*) FILTER (WHERE median_salary < f.lo OR median_salary > f.hi) AS outliers
+      FROM t JOIN f ON t.industry = f.industry WHERE median_salary IS NOT NULL GROUP BY t.industry)
+SELECT top.industry, top.pairs, coalesce(f.n, 0) AS n, CASE WHEN f.n > 0 THEN f.q1 END AS q1,
+       CASE WHEN f.n > 0 THEN f.median END AS median, CASE WHEN f.n > 0 THEN f.q3 END AS q3,
+       w.whisker_low, w.whisker_high, CASE WHEN f.n > 0 THEN w.outliers END AS outliers
+FROM top LEFT JOIN f ON top.industry = f.industry LEFT JOIN w ON top.industry = w.industry
+"""
+
+POSTINGS_DUPLICATE_COUNT_SQL = """
+SELECT count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM postings)) AS distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM postings)) AS duplicates,
+       count(DISTINCT job_id) AS distinct_job_ids
+FROM postings
+"""
+
+WORK_TYPE_FREQUENCY_SQL = """
+SELECT formatted_work_type, count(*) AS count,
+       round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct
+FROM postings WHERE formatted_work_type IS NOT NULL GROUP BY formatted_work_type
+"""
+
+SALARY_SUMMARY_SQL = """
+SELECT pay_period, count(min_salary) AS n, count(*) - count(min_salary) AS nulls, min(min_salary) AS min,
+       quantile_cont(min_salary, 0.25) AS q1, quantile_cont(min_salary, 0.5) AS median, avg(min_salary) AS mean,
+       quantile_cont(min_salary, 0.75) AS q3, max(min_salary) AS max
+FROM salaries GROUP BY pay_period
+"""
+
+TOP_HIRING_COMPANIES_SQL = """
+WITH c AS (SELECT company_id, count(*) AS postings FROM postings WHERE company_id IS NOT NULL GROUP BY company_id
+           ORDER BY postings DESC, company_id LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY c.postings DESC, c.company_id) AS INTEGER) AS rank, c.company_id,
+       co.name, c.postings
+FROM c LEFT JOIN companies co ON c.company_id = co.company_id
+"""
+
+POSTINGS_MISSING_PROFILE_SQL = """
+WITH cols AS (SELECT * FROM (VALUES (1, 'job_id'), (2, 'company_id'), (3, 'title'), (4, 'description'),
+  (5, 'location'), (6, 'remote_allowed'), (7, 'formatted_work_type'), (8, 'views'), (9, 'applies'),
+  (10, 'listed_time'), (11, 'scraped_at')) t(position, name)),
+n AS (SELECT count(*) AS rows,
+  count(*) - count(job_id) AS c1, count(*) - count(company_id) AS c2, count(*) - count(title) AS c3,
+  count(*) - count(description) AS c4, count(*) - count(location) AS c5, count(*) - count(remote_allowed) AS c6,
+  count(*) - count(formatted_work_type) AS c7, count(*) - count(views) AS c8, count(*) - count(applies) AS c9,
+  count(*) - count(listed_time) AS c10, count(*) - count(scraped_at) AS c11 FROM postings)
+SELECT CAST(position AS INTEGER) AS position, name AS "column",
+  CASE position WHEN 1 THEN c1 WHEN 2 THEN c2 WHEN 3 THEN c3 WHEN 4 THEN c4 WHEN 5 THEN c5 WHEN 6 THEN c6
+    WHEN 7 THEN c7 WHEN 8 THEN c8 WHEN 9 THEN c9 WHEN 10 THEN c10 ELSE c11 END AS nulls, rows,
+  round(100.0 * CASE position WHEN 1 THEN c1 WHEN 2 THEN c2 WHEN 3 THEN c3 WHEN 4 THEN c4 WHEN 5 THEN c5
+    WHEN 6 THEN c6 WHEN 7 THEN c7 WHEN 8 THEN c8 WHEN 9 THEN c9 WHEN 10 THEN c10 ELSE c11 END / rows, 2) AS pct
+FROM cols, n
+"""
