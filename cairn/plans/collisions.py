@@ -173,3 +173,60 @@ def collisions_by_minute_query(spark: SparkSession, root: str) -> DataFrame:
 
 def dangerous_streets_query(spark: SparkSession, root: str) -> DataFrame:
     return dangerous_streets(load_collisions(spark, root))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+PREPARED_COLLISIONS_SQL = """
+SELECT *, try_strptime(CRASH_DATE || ' ' || CRASH_TIME, '%m/%d/%Y %-H:%M') AS crash_ts
+FROM collisions WHERE LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL
+"""
+
+INJURY_MAP_POINTS_SQL = f"""
+WITH c AS ({PREPARED_COLLISIONS_SQL})
+SELECT COLLISION_ID AS collision_id, LATITUDE AS latitude, LONGITUDE AS longitude FROM c WHERE INJURED_PERSONS >= 0
+"""
+
+COLLISION_CENTROID_SQL = f"""
+WITH c AS ({PREPARED_COLLISIONS_SQL})
+SELECT 0 AS hour, avg(LATITUDE) AS latitude, avg(LONGITUDE) AS longitude, count(*) AS n
+FROM c WHERE hour(crash_ts) = 0
+"""
+
+COLLISIONS_BY_MINUTE_SQL = f"""
+WITH c AS ({PREPARED_COLLISIONS_SQL}),
+m AS (SELECT minute(crash_ts) AS minute, count(*) AS crashes FROM c WHERE hour(crash_ts) = 0 GROUP BY 1)
+SELECT CAST(s.range AS INTEGER) AS minute, coalesce(m.crashes, 0) AS crashes
+FROM range(60) s LEFT JOIN m ON s.range = m.minute
+"""
+
+COLLISION_HEX_BINS_SQL = f"""
+WITH c AS ({PREPARED_COLLISIONS_SQL}),
+p AS (SELECT (LONGITUDE - (-74.0)) * 111320.0 * cos(radians(40.7)) AS x, (LATITUDE - 40.7) * 110540.0 AS y
+      FROM c WHERE hour(crash_ts) = 0),
+f AS (SELECT (sqrt(3) / 3 * x - y / 3) / 100.0 AS qf, (2.0 / 3 * y) / 100.0 AS rf FROM p),
+r AS (SELECT qf, rf, round(qf) AS rx, round(rf) AS rz, round(-qf - rf) AS ry FROM f),
+d AS (SELECT *, abs(rx - qf) AS dx, abs(rz - rf) AS dz, abs(ry - (-qf - rf)) AS dy FROM r),
+h AS (SELECT CAST(CASE WHEN dx > dy AND dx > dz THEN -ry - rz ELSE rx END AS BIGINT) AS q,
+             CAST(CASE WHEN dx > dy AND dx > dz THEN rz WHEN dy > dz THEN rz ELSE -rx - ry END AS BIGINT) AS r
+      FROM d)
+SELECT q, r, 40.7 + (100.0 * 1.5 * r) / 110540.0 AS center_lat,
+       -74.0 + (100.0 * (sqrt(3) * q + sqrt(3) / 2 * r)) / (111320.0 * cos(radians(40.7))) AS center_lon,
+       count(*) AS n
+FROM h GROUP BY q, r
+"""
+
+DANGEROUS_STREETS_SQL = f"""
+WITH c AS ({PREPARED_COLLISIONS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY INJURED_PEDESTRIANS DESC, COLLISION_ID) AS INTEGER) AS rank,
+       COLLISION_ID AS collision_id, ON_STREET_NAME AS on_street_name, INJURED_PEDESTRIANS AS injured
+FROM c WHERE INJURED_PEDESTRIANS >= 1 AND ON_STREET_NAME IS NOT NULL
+ORDER BY INJURED_PEDESTRIANS DESC, COLLISION_ID LIMIT 5
+"""
+
+HOURLY_INJURIES_SQL = f"""
+WITH c AS ({PREPARED_COLLISIONS_SQL})
+SELECT date_trunc('hour', crash_ts) AS hour_start, count(*) AS crashes, sum(INJURED_PERSONS) AS injured,
+       sum(KILLED_PERSONS) AS killed
+FROM c WHERE crash_ts IS NOT NULL GROUP BY 1
+"""

@@ -50,11 +50,23 @@ def _key(row):
                  for x in row)
 
 
+def _sort_part(x):
+    if x is None:
+        return (0, "")
+    if isinstance(x, float):
+        if x == int(x) and abs(x) < 2 ** 53:
+            return (1, f"{int(x):+020d}")
+        return (1, f"{x:+.6e}")
+    if isinstance(x, tuple):
+        return (2, tuple(_sort_part(y) for y in x))
+    return (3, str(x))
+
+
 def normalized(rows, digits: int = 15):
     """Rows with values normalized, sorted by a coarser rounding so that values equal
     within tolerance sort together."""
     out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: _key(tuple(_norm(v, 6) for v in r)))
+    return sorted(out, key=lambda r: tuple(_sort_part(x) for x in r))
 
 
 def _close(a, b, rel: float) -> bool:
