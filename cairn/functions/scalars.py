@@ -188,7 +188,8 @@ def safe_corr(a, b) -> Column:
     pairs or a constant side) instead of a division error."""
     a, b = _col(a), _col(b)
     r = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    # Clamp rounding overshoot; greatest/least skip NULLs, so keep NULL explicitly.
+    return F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def unit_hash(seed, key) -> Column:
