@@ -461,7 +461,7 @@ def salary_model(merged: DataFrame, n_skills: int = 15, test_size: float = 0.2,
     rows = split_random(rows, "job_id", test_size, seed)
     stages = [StringIndexer(inputCol="first_industry", outputCol="fi_idx", handleInvalid="keep",
                             stringOrderType="alphabetAsc"),
-              OneHotEncoder(inputCol="fi_idx", outputCol="fi_vec", dropLast=True, handleInvalid="keep"),
+              OneHotEncoder(inputCol="fi_idx", outputCol="fi_vec", dropLast=True),
               VectorAssembler(inputCols=["remote", "employee_count", "fi_vec", "skill_vec"], outputCol=FEATURES),
               forest_regressor("median_salary", trees=trees, depth=depth, seed=seed)]
     train = rows.where(F.col("part") == "train")
