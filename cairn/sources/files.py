@@ -46,7 +46,7 @@ def read_optional(spark: SparkSession, path: str, schema: StructType, fmt: str =
             return read_csv(spark, path, schema)
         return spark.read.format(fmt).schema(schema).load(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(getattr(exc, "getErrorClass", lambda: "")() or exc):
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
 
