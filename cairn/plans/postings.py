@@ -447,12 +447,11 @@ def salary_model(merged: DataFrame, n_skills: int = 15, test_size: float = 0.2,
     'importance' row per feature. With ``out_dir``, persists the model, writes the
     metrics and importances as CSV and a run manifest.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import array_to_vector
 
     from cairn.operators.metrics import regression_metrics
-    from cairn.operators.ml import FEATURES, forest_regressor, importance_table, save_run, split_random
+    from cairn.operators.ml import FEATURES, fit_persisted, forest_regressor, importance_table, save_run, split_random
 
     spark = merged.sparkSession
     skills = top_tag_list(merged, "skills", n_skills)
@@ -465,7 +464,7 @@ def salary_model(merged: DataFrame, n_skills: int = 15, test_size: float = 0.2,
               VectorAssembler(inputCols=["remote", "employee_count", "fi_vec", "skill_vec"], outputCol=FEATURES),
               forest_regressor("median_salary", trees=trees, depth=depth, seed=seed)]
     train = rows.where(F.col("part") == "train")
-    model = Pipeline(stages=stages).fit(train)
+    model = fit_persisted(stages, train)
     levels = model.stages[0].labels
     names = ["remote", "employee_count"] + [f"first_industry_{lv}" for lv in levels] + [f"skill_{s}" for s in skills]
     test = rows.where(F.col("part") == "test")

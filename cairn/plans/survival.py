@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Pipeline
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.scalars import map_values
 from cairn.operators.metrics import classification_report
-from cairn.operators.ml import FEATURES, forest_classifier, logistic, split_random
+from cairn.operators.ml import FEATURES, fit_persisted, forest_classifier, logistic, split_random
 from cairn.sources.files import write_csv
 
 # Age filled in per passenger class, for training rows and for rows to score.
@@ -74,10 +74,14 @@ def survival_model(train: DataFrame, unlabelled: DataFrame, test_size: float = 0
     rows = split_random(rows, "passenger_id", test_size, seed).withColumn("label", F.col("survived").cast("double"))
     feats = NUMERIC + [f"{c}_{v}" for c, lv in levels.items() for v in lv[1:]]
     assembler = VectorAssembler(inputCols=feats, outputCol=FEATURES)
-    fit_rows = rows.where(F.col("part") == "train")
-    n = fit_rows.count()
-    lr = Pipeline(stages=[assembler, logistic("label", 1.0, n)]).fit(fit_rows)
-    rf = Pipeline(stages=[assembler, forest_classifier("label", trees=trees, depth=depth, min_leaf=1)]).fit(fit_rows)
+    # Both fits and the row count read the training rows: keep them for the three passes.
+    fit_rows = rows.where(F.col("part") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = fit_rows.count()
+        lr = fit_persisted([assembler, logistic("label", 1.0, n)], fit_rows)
+        rf = fit_persisted([assembler, forest_classifier("label", trees=trees, depth=depth, min_leaf=1)], fit_rows)
+    finally:
+        fit_rows.unpersist()
     test = rows.where(F.col("part") == "test")
     reports = []
     for name, model in (("logistic", lr), ("forest", rf)):
