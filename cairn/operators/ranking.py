@@ -48,6 +48,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
+def _bucket_of(ranges: int) -> Column:
+    """Range index of ``__sv`` among the group's ``__bounds``; NULL goes after the last range."""
+    return F.when(F.col("__sv").isNull(), F.lit(ranges)).otherwise(
+        F.size(F.filter(F.col("__bounds"), lambda b: b < F.col("__sv"))))
+
+
 def rank_ranges(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None,
                 tiebreak: Sequence[str] = (), descending: bool = False,
                 ranges: int = DEFAULT_RANGES, accuracy: int = 10000) -> DataFrame:
@@ -55,7 +61,7 @@ def rank_ranges(df: DataFrame, keys: Sequence[str], value: str, weight: str | No
     ``_n`` (the group's total weight) to every row of ``df``.
 
     Rows are ordered by ``value`` (then ``tiebreak``), ascending unless
-    ``descending``. ``weight`` defaults to 1 per row. ``value`` must be non-null.
+    ``descending``, with NULL values after all others. ``weight`` defaults to 1 per row.
     """
     keys = list(keys)
     w = _c(weight) if weight else F.lit(1).cast("long")
@@ -63,9 +69,7 @@ def rank_ranges(df: DataFrame, keys: Sequence[str], value: str, weight: str | No
     probs = [i / ranges for i in range(1, ranges)]
     base = df.withColumns({"__sv": sort_value, "__w": w})
     bounds = base.groupBy(*keys).agg(F.percentile_approx("__sv", probs, accuracy).alias("__bounds"))
-    bucketed = null_safe_join(base, bounds, keys, "left").withColumn(
-        "__bucket", F.size(F.filter(F.col("__bounds"), lambda b: b < F.col("__sv")))
-    ).drop("__bounds")
+    bucketed = null_safe_join(base, bounds, keys, "left").withColumn("__bucket", _bucket_of(ranges)).drop("__bounds")
     totals = bucketed.groupBy(*keys, "__bucket").agg(F.sum("__w").alias("__bw"))
     by_group = Window.partitionBy(*[_c(k) for k in keys]) if keys else Window.partitionBy(F.lit(0))
     totals = totals.withColumns({
@@ -73,7 +77,7 @@ def rank_ranges(df: DataFrame, keys: Sequence[str], value: str, weight: str | No
             Window.unboundedPreceding, -1)), F.lit(0)),
         "_n": F.sum("__bw").over(by_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     }).drop("__bw")
-    order = [F.col("__sv")] + [_c(t) for t in tiebreak]
+    order = [F.asc_nulls_last("__sv")] + [_c(t).asc_nulls_last() for t in tiebreak]
     in_range = Window.partitionBy(*[_c(k) for k in keys], F.col("__bucket")).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
     ranked = null_safe_join(bucketed, totals, keys + ["__bucket"], "inner")
@@ -120,7 +124,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, values: Seque
     """Per group, cumulative sums of ``values`` in ``order`` (inclusive of the row),
     computed range by range so that no group or table lands in one task.
 
-    ``order`` must be unique within a group (aggregate ties first).
+    ``order`` must be unique within a group (aggregate ties first); NULL sorts last.
     Adds ``cum_<value>`` for each value and ``_n`` (row count of the group).
     """
     keys = list(keys)
@@ -128,20 +132,24 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, values: Seque
     sort_value = -_as_number(df, order) if descending else _as_number(df, order)
     base = df.withColumn("__sv", sort_value)
     bounds = base.groupBy(*keys).agg(F.percentile_approx("__sv", probs, 10000).alias("__bounds"))
-    bucketed = null_safe_join(base, bounds, keys, "left").withColumn(
-        "__bucket", F.size(F.filter(F.col("__bounds"), lambda b: b < F.col("__sv")))).drop("__bounds")
+    bucketed = null_safe_join(base, bounds, keys, "left").withColumn("__bucket", _bucket_of(ranges)).drop("__bounds")
     totals = bucketed.groupBy(*keys, "__bucket").agg(
-        *[F.sum(_c(v)).alias(f"__t_{v}") for v in values], F.count(F.lit(1)).alias("__tn"))
+        *[F.sum(_c(v)).alias(f"__t_{v}") for v in values], *[F.count(_c(v)).alias(f"__k_{v}") for v in values],
+        F.count(F.lit(1)).alias("__tn"))
     by_group = Window.partitionBy(*[_c(k) for k in keys]) if keys else Window.partitionBy(F.lit(0))
     before = by_group.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(
         *[_c(k) for k in keys], "__bucket",
         *[F.coalesce(F.sum(f"__t_{v}").over(before), F.lit(0)).alias(f"__o_{v}") for v in values],
+        *[F.coalesce(F.sum(f"__k_{v}").over(before), F.lit(0)).alias(f"__ok_{v}") for v in values],
         F.sum("__tn").over(by_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
     )
     joined = null_safe_join(bucketed, totals, keys + ["__bucket"], "inner")
-    upto = Window.partitionBy(*[_c(k) for k in keys], F.col("__bucket")).orderBy("__sv").rowsBetween(
+    upto = Window.partitionBy(*[_c(k) for k in keys], F.col("__bucket")).orderBy(F.asc_nulls_last("__sv")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
+    # As SQL's SUM: NULL while every value so far is NULL.
     return joined.withColumns(
-        {f"cum_{v}": F.col(f"__o_{v}") + F.sum(_c(v)).over(upto) for v in values}
-    ).drop("__sv", "__bucket", *[f"__o_{v}" for v in values])
+        {f"cum_{v}": F.when(F.col(f"__ok_{v}") + F.count(_c(v)).over(upto) > 0,
+                            F.col(f"__o_{v}") + F.coalesce(F.sum(_c(v)).over(upto), F.lit(0)))
+         for v in values}
+    ).drop("__sv", "__bucket", *[f"__o_{v}" for v in values], *[f"__ok_{v}" for v in values])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cairn.operators.aggregates import CALENDAR_PARTS
 from cairn.operators.filters import drop_duplicate_rows, slice_by
 from cairn.operators.joins import cross_filter
+from cairn.operators.windows import best_per_group
 
 TRACK_COLUMNS = ["track_id", "artist", "track_name", "release_date", "streams", "mode"]
 
@@ -42,20 +43,9 @@ def track_kpis(tracks: DataFrame, artist: str | None = None, year: int | None =
 
 def artist_top_track(tracks: DataFrame) -> DataFrame:
     """Each artist's most-streamed track row; ties by lowest track id, then earliest
-    release date, then track name and mode ascending, unknown values last.
-
-    A minimum over a struct whose leading fields are the ordering keys: a plain
-    aggregate with map-side combining, so an artist with very many tracks is not
-    held in one task.
-    """
-    def last_if_null(name):
-        return [F.col(name).isNull().alias(f"{name}_unknown"), F.col(name).alias(name)]
-
-    # Unknown values sort after known ones in every ordering key.
-    key = F.struct(F.col("streams").isNull().alias("streams_unknown"), (-F.col("streams")).alias("streams"),
-                   *last_if_null("track_id"), *last_if_null("release_date"), *last_if_null("track_name"),
-                   *last_if_null("mode"), F.struct(*TRACK_COLUMNS).alias("row"))
-    return tracks.groupBy("artist").agg(F.min(key).alias("__k")).select("__k.row.*")
+    release date, then track name and mode ascending, unknown values last."""
+    return best_per_group(tracks.select(*TRACK_COLUMNS), "artist", "streams",
+                          tiebreak=["track_id", "release_date", "track_name", "mode"])
 
 
 def artist_cross_filter(tracks: DataFrame, year: int) -> DataFrame:
