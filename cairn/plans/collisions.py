@@ -9,14 +9,13 @@ injured class.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.scalars import combine_date_time
 from cairn.operators.aggregates import number_rows
 from cairn.operators.schema import rename_columns
+from cairn.operators.statistics import centroid, hex_bins, minute_histogram
 from cairn.sources.files import read_csv, read_table
 
 # Injured-class parameter values and the count columns they name.
@@ -26,10 +25,6 @@ INJURED_CLASSES = {
     "motorists": "injured_motorists",
 }
 
-# Metres per degree of latitude and of longitude at the equator.
-METRES_PER_DEG_LAT = 110540.0
-METRES_PER_DEG_LON = 111320.0
-
 
 def prepare_collisions(raw: DataFrame) -> DataFrame:
     """Lower-case names, drop rows without coordinates, add ``crash_time``."""
@@ -60,57 +55,17 @@ def in_hour(df: DataFrame, hour: int) -> DataFrame:
 
 def collision_centroid(df: DataFrame, hour: int = 0) -> DataFrame:
     """Plain mean position and count of collisions in one hour of the day."""
-    return in_hour(df, hour).agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"),
-                                 F.count(F.lit(1)).alias("n")).select(
-        F.lit(hour).cast("int").alias("hour"), "latitude", "longitude", "n")
-
-
-def hex_cells(df: DataFrame, lat: str = "latitude", lon: str = "longitude", origin=(40.7, -74.0),
-              radius_m: float = 100.0) -> DataFrame:
-    """Add axial coordinates (q, r) of the pointy-top hexagon of circumradius ``radius_m``
-    holding each point, after projecting to metres about ``origin``; rounding is cube
-    rounding."""
-    lat0, lon0 = origin
-    x = (F.col(lon) - lon0) * METRES_PER_DEG_LON * math.cos(math.radians(lat0))
-    y = (F.col(lat) - lat0) * METRES_PER_DEG_LAT
-    qf = (math.sqrt(3) / 3 * x - y / 3) / radius_m
-    rf = (2.0 / 3 * y) / radius_m
-    staged = df.withColumns({"__qf": qf, "__rf": rf}).withColumns({
-        "__rx": F.round(F.col("__qf")), "__rz": F.round(F.col("__rf")),
-        "__ry": F.round(-F.col("__qf") - F.col("__rf"))})
-    dx = F.abs(F.col("__rx") - F.col("__qf"))
-    dz = F.abs(F.col("__rz") - F.col("__rf"))
-    dy = F.abs(F.col("__ry") - (-F.col("__qf") - F.col("__rf")))
-    q = F.when((dx > dy) & (dx > dz), -F.col("__ry") - F.col("__rz")).otherwise(F.col("__rx"))
-    r = F.when((dx > dy) & (dx > dz), F.col("__rz")).when(dy > dz, F.col("__rz")).otherwise(
-        -F.col("__rx") - F.col("__ry"))
-    return staged.withColumns({"q": q.cast("long"), "r": r.cast("long")}).drop(
-        "__qf", "__rf", "__rx", "__ry", "__rz")
-
-
-def hex_centre(q, r, origin=(40.7, -74.0), radius_m: float = 100.0):
-    lat0, lon0 = origin
-    x = radius_m * (math.sqrt(3) * q + math.sqrt(3) / 2 * r)
-    y = radius_m * 1.5 * r
-    return (F.lit(lat0) + y / METRES_PER_DEG_LAT,
-            F.lit(lon0) + x / (METRES_PER_DEG_LON * math.cos(math.radians(lat0))))
+    return centroid(in_hour(df, hour)).select(F.lit(hour).cast("int").alias("hour"), "latitude", "longitude", "n")
 
 
 def collision_hex_bins(df: DataFrame, hour: int = 0, origin=(40.7, -74.0), radius_m: float = 100.0) -> DataFrame:
     """Collision counts per hexagon in one hour of the day, with each hexagon's centre."""
-    cells = hex_cells(in_hour(df, hour), origin=origin, radius_m=radius_m)
-    counted = cells.groupBy("q", "r").agg(F.count(F.lit(1)).alias("n"))
-    c_lat, c_lon = hex_centre(F.col("q"), F.col("r"), origin, radius_m)
-    return counted.select("q", "r", c_lat.alias("center_lat"), c_lon.alias("center_lon"), "n")
+    return hex_bins(in_hour(df, hour), origin=origin, radius_m=radius_m)
 
 
 def collisions_by_minute(df: DataFrame, hour: int = 0) -> DataFrame:
     """Sixty rows, minute 0 to 59, with the count of collisions in that minute of ``hour``."""
-    counts = in_hour(df, hour).groupBy(F.minute("crash_time").alias("minute")).agg(
-        F.count(F.lit(1)).alias("crashes"))
-    spine = df.sparkSession.range(60).select(F.col("id").cast("int").alias("minute"))
-    return spine.join(counts, "minute", "left").select(
-        "minute", F.coalesce(F.col("crashes"), F.lit(0)).cast("long").alias("crashes"))
+    return minute_histogram(df, "crash_time", hour, "crashes")
 
 
 def dangerous_streets(df: DataFrame, injured_class: str = "pedestrians", n: int = 5) -> DataFrame:

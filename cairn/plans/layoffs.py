@@ -18,6 +18,7 @@ from cairn.functions.scalars import (
 from cairn.operators.aggregates import number_rows, sum_by, top_groups, distinct_values
 from cairn.operators.filters import filter_dates, filter_non_negative, slice_by
 from cairn.operators.schema import first_populated, snake_case_columns
+from cairn.operators.statistics import corr_pairwise
 from cairn.sources.files import read_any, read_table, write_csv, write_parquet, write_text
 
 # Candidate source names for each standard column, in priority order.
@@ -132,29 +133,9 @@ def layoff_dashboard_slice(h: DataFrame, group: str = "company", n: int = 10, in
 
 
 def layoff_correlation_matrix(h: DataFrame, cols=tuple(MEASURES)) -> DataFrame:
-    """Pearson's r and pair count for every ordered pair, each pair on its complete rows.
-
-    One aggregate computes all unordered pairs; r(a, a) is 1 where defined and
-    r(b, a) mirrors r(a, b).
-    """
-    cols = list(cols)
-    aggs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            aggs += [safe_corr(a, b).alias(f"r_{i}_{j}"), F.regr_count(F.col(a), F.col(b)).alias(f"n_{i}_{j}")]
-    row = h.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            r = F.col(f"r_{lo}_{hi}")
-            if i == j:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.cast("double").alias("r"),
-                                    F.col(f"n_{lo}_{hi}").cast("long").alias("n")))
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    """Pearson's r and pair count for every ordered pair of the measures, each pair on
+    its complete rows."""
+    return corr_pairwise(h, cols)
 
 
 def funds_vs_layoffs_points(h: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from cairn.functions.scalars import safe_corr, unit_hash
 from cairn.operators.aggregates import contingency, number_rows, with_one_row
 from cairn.operators.ml import FEATURES
 from cairn.operators.ranking import exact_quantiles
+from cairn.operators.statistics import corr_listwise, histogram
 from cairn.plans.postings import box_stats, numeric_summary
-from cairn.plans.ratings import equal_width_histogram
 
 NUMERIC = ["balance", "day", "hour"]
 TEXT = ["job", "marital", "y"]
@@ -188,19 +188,8 @@ def stage_comparison(raw: DataFrame, prepared: DataFrame, col: str = "job") -> D
 
 
 def correlation_listwise(prepared: DataFrame, cols=("balance", "day", "hour", "y_code")) -> DataFrame:
-    """Pearson r for every ordered pair of non-constant columns over rows complete in all."""
-    cols = list(cols)
-    spread = prepared.agg(*[(F.max(c) > F.min(c)).alias(c) for c in cols]).first()
-    kept = [c for c in cols if spread[c]]
-    complete = prepared.na.drop(subset=kept)
-    aggs = [safe_corr(a, b).alias(f"{i}_{j}") for i, a in enumerate(kept) for j, b in enumerate(kept) if j > i]
-    row = complete.agg(*aggs) if aggs else complete.agg(F.count(F.lit(1)).alias("__n"))
-    entries = []
-    for i, a in enumerate(kept):
-        for j, b in enumerate(kept):
-            r = F.lit(1.0) if i == j else F.col(f"{min(i, j)}_{max(i, j)}")
-            entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.cast("double").alias("r")))
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    """Pearson r for every ordered pair of the non-constant columns over rows complete in all."""
+    return corr_listwise(prepared, cols)
 
 
 def survey_box_stats(raw: DataFrame) -> DataFrame:
@@ -211,7 +200,7 @@ def survey_box_stats(raw: DataFrame) -> DataFrame:
 
 
 def survey_histogram(raw: DataFrame, bins: int = 13) -> DataFrame:
-    return equal_width_histogram(raw, "balance", bins, groups=["y"]).select("y", "bin", "lo", "hi", "count")
+    return histogram(raw, "balance", bins, groups=["y"]).select("y", "bin", "lo", "hi", "count")
 
 
 def survey_numeric_summary(raw: DataFrame, cols=tuple(NUMERIC)) -> DataFrame:
