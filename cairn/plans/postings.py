@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.scalars import first_token, split_tokens, to_numeric, token_flag, unit_hash
+from cairn.operators.cleaning import multi_hot
 from cairn.operators.aggregates import frequency_table, number_rows, with_one_row
 from cairn.operators.ranking import exact_quantiles, null_safe_join
 from cairn.operators.schema import first_present
@@ -274,8 +275,7 @@ def salary_model_features(merged: DataFrame, n: int = 15) -> DataFrame:
     count (NULL as 0), first industry, and one flag per top-n skill (exact tags)."""
     top = top_tag_list(merged, "skills", n)
     tags = split_tokens(F.col("skills"), SEP)
-    flags = F.array(*[F.coalesce(F.array_contains(tags, F.lit(s)), F.lit(False)).cast("int") for s in top]) \
-        if top else F.array().cast("array<int>")
+    flags = multi_hot(tags, top)
     return merged.where(F.col("median_salary").isNotNull()).select(
         "job_id",
         F.col("remote_allowed").cast("int").alias("remote"),

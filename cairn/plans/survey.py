@@ -16,10 +16,14 @@ from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.functions.scalars import safe_corr, unit_hash
+from cairn.functions.scalars import safe_corr
 from cairn.operators.aggregates import contingency, number_rows, with_one_row
 from cairn.operators.ml import FEATURES
-from cairn.operators.ranking import exact_quantiles
+from cairn.operators.cleaning import (
+    fit_levels, impute_mode, impute_proportional, indicator_columns, iqr_fences, long_form, min_max_scale,
+    ordinal_encode, replace_outliers,
+)
+from cairn.operators.cleaning import standardize as standardize_columns
 from cairn.operators.statistics import corr_listwise, histogram
 from cairn.plans.postings import box_stats, numeric_summary
 
@@ -28,57 +32,19 @@ TEXT = ["job", "marital", "y"]
 TARGET_CODES = {"yes": 1, "no": 2}
 
 
-def _long_form(df: DataFrame, cols, key: str = "column", value: str = "value") -> DataFrame:
-    return df.select(F.explode(F.array(*[F.struct(F.lit(c).alias(key), F.col(c).cast("double").alias(value))
-                                         for c in cols])).alias("__e")).select("__e.*")
-
-
-def iqr_fences(df: DataFrame, cols, k: float = 1.5) -> DataFrame:
-    """(column, q1, q3, lower, upper) per numeric column, exact linear-interpolated quartiles."""
-    q = exact_quantiles(_long_form(df, cols), ["column"], "value", [0.25, 0.75], ["q1", "q3"])
-    iqr = F.col("q3") - F.col("q1")
-    return q.select("column", "q1", "q3", (F.col("q1") - k * iqr).alias("lower"), (F.col("q3") + k * iqr).alias("upper"))
-
-
-def mode_of(df: DataFrame, col: str, exclude=()) -> str | None:
-    """Most frequent non-null value (lowest on ties), ignoring ``exclude``."""
-    c = F.col(col)
-    row = df.where(c.isNotNull() & ~c.isin(list(exclude))).groupBy(col).agg(F.count(F.lit(1)).alias("n")) \
-        .orderBy(F.desc("n"), F.asc(col)).limit(1).collect()
-    return row[0][col] if row else None
-
-
 def prepare_survey(raw: DataFrame, k: float = 1.5) -> DataFrame:
     """Drop rows with NULL day; replace 'unknown' job by the most frequent other job;
     drop rows with blank marital; move values outside the IQR fences to Q3; scale to
     [0, 1] (NULL for a constant column); one 0/1 column per job and marital level;
     code the target yes 1, no 2."""
     df = raw.where(F.col("day").isNotNull())
-    mode = mode_of(df, "job", exclude=["unknown"])
-    df = df.withColumn("job", F.when(F.col("job") == "unknown", F.lit(mode)).otherwise(F.col("job")))
+    df = impute_mode(df, "job", tokens=["unknown"], fill_null=False)
     df = df.where(F.coalesce(F.col("marital"), F.lit("")) != "")
-    fences = {r["column"]: r for r in iqr_fences(df, NUMERIC, k).collect()}
-    capped = {}
-    for c in NUMERIC:
-        f = fences.get(c)
-        v = F.col(c).cast("double")
-        capped[c] = v if f is None else F.when((v < f["lower"]) | (v > f["upper"]), F.lit(f["q3"])).otherwise(v)
-    df = df.withColumns(capped)
-    rng = df.agg(*[F.min(c).alias(f"min_{c}") for c in NUMERIC], *[F.max(c).alias(f"max_{c}") for c in NUMERIC]) \
-        .first()
-    scaled = {}
-    for c in NUMERIC:
-        lo, hi = rng[f"min_{c}"], rng[f"max_{c}"]
-        scaled[c] = (F.col(c) - F.lit(lo)) / F.lit(hi - lo) if lo is not None and hi != lo else F.lit(None).cast("double")
-    df = df.withColumns(scaled)
-    jobs = [r["job"] for r in df.select("job").where(F.col("job").isNotNull()).distinct().orderBy("job").collect()]
-    marital = [r["marital"] for r in df.select("marital").distinct().orderBy("marital").collect()]
-    indicators = [(F.col("job") == F.lit(j)).cast("int").alias(f"job_{j}") for j in jobs] + \
-        [(F.col("marital") == F.lit(m)).cast("int").alias(f"marital_{m}") for m in marital]
-    y_code = F.when(F.col("y") == "yes", 1).when(F.col("y") == "no", 2).cast("int")
+    df = min_max_scale(replace_outliers(df, NUMERIC, k, "q3"), NUMERIC)
+    indicators = indicator_columns(fit_levels(df, ["job", "marital"]))
+    y_code = ordinal_encode(F.col("y"), TARGET_CODES)
     return df.select("event_id", *NUMERIC, "job", "marital", *indicators, y_code.alias("y_code"))
 
-
 def feature_columns(prepared: DataFrame) -> list[str]:
     """Every numeric and 0/1 column except the key and the coded target."""
     numeric = ("double", "integer", "long", "float", "short", "byte")
@@ -154,7 +120,7 @@ def outlier_report(raw: DataFrame, cols=tuple(NUMERIC), k: float = 1.5) -> DataF
     """Per column: fences, count strictly outside and its share of all rows; a 'total'
     row adds the counts (its share may pass 100)."""
     fences = iqr_fences(raw, cols, k)
-    long = _long_form(raw, cols).where(F.col("value").isNotNull())
+    long = long_form(raw, cols).where(F.col("value").isNotNull())
     counted = long.join(F.broadcast(fences), "column").groupBy("column").agg(
         F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).alias("outliers"))
     rows = raw.agg(F.count(F.lit(1)).alias("__rows"))
@@ -204,35 +170,17 @@ def survey_histogram(raw: DataFrame, bins: int = 13) -> DataFrame:
 
 
 def survey_numeric_summary(raw: DataFrame, cols=tuple(NUMERIC)) -> DataFrame:
-    s = numeric_summary(_long_form(raw, cols), ["column"], "value")
+    s = numeric_summary(long_form(raw, cols), ["column"], "value")
     return s.select("column", "nulls", "min", "q1", "median", "mean", "q3", "max")
 
 
 def standardize(raw: DataFrame, cols=tuple(NUMERIC)) -> DataFrame:
     """z = (x - mean) / sample deviation per column; NULL stays NULL; a column with zero
     or undefined deviation is NULL throughout."""
-    stats = raw.agg(*[F.avg(c).alias(f"__m_{c}") for c in cols], *[F.stddev_samp(c).alias(f"__s_{c}") for c in cols])
-    z = {f"{c}_z": F.when(F.col(f"__s_{c}") > 0, (F.col(c) - F.col(f"__m_{c}")) / F.col(f"__s_{c}")) for c in cols}
-    return with_one_row(raw, stats).select("event_id", *[v.alias(k) for k, v in z.items()])
+    return standardize_columns(raw, list(cols)).select("event_id", *[f"{c}_z" for c in cols])
 
 
 def impute_job_shares(raw: DataFrame, token: str = "unknown", seed: int = 3) -> DataFrame:
     """Replace each ``token`` job by a level drawn with probability equal to its share
-    among rows holding a real level, from a seeded hash of the key. The level list
-    is the (bounded) set of categories."""
-    shares = raw.where(F.col("job").isNotNull() & (F.col("job") != token)).groupBy("job").agg(
-        F.count(F.lit(1)).alias("n")).orderBy("job").collect()
-    total = sum(r["n"] for r in shares)
-    u = unit_hash(seed, F.col("event_id"))
-    draw = F.lit(None).cast("string")
-    cum = 0.0
-    chain = None
-    for i, r in enumerate(shares):
-        cum += r["n"] / total
-        bound = 1.0 if i == len(shares) - 1 else cum
-        chain = F.when(u < bound, F.lit(r["job"])) if chain is None else chain.when(u < bound, F.lit(r["job"]))
-    if chain is not None:
-        draw = chain.otherwise(F.lit(shares[-1]["job"]))
-    is_token = F.coalesce(F.col("job") == token, F.lit(False))
-    return raw.select("event_id", F.when(is_token, draw).otherwise(F.col("job")).alias("job"),
-                      is_token.alias("imputed"))
+    among rows holding a real level, from a seeded hash of the key."""
+    return impute_proportional(raw, "job", token, "event_id", seed).select("event_id", "job", "imputed")

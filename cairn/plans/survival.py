@@ -7,14 +7,14 @@ Passenger tables have ``passenger_id``, ``pclass``, ``age``, ``fare``, ``sex``,
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.functions.scalars import map_values
+from cairn.operators.cleaning import fit_levels, impute_by_group, one_hot_drop_first
 from cairn.operators.metrics import classification_report
 from cairn.operators.ml import FEATURES, fit_persisted, forest_classifier, logistic, split_random
 from cairn.sources.files import write_csv
@@ -29,28 +29,6 @@ NUMERIC = ["pclass", "age", "fare"]
 CATEGORICAL = ["sex", "embarked"]
 
 
-def impute_by_group(df: DataFrame, col: str, by: str, values: Mapping, default: float) -> DataFrame:
-    """Fill NULLs of ``col`` with a constant chosen by the value of ``by``."""
-    return df.withColumn(col, F.coalesce(F.col(col), map_values(F.col(by), values, default)))
-
-
-def fit_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
-    """Sorted distinct non-null levels per column (a bounded category list)."""
-    out = {}
-    for c in cols:
-        out[c] = [r[c] for r in df.select(c).where(F.col(c).isNotNull()).distinct().orderBy(c).collect()]
-    return out
-
-
-def one_hot_drop_first(df: DataFrame, levels: Mapping[str, list[str]]) -> DataFrame:
-    """0/1 column ``col_level`` for every level but the first sorted one; the source
-    columns are dropped. Unseen levels and NULL give all zeros."""
-    cols = []
-    for c, lv in levels.items():
-        cols += [F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0)).alias(f"{c}_{v}") for v in lv[1:]]
-    return df.select(*[x for x in df.columns if x not in levels], *cols)
-
-
 def prepare_passengers(df: DataFrame, ages: Mapping, other_age: float, levels: Mapping[str, list[str]],
                        drop_missing: bool = True) -> DataFrame:
     """Impute age by class, drop the cabin column before dropping rows with NULLs,
@@ -73,7 +51,8 @@ def survival_model(train: DataFrame, unlabelled: DataFrame, test_size: float = 0
     rows = prepare_passengers(train, TRAIN_AGE_BY_CLASS, TRAIN_AGE_OTHER, levels)
     rows = split_random(rows, "passenger_id", test_size, seed).withColumn("label", F.col("survived").cast("double"))
     feats = NUMERIC + [f"{c}_{v}" for c, lv in levels.items() for v in lv[1:]]
-    assembler = VectorAssembler(inputCols=feats, outputCol=FEATURES)
+    # Training rows are complete; a row to score may still miss a number, kept as NaN.
+    assembler = VectorAssembler(inputCols=feats, outputCol=FEATURES, handleInvalid="keep")
     # Both fits and the row count read the training rows: keep them for the three passes.
     fit_rows = rows.where(F.col("part") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     try:
