@@ -24,6 +24,9 @@ from cairn.operators.cleaning import multi_hot
 from cairn.operators.aggregates import frequency_table, number_rows, with_one_row
 from cairn.operators.ranking import exact_quantiles, null_safe_join
 from cairn.operators.schema import first_present
+from cairn.operators.tags import (
+    SEP, explode_tags, mean_by_tag, share_with_other, tag_counts, tag_pair_means, top_tag_list, top_tags,
+)
 from cairn.sources.files import read_table, write_csv, write_parquet
 
 # Key and value aliases per table, in priority order.
@@ -52,7 +55,6 @@ SINGLE_ALIASES = ["salary", "compensation", "pay"]
 # Columns moved to the front of the merged table.
 FRONT = ["job_id", "company_id", "median_salary", "remote_allowed", "employee_count", "skills", "industry_names"]
 
-SEP = "|"
 
 
 def _rename_keys(df: DataFrame, table: str) -> DataFrame:
@@ -159,38 +161,15 @@ def write_merged(df: DataFrame, out_dir: str) -> None:
 
 # ---------------------------------------------------------------- tag analytics
 
-def explode_tags(df: DataFrame, col: str, out: str, keep: list[str] = ()) -> DataFrame:
-    """One row per stripped, non-blank '|' token of ``col``; NULL text gives no rows."""
-    return df.select(*keep, F.explode(split_tokens(F.col(col), SEP)).alias(out))
-
-
-def tag_counts(df: DataFrame, col: str, out: str) -> DataFrame:
-    """(tag, count) over all rows; a tag repeated within a row counts each time."""
-    return explode_tags(df, col, out).groupBy(out).agg(F.count(F.lit(1)).alias("count"))
-
-
-def top_tags(df: DataFrame, col: str, out: str, n: int) -> DataFrame:
-    """The n most frequent tags, ties by tag ascending, ranked 1..n."""
-    top = tag_counts(df, col, out).orderBy(F.desc("count"), F.asc(out)).limit(n)
-    return number_rows(top, [F.desc("count"), F.asc(out)])
-
-
-def top_tag_list(df: DataFrame, col: str, n: int) -> list[str]:
-    """The n most frequent tags as a Python list (bounded by n) for use as a literal."""
-    return [r["tag"] for r in top_tags(df, col, "tag", n).orderBy("rank").collect()]
-
-
 def top_skills(merged: DataFrame, n: int = 15) -> DataFrame:
     return top_tags(merged, "skills", "skill", n).select("rank", "skill", "count")
 
 
 def top_paying_skills(merged: DataFrame, n: int = 20) -> DataFrame:
     """Skills by mean ``median_salary`` over (row, tag) pairs; no minimum support."""
-    pairs = explode_tags(merged, "skills", "skill", ["median_salary"])
-    stats = pairs.groupBy("skill").agg(F.avg("median_salary").alias("mean_salary"),
-                                       F.count("median_salary").alias("n_salaries"))
-    order = [F.desc_nulls_last("mean_salary"), F.asc("skill")]
-    return number_rows(stats.orderBy(*order).limit(n), order).select("rank", "skill", "mean_salary", "n_salaries")
+    return mean_by_tag(merged, "skills", "median_salary", n, out="skill").select(
+        "rank", "skill", F.col("mean_median_salary").alias("mean_salary"),
+        F.col("n_median_salary").alias("n_salaries"))
 
 
 def box_stats(df: DataFrame, keys: list[str], value: str, k: float = 1.5) -> DataFrame:
@@ -238,36 +217,15 @@ def company_size_salary_points(merged: DataFrame, cap: int = 10_000, seed: int =
 
 def industry_shares(merged: DataFrame, n: int = 15) -> DataFrame:
     """Counts and shares (of tag mentions) for the n largest industries, plus 'Other'."""
-    counts = tag_counts(merged, "industry_names", "label")
-    ranked = counts.withColumn("__r", F.row_number().over(Window.orderBy(F.desc("count"), F.asc("label"))))
-    # The ordered window above runs over one row per distinct industry (a bounded catalog).
-    top = ranked.where(F.col("__r") <= n).select(F.col("__r").cast("int").alias("rank"), "label",
-                                                  F.lit(False).alias("is_other"), "count")
-    other = ranked.where(F.col("__r") > n).agg(F.count(F.lit(1)).alias("__k"), F.sum("count").alias("count")) \
-        .where(F.col("__k") > 0).select(F.lit(n + 1).cast("int").alias("rank"), F.lit("Other").alias("label"),
-                                        F.lit(True).alias("is_other"), F.col("count").cast("long"))
-    both = top.unionByName(other)
-    total = counts.agg(F.sum("count").alias("__all"))
-    return with_one_row(both, total).select("rank", "label", "is_other", "count",
-                                            (F.lit(100.0) * F.col("count") / F.col("__all")).alias("share"))
+    return share_with_other(merged, "industry_names", n)
 
 
 def skill_industry_salary(merged: DataFrame, n_skills: int = 10, n_industries: int = 10) -> DataFrame:
     """Mean ``median_salary`` per (top skill, top industry) pair; each top list is
     counted over all rows before any pairing."""
-    skills = top_tag_list(merged, "skills", n_skills)
-    industries = top_tag_list(merged, "industry_names", n_industries)
-    s_arr = F.array(*[F.lit(s) for s in skills]) if skills else F.array().cast("array<string>")
-    i_arr = F.array(*[F.lit(s) for s in industries]) if industries else F.array().cast("array<string>")
-    rows = merged.select(
-        "median_salary",
-        F.filter(split_tokens(F.col("skills"), SEP), lambda x: F.array_contains(s_arr, x)).alias("__s"),
-        F.filter(split_tokens(F.col("industry_names"), SEP), lambda x: F.array_contains(i_arr, x)).alias("__i"),
-    ).where(F.col("median_salary").isNotNull())
-    pairs = rows.select("median_salary", F.explode("__s").alias("skill"), "__i") \
-        .select("median_salary", "skill", F.explode("__i").alias("industry"))
-    return pairs.groupBy("skill", "industry").agg(F.avg("median_salary").alias("mean_salary"),
-                                                  F.count(F.lit(1)).alias("n"))
+    return tag_pair_means(merged, "skills", "industry_names", "median_salary", n_skills, n_industries,
+                          names=("skill", "industry")).select(
+        "skill", "industry", F.col("mean_median_salary").alias("mean_salary"), "n")
 
 
 def salary_model_features(merged: DataFrame, n: int = 15) -> DataFrame:
