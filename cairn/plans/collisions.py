@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.scalars import combine_date_time
-from cairn.operators.aggregates import number_rows
 from cairn.operators.schema import rename_columns
+from cairn.operators.ordering import top_rows
 from cairn.operators.statistics import centroid, hex_bins, minute_histogram
 from cairn.sources.files import read_csv, read_table
 
@@ -71,11 +71,8 @@ def collisions_by_minute(df: DataFrame, hour: int = 0) -> DataFrame:
 def dangerous_streets(df: DataFrame, injured_class: str = "pedestrians", n: int = 5) -> DataFrame:
     """The n single collisions with the most injured persons of the class, with their
     street (as stored); ties by collision id. No hour filter."""
-    col = INJURED_CLASSES[injured_class]
-    kept = df.where((F.col(col) >= 1) & F.col("on_street_name").isNotNull()).select(
-        "collision_id", "on_street_name", F.col(col).cast("long").alias("injured"))
-    order = [F.desc("injured"), F.asc("collision_id")]
-    return number_rows(kept.orderBy(*order).limit(n), order).select(
+    kept = df.select("collision_id", "on_street_name", F.col(INJURED_CLASSES[injured_class]).cast("long").alias("injured"))
+    return top_rows(kept, "on_street_name", "injured", n, at_least=1, key="collision_id").select(
         "rank", "collision_id", "on_street_name", "injured")
 
 

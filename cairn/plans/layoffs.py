@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from cairn.functions.scalars import (
     date_parts, format_measure, last_token, parse_timestamp, safe_corr, strip_text, to_numeric,
 )
-from cairn.operators.aggregates import number_rows, sum_by, top_groups, distinct_values
+from cairn.operators.aggregates import distinct_values, sum_by, top_groups
 from cairn.operators.filters import filter_dates, filter_non_negative, slice_by
+from cairn.operators.ordering import scatter_points
 from cairn.operators.schema import first_populated, snake_case_columns
 from cairn.operators.statistics import corr_pairwise
 from cairn.sources.files import read_any, read_table, write_csv, write_parquet, write_text
@@ -140,8 +141,7 @@ def layoff_correlation_matrix(h: DataFrame, cols=tuple(MEASURES)) -> DataFrame:
 
 def funds_vs_layoffs_points(h: DataFrame) -> DataFrame:
     """Every harmonized row with both funds and total, stage carried; no cap."""
-    return h.where(F.col("funds_raised_millions").isNotNull() & F.col("total_laid_off").isNotNull()).select(
-        "funds_raised_millions", "total_laid_off", "stage")
+    return scatter_points(h, "funds_raised_millions", "total_laid_off", color="stage")
 
 
 def layoff_filter_options(h: DataFrame) -> DataFrame:

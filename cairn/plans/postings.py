@@ -16,16 +16,17 @@ large share of postings is a skewed key, which adaptive execution splits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.functions.scalars import first_token, split_tokens, to_numeric, token_flag, unit_hash
+from cairn.functions.scalars import first_token, split_tokens, to_numeric, token_flag
 from cairn.operators.cleaning import multi_hot
+from cairn.operators.ordering import scatter_points
 from cairn.operators.aggregates import frequency_table, number_rows, with_one_row
 from cairn.operators.ranking import exact_quantiles, null_safe_join
 from cairn.operators.schema import first_present
 from cairn.operators.tags import (
-    SEP, explode_tags, mean_by_tag, share_with_other, tag_counts, tag_pair_means, top_tag_list, top_tags,
+    SEP, explode_tags, mean_by_tag, share_with_other, tag_pair_means, top_tag_list, top_tags,
 )
 from cairn.sources.files import read_table, write_csv, write_parquet
 
@@ -207,12 +208,7 @@ def industry_salary_spread(merged: DataFrame, n: int = 15) -> DataFrame:
 def company_size_salary_points(merged: DataFrame, cap: int = 10_000, seed: int = 42) -> DataFrame:
     """(job_id, employee_count, median_salary) with both positive; at most ``cap`` rows,
     chosen uniformly without replacement by a seeded hash order when there are more."""
-    kept = merged.where((F.col("employee_count") > 0) & (F.col("median_salary") > 0)).select(
-        "job_id", "employee_count", "median_salary")
-    identity = F.concat_ws(":", "job_id", "employee_count", "median_salary")
-    u = unit_hash(seed, identity)
-    return kept.withColumn("__u", u).orderBy("__u", "job_id", "employee_count", "median_salary") \
-        .limit(cap).drop("__u")
+    return scatter_points(merged, "employee_count", "median_salary", key="job_id", positive=True, cap=cap, seed=seed)
 
 
 def industry_shares(merged: DataFrame, n: int = 15) -> DataFrame:
@@ -409,7 +405,9 @@ def salary_model(merged: DataFrame, n_skills: int = 15, test_size: float = 0.2,
     from pyspark.ml.functions import array_to_vector
 
     from cairn.operators.metrics import regression_metrics
-    from cairn.operators.ml import FEATURES, fit_persisted, forest_regressor, importance_table, save_run, split_random
+    from cairn.operators.ml import (
+        FEATURES, fit_persisted, forest_regressor, importance_table, reproducible, save_run, split_random,
+    )
 
     spark = merged.sparkSession
     skills = top_tag_list(merged, "skills", n_skills)
@@ -422,7 +420,7 @@ def salary_model(merged: DataFrame, n_skills: int = 15, test_size: float = 0.2,
               VectorAssembler(inputCols=["remote", "employee_count", "fi_vec", "skill_vec"], outputCol=FEATURES),
               forest_regressor("median_salary", trees=trees, depth=depth, seed=seed)]
     train = rows.where(F.col("part") == "train")
-    model = fit_persisted(stages, train)
+    model = fit_persisted(stages, reproducible(train, "job_id"))
     levels = model.stages[0].labels
     names = ["remote", "employee_count"] + [f"first_industry_{lv}" for lv in levels] + [f"skill_{s}" for s in skills]
     test = rows.where(F.col("part") == "test")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cairn.functions.scalars import safe_corr
 from cairn.operators.aggregates import contingency, number_rows, with_one_row
 from cairn.operators.ml import FEATURES
+from cairn.operators.ordering import compare_stages
 from cairn.operators.cleaning import (
     fit_levels, impute_mode, impute_proportional, indicator_columns, iqr_fences, long_form, min_max_scale,
     ordinal_encode, replace_outliers,
@@ -149,8 +150,7 @@ def job_contingency(prepared: DataFrame) -> DataFrame:
 
 def stage_comparison(raw: DataFrame, prepared: DataFrame, col: str = "job") -> DataFrame:
     """Level counts of ``col`` per stage ('raw', 'clean'), NULL kept as a level."""
-    both = raw.select(F.lit("raw").alias("stage"), col).unionByName(prepared.select(F.lit("clean").alias("stage"), col))
-    return both.groupBy("stage", col).agg(F.count(F.lit(1)).alias("count"))
+    return compare_stages({"raw": raw, "clean": prepared}, col)
 
 
 def correlation_listwise(prepared: DataFrame, cols=("balance", "day", "hour", "y_code")) -> DataFrame:

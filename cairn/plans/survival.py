@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators.cleaning import fit_levels, impute_by_group, one_hot_drop_first
 from cairn.operators.metrics import classification_report
-from cairn.operators.ml import FEATURES, fit_persisted, forest_classifier, logistic, split_random
+from cairn.operators.ml import FEATURES, fit_persisted, forest_classifier, logistic, reproducible, split_random
 from cairn.sources.files import write_csv
 
 # Age filled in per passenger class, for training rows and for rows to score.
@@ -54,7 +54,7 @@ def survival_model(train: DataFrame, unlabelled: DataFrame, test_size: float = 0
     # Training rows are complete; a row to score may still miss a number, kept as NaN.
     assembler = VectorAssembler(inputCols=feats, outputCol=FEATURES, handleInvalid="keep")
     # Both fits and the row count read the training rows: keep them for the three passes.
-    fit_rows = rows.where(F.col("part") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    fit_rows = reproducible(rows.where(F.col("part") == "train"), "passenger_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = fit_rows.count()
         lr = fit_persisted([assembler, logistic("label", 1.0, n)], fit_rows)
