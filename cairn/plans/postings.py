@@ -406,7 +406,7 @@ def salary_model(merged: DataFrame, n_skills: int = 15, test_size: float = 0.2,
 
     from cairn.operators.metrics import regression_metrics
     from cairn.operators.ml import (
-        FEATURES, fit_persisted, forest_regressor, importance_table, reproducible, save_run, split_random,
+        FEATURES, fit_persisted, forest_regressor, feature_importance, reproducible, save_run, split_random,
     )
 
     spark = merged.sparkSession
@@ -429,7 +429,7 @@ def salary_model(merged: DataFrame, n_skills: int = 15, test_size: float = 0.2,
         F.lit("metric").alias("kind"), F.col("metric").alias("name"), "value")
     sizes = rows.groupBy("part").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
         F.lit("metric").alias("kind"), F.concat(F.lit("n_"), F.col("part")).alias("name"), "value")
-    imp = importance_table(spark, model, names).select(F.lit("importance").alias("kind"), F.col("feature").alias("name"),
+    imp = feature_importance(model, names).select(F.lit("importance").alias("kind"), F.col("feature").alias("name"),
                                                         F.col("importance").alias("value"))
     report = metrics.unionByName(sizes).unionByName(imp)
     if out_dir:

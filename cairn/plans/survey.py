@@ -10,15 +10,13 @@ does not grow with every step.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.scalars import safe_corr
 from cairn.operators.aggregates import contingency, number_rows, with_one_row
-from cairn.operators.ml import FEATURES
+from cairn.operators.ml import pca_project
+from cairn.operators.ml import pca_variance as ml_pca_variance
 from cairn.operators.ordering import compare_stages
 from cairn.operators.cleaning import (
     fit_levels, impute_mode, impute_proportional, indicator_columns, iqr_fences, long_form, min_max_scale,
@@ -64,57 +62,16 @@ def top_correlated(prepared: DataFrame, k: int = 6) -> DataFrame:
     return number_rows(top, [F.desc("abs_r"), F.asc("feature")]).select("rank", "feature", "r", "abs_r")
 
 
-def _standardized(prepared: DataFrame):
-    """Complete rows, non-constant features, and their z-scores (sample deviation)."""
-    feats = feature_columns(prepared)
-    complete = prepared.na.drop(subset=feats)
-    stats = complete.agg(*[F.avg(f).alias(f"m_{f}") for f in feats],
-                         *[F.stddev_samp(f).alias(f"s_{f}") for f in feats]).first()
-    kept = [f for f in feats if stats[f"s_{f}"] not in (None, 0.0) and not math.isnan(stats[f"s_{f}"])]
-    z = complete.select("event_id", *[((F.col(f) - stats[f"m_{f}"]) / stats[f"s_{f}"]).alias(f) for f in kept])
-    return z, kept
-
-
-def _pca(prepared: DataFrame):
-    z, kept = _standardized(prepared)
-    vec = VectorAssembler(inputCols=kept, outputCol=FEATURES).transform(z)
-    model = PCA(k=len(kept), inputCol=FEATURES, outputCol="__pcs").fit(vec)
-    return z, kept, model
-
-
 def pca_variance(prepared: DataFrame, target: float = 0.90) -> DataFrame:
     """Eigenvalue, share and cumulative share per principal component of the
     standardized features; reaches_target marks the first component reaching ``target``."""
-    _, kept, model = _pca(prepared)
-    shares = [float(x) for x in model.explainedVariance.toArray()]
-    m = len(kept)
-    rows, cum, reached = [], 0.0, False
-    for i, s in enumerate(shares):
-        cum += s
-        first = (not reached) and cum >= target - 1e-12
-        reached = reached or first
-        rows.append((i + 1, s * m, s, cum, first))
-    spark = prepared.sparkSession
-    return spark.createDataFrame(rows, "component int, variance double, share double, cumulative double, "
-                                       "reaches_target boolean")
+    return ml_pca_variance(prepared, "event_id", feature_columns(prepared), target)
 
 
 def pca_scores(prepared: DataFrame, k: int = 30) -> DataFrame:
     """Scores of each complete row on components 1..k (k capped at the feature count);
     each component's largest-magnitude loading is made positive."""
-    z, kept, model = _pca(prepared)
-    pc = model.pc.toArray()
-    k = min(k, len(kept))
-    exprs = []
-    for j in range(k):
-        col = pc[:, j]
-        sign = 1.0 if col[abs(col).argmax()] >= 0 else -1.0
-        term = None
-        for i, f in enumerate(kept):
-            t = F.col(f) * float(sign * col[i])
-            term = t if term is None else term + t
-        exprs.append(term)
-    return z.select("event_id", F.array(*exprs).alias("scores"))
+    return pca_project(prepared, "event_id", feature_columns(prepared), k)
 
 
 def outlier_report(raw: DataFrame, cols=tuple(NUMERIC), k: float = 1.5) -> DataFrame:
