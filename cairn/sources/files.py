@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -16,6 +18,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Parquet at ``path`` (a file, a folder of parts or a glob). Naming ``columns``
+    here, or selecting later, prunes the scan to them; filters applied later are
+    pushed into the reader."""
+    df = spark.read.parquet(path)
+    return df.select(*columns) if columns else df
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False) -> DataFrame:
     """CSV with a header. Types are inferred unless ``schema`` is given (which skips
     the inference pass). ``multiline`` reads quoted line breaks but stops file

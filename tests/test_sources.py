@@ -80,3 +80,12 @@ def test_insights_report_written(spark, data_root, scratch_dir):
     lines = spark.read.text(f"{scratch_dir}/insights_report").collect()
     assert lines[0].value.startswith("- total:")
     assert spark.read.parquet(f"{scratch_dir}/insights_table").count() == ins.count()
+
+
+def test_read_parquet_prunes_the_scan(spark, sf_small):
+    from cairn.sources.files import read_parquet
+
+    df = read_parquet(spark, f"{sf_small}/ratings.parquet", ["item_id", "rating"]).where("rating >= 4")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<item_id:bigint,rating:bigint>" in plan
+    assert "PushedFilters: [IsNotNull(rating), GreaterThanOrEqual(rating,4)]" in plan
