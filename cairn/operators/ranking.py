@@ -94,10 +94,22 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     Groups with no non-null value are absent. No group is held in one task: the
     values are first reduced to (group, value, count) and then ranked in ranges.
     """
+    return quantiles_from_counts(value_counts(df, keys, value), keys, probs, names)
+
+
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """(keys, ``__v``, ``__cnt``): how often each non-null value occurs per group, as a
+    double. Every order statistic of a group can be read from this table, which is
+    never larger than the input and usually far smaller."""
+    return (df.where(_c(value).isNotNull()).groupBy(*[_c(k) for k in keys], _c(value).cast("double").alias("__v"))
+            .agg(F.count(F.lit(1)).alias("__cnt")))
+
+
+def quantiles_from_counts(vc: DataFrame, keys: Sequence[str], probs: Sequence[float],
+                          names: Sequence[str] | None = None) -> DataFrame:
+    """Exact quantiles per group from a ``value_counts`` table (see ``exact_quantiles``)."""
     keys = list(keys)
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    vc = (df.where(_c(value).isNotNull()).groupBy(*keys, _c(value).cast("double").alias("__v"))
-          .agg(F.count(F.lit(1)).alias("__cnt")))
     ranked = rank_ranges(vc, keys, "__v", weight="__cnt")
     aggs = [F.first("_n").alias("n")]
     lo_hi = {}

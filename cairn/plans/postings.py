@@ -23,11 +23,12 @@ from cairn.functions.scalars import first_token, split_tokens, to_numeric, token
 from cairn.operators.cleaning import multi_hot
 from cairn.operators.ordering import scatter_points
 from cairn.operators.aggregates import frequency_table, number_rows, with_one_row
-from cairn.operators.ranking import exact_quantiles, null_safe_join
+from cairn.operators.ranking import exact_quantiles, null_safe_join, quantiles_from_counts, value_counts
 from cairn.operators.schema import first_present
 from cairn.operators.tags import (
     SEP, explode_tags, mean_by_tag, share_with_other, tag_pair_means, top_tag_list, top_tags,
 )
+from cairn.session import cut_lineage
 from cairn.sources.files import read_table, write_csv, write_parquet
 
 # Key and value aliases per table, in priority order.
@@ -177,26 +178,35 @@ def box_stats(df: DataFrame, keys: list[str], value: str, k: float = 1.5) -> Dat
     """Quartiles (linear interpolation), IQR, whiskers at the furthest values within
     ``k`` IQR of the quartiles, and the outlier count, per group.
 
-    The quartiles come from ``exact_quantiles`` (no group in one task); the fences
-    are joined back and the whiskers and outliers are one more aggregate.
+    Everything is read from one table of (group, value, count): the input is reduced
+    once, and the quartiles (ranked range by range, no group in one task), fences,
+    whiskers and outlier counts all work on that table rather than re-reading the
+    input and whatever joins produced it.
     """
-    q = exact_quantiles(df, keys, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    vc = value_counts(df, keys, value)
+    q = quantiles_from_counts(vc, keys, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = q.select(*keys, (F.col("q1") - k * F.col("iqr")).alias("__lo"),
                       (F.col("q3") + k * F.col("iqr")).alias("__hi"))
-    v = F.col(value)
-    extra = null_safe_join(df.where(v.isNotNull()).select(*keys, value), fences, keys, "inner").groupBy(*keys).agg(
+    v = F.col("__v")
+    outside = (v < F.col("__lo")) | (v > F.col("__hi"))
+    extra = null_safe_join(vc, fences, keys, "inner").groupBy(*keys).agg(
         F.min(F.when(v >= F.col("__lo"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("__hi"), v)).alias("whisker_high"),
-        F.count(F.when((v < F.col("__lo")) | (v > F.col("__hi")), 1)).alias("outliers"))
+        F.coalesce(F.sum(F.when(outside, F.col("__cnt"))), F.lit(0)).cast("long").alias("outliers"))
     return null_safe_join(q, extra, keys, "left")
 
-
 def industry_salary_spread(merged: DataFrame, n: int = 15) -> DataFrame:
     """Box statistics of ``median_salary`` for the n industries with the most (row, tag)
-    pairs; an industry without salaries has n 0 and NULL statistics."""
-    pairs = explode_tags(merged, "industry_names", "industry", ["median_salary"])
-    top = top_tags(merged, "industry_names", "industry", n).select("industry", F.col("count").alias("pairs"))
+    pairs; an industry without salaries has n 0 and NULL statistics.
+
+    The (industry, salary) pairs are written once to the shared checkpoint folder:
+    the top list, the quartile ranges, fences and whiskers each read them again, and
+    without the cut each read would redo every join that built ``merged``.
+    """
+    pairs = cut_lineage(explode_tags(merged, "industry_names", "industry", ["median_salary"]))
+    top = pairs.groupBy("industry").agg(F.count(F.lit(1)).alias("pairs")).orderBy(
+        F.desc("pairs"), F.asc("industry")).limit(n)
     kept = pairs.join(F.broadcast(top.select("industry")), "industry", "left_semi")
     stats = box_stats(kept, ["industry"], "median_salary")
     return top.join(stats, "industry", "left").select(
@@ -491,7 +501,6 @@ def salary_model_query(spark: SparkSession, root: str) -> DataFrame:
 def salary_analytics_query(spark: SparkSession, root: str) -> DataFrame:
     """The merged table is materialized once in the checkpoint folder and read by all
     five chart tables."""
-    from cairn.session import cut_lineage
     return salary_analytics_long(cut_lineage(merged_postings(spark, root)))
 
 
