@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.scalars import split_tokens
 from cairn.operators.aggregates import number_rows, with_one_row
+from cairn.session import cut_lineage
 
 # Separator of the tag lists written by the denormalizing joins.
 SEP = "|"
@@ -59,9 +60,12 @@ def share_with_other(df: DataFrame, col: str, n: int = 15, other: str = "Other",
     """(rank, label, is_other, count, share) for the n most mentioned tags and one
     ``other`` row holding every remaining mention (only when some tag is left over);
     shares are percentages of all mentions. The remainder is the total minus the top
-    n, so only n rows are ever ordered."""
-    counts = tag_counts(df, col, "label", sep)
-    top = top_tags(df, col, "label", n, sep)
+    n, so only n rows are ever ordered. The counts (one row per distinct tag) are
+    written once to the shared checkpoint folder, since the top list, the totals and
+    the remainder all read them and would otherwise each redo the input's joins."""
+    counts = cut_lineage(tag_counts(df, col, "label", sep))
+    order = [F.desc("count"), F.asc("label")]
+    top = number_rows(counts.orderBy(*order).limit(n), order)
     totals = counts.agg(F.sum("count").alias("__all"), F.count(F.lit(1)).alias("__tags"))
     rest = with_one_row(top.agg(F.sum("count").alias("__top")), totals).where(F.col("__tags") > n).select(
         F.lit(n + 1).cast("int").alias("rank"), F.lit(other).alias("label"), F.lit(True).alias("is_other"),
