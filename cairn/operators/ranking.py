@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.session import cut_lineage
+
 # Number of value ranges each group is split into for ranking.
 DEFAULT_RANGES = 64
 
@@ -94,7 +96,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     Groups with no non-null value are absent. No group is held in one task: the
     values are first reduced to (group, value, count) and then ranked in ranges.
     """
-    return quantiles_from_counts(value_counts(df, keys, value), keys, probs, names)
+    # The count table is read by every ranking step; writing it once keeps the input's
+    # own plan (joins, shuffles) from running again for each of them.
+    return quantiles_from_counts(cut_lineage(value_counts(df, keys, value)), keys, probs, names)
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -179,11 +179,11 @@ def box_stats(df: DataFrame, keys: list[str], value: str, k: float = 1.5) -> Dat
     ``k`` IQR of the quartiles, and the outlier count, per group.
 
     Everything is read from one table of (group, value, count): the input is reduced
-    once, and the quartiles (ranked range by range, no group in one task), fences,
-    whiskers and outlier counts all work on that table rather than re-reading the
-    input and whatever joins produced it.
+    once and written to the shared checkpoint folder, and the quartiles (ranked range
+    by range, no group in one task), fences, whiskers and outlier counts all read
+    that table rather than re-running the input and whatever joins produced it.
     """
-    vc = value_counts(df, keys, value)
+    vc = cut_lineage(value_counts(df, keys, value))
     q = quantiles_from_counts(vc, keys, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = q.select(*keys, (F.col("q1") - k * F.col("iqr")).alias("__lo"),
