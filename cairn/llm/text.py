@@ -77,10 +77,15 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash per word that ignores the case of A-Z."""
-        powers, inverse = _base_powers(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[self.data] * powers[:-1], out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * inverse[self.start])
+        return mix(span_hashes(self.data, self.start, self.end))
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each span of bytes, the same wherever the span lies. The case of A-Z is ignored."""
+    powers, inverse = _base_powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * powers[:-1], out=sums[1:])
+    return (sums[end] - sums[start]) * inverse[start]
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
