@@ -2,8 +2,8 @@
 
 A word enters as several numbers: how much more often toxic documents have the word, and
 how much more often they have words with the same first characters, so that unseen forms
-are known by their stem. The network reads a window both ways, attention weighs its words,
-and a document is as toxic as its worst window.
+are known by their stem. The network reads a window both ways, and attention weighs its words. A document is scored by its
+worst window and by how many windows are bad, since a single such word can be chance.
 """
 
 from __future__ import annotations
@@ -146,34 +146,54 @@ def word_inputs(n: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
     return np.log((toxic / share + PRIOR_DOCUMENTS) / (n + PRIOR_DOCUMENTS)).astype(np.float32)
 
 
-def _training_windows(tables: np.ndarray, share: float):
-    """A function from batches to windows to learn from: each text's most suspicious one, and another of clean texts.
+def _new_text_inputs(block: pa.RecordBatch, tables: np.ndarray, share: float) -> tuple[Words, np.ndarray]:
+    """A labelled text's words and inputs, without what the text itself added to the tables, as if it were new."""
+    words = Words(block["text"], ALPHANUMERIC)
+    buckets, toxic = word_buckets(words), block["toxic"].to_numpy()[words.text][:, None]
+    return words, word_inputs(tables[0][buckets] - 1, tables[1][buckets] - toxic, share)
+
 
-    What a text itself added to the tables is taken out first, as a new text won't have added anything.
-    """
+def _training_windows(tables: np.ndarray, share: float):
+    """A function from batches to windows to learn from: each text's most suspicious one, and the first of clean texts."""
 
     def rows(batches):
         for batch in batches:
-            inputs, targets = [np.zeros(0, np.float32)], []
             for block in blocks(batch, batch["text"]):
-                words = Words(block["text"], ALPHANUMERIC)
-                buckets, toxic = word_buckets(words), block["toxic"].to_numpy()[words.text][:, None]
-                x = word_inputs(tables[0][buckets] - 1, tables[1][buckets] - toxic, share)
+                words, x = _new_text_inputs(block, tables, share)
                 first, text = windows(words)
-                x, _ = gather(x, words, first, text)
-                suspicion = np.maximum(x, 0).sum((1, 2))
-                order = np.lexsort((-suspicion, text))
-                worst = order[np.unique(text[order], return_index=True)[1]]
+                x, mask = gather(x, words, first, text)
+                worst = np.lexsort((-np.maximum(x, 0).sum((1, 2)), text))
+                worst = worst[np.unique(text, return_index=True)[1]]
                 target = block["toxic"].to_numpy()[text]
-                other = np.unique(text, return_index=True)[1]
-                chosen = np.concatenate([worst, other[target[other] == 0]])
-                inputs.append(x[chosen].ravel())
-                targets.append(np.column_stack([target[chosen], np.minimum(words.bounds[text[chosen] + 1] - first[chosen], WINDOW_WORDS)]))
-            found = np.concatenate([np.zeros((0, 2), np.int64), *targets])
-            flat = pa.FixedSizeListArray.from_arrays(np.concatenate(inputs), WINDOW_WORDS * INPUTS)
-            yield pa.RecordBatch.from_arrays(
-                [flat.cast(pa.list_(pa.float32())), *map(pa.array, found.astype(np.int64).T)], ["x", "toxic", "n_words"]
-            )
+                start = np.unique(text, return_index=True)[1]
+                chosen = np.concatenate([worst, start[target[start] == 0]])
+                flat = pa.FixedSizeListArray.from_arrays(x[chosen].ravel(), WINDOW_WORDS * INPUTS)
+                columns = [flat.cast(pa.list_(pa.float32())), pa.array(target[chosen]), pa.array(mask[chosen].sum(1))]
+                yield pa.RecordBatch.from_arrays(columns, ["x", "toxic", "n_words"])
+
+    return rows
+
+
+def evidence(network: WindowNetwork, x: np.ndarray, words: Words) -> np.ndarray:
+    """Three numbers per text: its worst window, how many windows are bad, and its length. A text without words has NaN."""
+    first, text = windows(words)
+    logits = network.logits(*gather(x, words, first, text)).astype(float)
+    worst = np.full(len(words.counts), np.nan)
+    np.fmax.at(worst, text, logits)
+    bad = np.bincount(text, sigmoid(logits), len(worst))
+    return np.column_stack([worst, 3 * np.log(bad + 0.1), np.log1p(words.counts)])
+
+
+def _training_evidence(tables: np.ndarray, share: float, weights: dict[str, np.ndarray]):
+    """A function from batches to the evidence of labelled texts."""
+
+    def rows(batches):
+        for batch in batches:
+            for block in blocks(batch, batch["text"]):
+                words, x = _new_text_inputs(block, tables, share)
+                if len(words):
+                    found = evidence(WindowNetwork(weights), x, words)
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, found.T), block["toxic"]], ["worst", "bad", "size", "toxic"])
 
     return rows
 
@@ -208,24 +228,41 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> dict | None:
         some = rng.integers(0, len(x), BATCH)
         adam.step(network.gradients(x[some].astype(float), mask[some], target[some]))
     weights = {name: w.astype(np.float32) for name, w in network.weights.items()}
-    return {"weights": weights, "inputs": word_inputs(*tables, toxic / n)}
+    found = rows.mapInArrow(
+        _training_evidence(tables, toxic / n, weights), "worst double, bad double, size double, toxic bigint"
+    ).toPandas()
+    found = found[found["worst"].notna()]
+    final = _fit_logistic(found[["worst", "bad", "size"]].to_numpy(), found["toxic"].to_numpy())
+    # Toxic documents are more frequent in the sample than among all labels.
+    usual = marks.agg(F.avg("toxic")).first()[0]
+    final["bias"] += np.log(usual / (1 - usual)) - np.log(toxic / (n - toxic))
+    return {"weights": weights, "inputs": word_inputs(*tables, toxic / n), "final": final}
+
+
+def _fit_logistic(x: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+    """Weights and bias of a logistic regression."""
+    weights = {"x": np.zeros(x.shape[1]), "bias": np.zeros(())}
+    adam = Adam(weights, 0.02)
+    for _ in range(2000):
+        slope = (sigmoid(x @ weights["x"] + weights["bias"]) - target) / len(x)
+        adam.step({"x": x.T @ slope, "bias": slope.sum()})
+    return weights
 
 
 def toxicity_score(documents: DataFrame, model: dict | None):
-    """The highest probability among a text's windows; 0 for a text without words, null included, and without a model."""
+    """The probability that a text is toxic; 0 for a text without words, null included, and without a model."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
         scores = [np.zeros(0)]
         for block in blocks(texts, texts):
             words = Words(block, ALPHANUMERIC)
-            worst = np.zeros(len(block))
+            score = np.zeros(len(block))
             if shared.value and len(words):
                 x = shared.value["inputs"][word_buckets(words)]
-                first, text = windows(words)
-                network = WindowNetwork(shared.value["weights"])
-                np.maximum.at(worst, text, sigmoid(network.logits(*gather(x, words, first, text)).astype(float)))
-            scores.append(worst)
+                found, final = evidence(WindowNetwork(shared.value["weights"]), x, words), shared.value["final"]
+                score = np.nan_to_num(sigmoid(found @ final["x"] + final["bias"]), nan=0.0)
+            scores.append(score)
         return pa.array(np.concatenate(scores))
 
     return F.arrow_udf(score, "double")(documents["text"])
