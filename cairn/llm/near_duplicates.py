@@ -2,21 +2,26 @@
 
 Every text gets a signature of SYMBOLS min-hash values. Two texts with Jaccard
 similarity s differ in each value with probability 1 - s. Signatures are cut into
-chunks; if two differ in at most MOST_DIFFERENT values, then by the pigeonhole
-principle some chunk has at most CHUNK_ERRORS differences. Each text is therefore
+chunks; if two differ in fewer than CHUNKS * (CHUNK_ERRORS + 1) values, then by the
+pigeonhole principle some chunk has at most CHUNK_ERRORS differences. Each text is therefore
 indexed under every way to leave CHUNK_ERRORS values out of a chunk, and all pairs
-within the distance share a key. Pairs that share one are confirmed on their full sets.
-At the default similarity of 0.75 about 4 in a million links exceed the distance.
+within the distance share a key. At a similarity of 0.75 about 4 in a million links exceed it.
+
+Before two full sets are compared, so are two sketches of SKETCH_BITS bits, one from each
+of as many min-hash functions. They differ in (1 - s) / 2 of the bits, which rules most
+pairs out; about one link in a million would be, at a similarity of 0.75.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 from itertools import combinations
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.components import connected_components
@@ -27,7 +32,7 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 CHUNKS, CHUNK_SYMBOLS, CHUNK_ERRORS = 5, 4, 2
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
-MOST_DIFFERENT = CHUNKS * (CHUNK_ERRORS + 1) - 1
+SKETCH_BITS, MOST_DIFFERENT_BITS = 256, 60
 
 # The values of a chunk that take part in one key.
 _KEPT = np.array(
@@ -40,6 +45,8 @@ _KEPT = np.array(
 _rng = np.random.default_rng(7)
 _SEEDS = _rng.integers(0, 2**64, (SYMBOLS, 1), np.uint64)
 _FACTORS = _rng.integers(0, 2**63, (SYMBOLS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+_BIT_SEEDS = _rng.integers(0, 2**32, (SKETCH_BITS, 1), np.uint32)
+_BIT_FACTORS = _rng.integers(0, 2**31, (SKETCH_BITS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
 _PLACES = _rng.integers(0, 2**63, _KEPT.shape, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -70,7 +77,17 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (mix(least) >> np.uint64(32)).astype(np.uint32)
 
 
-_SKETCH = "struct<n_shingles: bigint, set_id: bigint, signature: array<int>, keys: array<bigint>>"
+def bit_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit of each of SKETCH_BITS min-hash values, packed into 64-bit numbers."""
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(SKETCH_BITS, np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(short), 1 << 10):
+        least = np.minimum(least, ((short[at : at + (1 << 10)] ^ _BIT_SEEDS) * _BIT_FACTORS).min(axis=1))
+    return np.packbits((mix(least.astype(np.uint64)) & np.uint64(1)).astype(np.uint8)).view(np.int64)
+
+
+_BITS = [f"bits{i}" for i in range(SKETCH_BITS // 64)]
+_SKETCH = "struct<n_shingles: bigint, set_id: bigint, keys: array<bigint>, " + ", ".join(f"{b}: bigint" for b in _BITS) + ">"
 
 
 def _sketch(texts: pa.Array) -> pa.Array:
@@ -78,17 +95,25 @@ def _sketch(texts: pa.Array) -> pa.Array:
     filled = [len(s) > 0 for s in sets]
     signatures = np.array([signature(s) for s in sets], np.uint32).reshape(-1, SYMBOLS)
     keys = mix((signatures[:, _KEPT].astype(np.uint64) * _PLACES).sum(axis=2, dtype=np.uint64))
+    bits = np.array([bit_sketch(s) for s in sets], np.int64).reshape(-1, len(_BITS))
     return pa.StructArray.from_arrays(
         [
             pa.array(map(len, sets), pa.int64()),
             pa.array([set_id(s) if f else None for s, f in zip(sets, filled)], pa.int64()),
-            pa.FixedSizeListArray.from_arrays(signatures.view(np.int32).ravel(), SYMBOLS).cast(pa.list_(pa.int32())),
             pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), len(_KEPT)).cast(pa.list_(pa.int64())),
+            *map(pa.array, np.ascontiguousarray(bits.T)),
         ],
-        ["n_shingles", "set_id", "signature", "keys"],
+        ["n_shingles", "set_id", "keys", *_BITS],
     )
 
 
+def _may_be_alike(x: str, y: str) -> Column:
+    """Whether sizes and sketches, in columns with these prefixes, leave it open that two sets are alike."""
+    different = reduce(add, (F.bit_count(F.col(x + bits).bitwiseXOR(F.col(y + bits))) for bits in _BITS))
+    sizes = F.col(x + "n_shingles"), F.col(y + "n_shingles")
+    return (different <= MOST_DIFFERENT_BITS) & (100 * F.least(*sizes) >= MIN_SIMILARITY_PERCENT * F.greatest(*sizes))
+
+
 def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """``set_id`` and ``shingles`` of the wanted sets, computed anew from the texts, so that no other set is stored."""
     flags = documents.sparkSession.sparkContext.broadcast(hash_filter(wanted, "set_id"))
@@ -109,20 +134,15 @@ def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return sets.join(wanted.distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
 
 
-def _confirmed(documents: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` within the signature distance whose full sets are alike."""
-    different = F.size(F.filter(F.zip_with("a_signature", "b_signature", lambda x, y: x != y), lambda x: x))
-    near = pairs
-    for side in "ab":
-        near = near.join(sketches.select(F.col("set_id").alias(side), F.col("signature").alias(f"{side}_signature")), side)
-    near = cut_lineage(near.where(different <= MOST_DIFFERENT).select("a", "b"))
-    wanted = near.select(F.col("a").alias("set_id")).unionByName(near.select(F.col("b").alias("set_id")))
+def _confirmed(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets are alike."""
+    wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id")))
     sets = cut_lineage(_full_sets(documents, wanted))
     for side in "ab":
-        near = near.join(sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"{side}_set")), side)
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"{side}_set")), side)
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - common
-    return near.where(100 * common >= MIN_SIMILARITY_PERCENT * union).select("a", "b")
+    return pairs.where(100 * common >= MIN_SIMILARITY_PERCENT * union).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -141,32 +161,40 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rows = cut_lineage(documents.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"))
     sketches = rows.where("set_id IS NOT NULL").drop("doc_id").dropDuplicates(["set_id"])
     sketches = cut_lineage(sketches)
-    keyed = sketches.select(F.explode("keys").alias("key"), "set_id", "n_shingles")
+    traits = ["set_id", "n_shingles", *_BITS]
+    keyed = sketches.select(F.explode("keys").alias("key"), *traits)
     shared = keyed.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
     members = cut_lineage(keyed.join(shared.drop("last"), "key"))
 
-    stars = cut_lineage(members.where("set_id > first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct())
-    links = cut_lineage(_confirmed(documents, sketches, stars))
+    firsts = members.where("set_id = first").select("key", *(F.col(trait).alias(f"a_{trait}") for trait in traits))
+    stars = (
+        members.join(firsts, "key")
+        .where((F.col("set_id") != F.col("a_set_id")) & _may_be_alike("a_", ""))
+        .select(F.col("a_set_id").alias("a"), F.col("set_id").alias("b"))
+        .distinct()
+    )
+    stars = cut_lineage(stars)
+    links = cut_lineage(_confirmed(documents, stars))
     groups = connected_components(links)
 
     labels = members.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "key", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("group")
+        "key", *traits, F.coalesce("component", "set_id").alias("group")
     )
     labels = cut_lineage(labels)
     largest = (
         labels.groupBy("key", "group").count().groupBy("key").agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("n"))
     )
-    mixed = labels.join(largest.where("n > 1"), "key")
-    outside = mixed.where("group != largest").select("key", F.col("set_id").alias("x"), F.col("group").alias("x_group"), F.col("n_shingles").alias("x_size"))
+    mixed = labels.join(largest.where("n > 1").drop("n"), "key")
+    outside = mixed.where("group != largest").select("key", *(F.col(c).alias(f"a_{c}") for c in ("group", *traits)))
     apart = (
         outside.join(mixed, "key")
-        .where("x_group != group AND (group = largest OR x < set_id)")
-        .where(100 * F.least("x_size", "n_shingles") >= MIN_SIMILARITY_PERCENT * F.greatest("x_size", "n_shingles"))
-        .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b"))
+        .where((F.col("a_group") != F.col("group")) & ((F.col("group") == F.col("largest")) | (F.col("a_set_id") < F.col("set_id"))))
+        .where(_may_be_alike("a_", ""))
+        .select(F.least("a_set_id", "set_id").alias("a"), F.greatest("a_set_id", "set_id").alias("b"))
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
-    late = cut_lineage(_confirmed(documents, sketches, cut_lineage(apart)))
+    late = cut_lineage(_confirmed(documents, cut_lineage(apart)))
     if not late.isEmpty():
         groups = connected_components(links.unionByName(late))
 
