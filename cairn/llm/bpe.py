@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Encoded words that a worker remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 # str.split() also splits at these separators, which aren't white space in Unicode.
 NOT_SPACES = "\x1c\x1d\x1e\x1f"
 SPACES = regex.compile(r"[^\S\x1c-\x1f]+")
@@ -91,7 +91,7 @@ class Vocabulary:
         """The ids of a run of characters without white space."""
         found = self.words.get(word)
         if found is None:
-            pieces = self.pieces.findall(word)
+            pieces = [word] if word.isalpha() else self.pieces.findall(word)
             found = self.merge(word) if pieces == [word] else tuple(chain.from_iterable(map(self.word_ids, pieces)))
             if len(self.words) >= REMEMBERED_WORDS:
                 self.words.clear()
