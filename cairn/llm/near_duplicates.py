@@ -32,7 +32,11 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 CHUNKS, CHUNK_SYMBOLS, CHUNK_ERRORS = 5, 4, 2
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
-SKETCH_BITS, MOST_DIFFERENT_BITS = 256, 60
+SKETCH_BITS, MOST_DIFFERENT_BITS = 512, 100
+# Rounds in which the texts under a key are held against one of them, before all that are still apart are compared.
+STAR_ROUNDS = 4
+# Sets in a block, about, when pairs are compared.
+BLOCK_SETS = 250
 
 # The values of a chunk that take part in one key.
 _KEPT = np.array(
@@ -107,11 +111,15 @@ def _sketch(texts: pa.Array) -> pa.Array:
     )
 
 
+def _different_bits(x: str, y: str) -> Column:
+    """The distance of two sketches in columns with these prefixes."""
+    return reduce(add, (F.bit_count(F.col(x + bits).bitwiseXOR(F.col(y + bits))) for bits in _BITS))
+
+
 def _may_be_alike(x: str, y: str) -> Column:
-    """Whether sizes and sketches, in columns with these prefixes, leave it open that two sets are alike."""
-    different = reduce(add, (F.bit_count(F.col(x + bits).bitwiseXOR(F.col(y + bits))) for bits in _BITS))
+    """Whether sizes and sketches leave it open that two sets are alike."""
     sizes = F.col(x + "n_shingles"), F.col(y + "n_shingles")
-    return (different <= MOST_DIFFERENT_BITS) & (100 * F.least(*sizes) >= MIN_SIMILARITY_PERCENT * F.greatest(*sizes))
+    return (_different_bits(x, y) <= MOST_DIFFERENT_BITS) & (100 * F.least(*sizes) >= MIN_SIMILARITY_PERCENT * F.greatest(*sizes))
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -134,15 +142,29 @@ def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return sets.join(wanted.distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
 
 
-def _confirmed(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are alike."""
-    wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id")))
-    sets = cut_lineage(_full_sets(documents, wanted))
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"{side}_set")), side)
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - common
-    return pairs.where(100 * common >= MIN_SIMILARITY_PERCENT * union).select("a", "b")
+def _alike(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """Those of some pairs whose sets are alike."""
+    shingles = {own: values.values.to_numpy() for own, values in zip(sets["set_id"].to_pylist(), sets["shingles"])}
+    alike = []
+    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+        x, y = shingles[a], shingles[b]
+        common = len(np.intersect1d(x, y, assume_unique=True))
+        alike.append(100 * common >= MIN_SIMILARITY_PERCENT * (len(x) + len(y) - common))
+    return pairs.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets are alike.
+
+    Sets are spread over blocks, and a task gets the pairs between two blocks with the sets
+    they need, each once. So a set that is in very many pairs isn't sent along with each.
+    """
+    n = max(1, pairs.agg(F.count_distinct("a")).first()[0] // BLOCK_SETS)
+    block = F.pmod(F.xxhash64("a"), F.lit(n)) * n + F.pmod(F.xxhash64("b"), F.lit(n))
+    placed = pairs.select("a", "b", block.alias("block"))
+    needed = placed.select("block", F.col("a").alias("set_id")).unionByName(placed.select("block", F.col("b").alias("set_id")))
+    needed = needed.distinct().join(sets, "set_id")
+    return cut_lineage(placed.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(_alike, "a bigint, b bigint"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -154,8 +176,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     they are kept only where no row of the group has an id.
 
     Equal sets are one node from the start. The texts under one key are first held against
-    one of them only; then every two of them that are still in different groups. So a large
-    group of copies costs a comparison per copy and key, and no link between groups is lost.
+    one of them only, another one in each round; then every two of them that are still in
+    different groups, the nearest first. So a large group of copies costs a few comparisons
+    per copy, and no link between groups is lost.
     """
     sketch = F.arrow_udf(_sketch, _SKETCH)
     rows = cut_lineage(documents.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"))
@@ -164,37 +187,50 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     traits = ["set_id", "n_shingles", *_BITS]
     keyed = sketches.select(F.explode("keys").alias("key"), *traits)
     shared = keyed.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-    members = cut_lineage(keyed.join(shared.drop("last"), "key"))
-
-    firsts = members.where("set_id = first").select("key", *(F.col(trait).alias(f"a_{trait}") for trait in traits))
-    stars = (
-        members.join(firsts, "key")
-        .where((F.col("set_id") != F.col("a_set_id")) & _may_be_alike("a_", ""))
-        .select(F.col("a_set_id").alias("a"), F.col("set_id").alias("b"))
-        .distinct()
-    )
-    stars = cut_lineage(stars)
-    links = cut_lineage(_confirmed(documents, stars))
-    groups = connected_components(links)
-
-    labels = members.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "key", *traits, F.coalesce("component", "set_id").alias("group")
-    )
-    labels = cut_lineage(labels)
-    largest = (
-        labels.groupBy("key", "group").count().groupBy("key").agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("n"))
-    )
-    mixed = labels.join(largest.where("n > 1").drop("n"), "key")
-    outside = mixed.where("group != largest").select("key", *(F.col(c).alias(f"a_{c}") for c in ("group", *traits)))
-    apart = (
-        outside.join(mixed, "key")
-        .where((F.col("a_group") != F.col("group")) & ((F.col("group") == F.col("largest")) | (F.col("a_set_id") < F.col("set_id"))))
-        .where(_may_be_alike("a_", ""))
-        .select(F.least("a_set_id", "set_id").alias("a"), F.greatest("a_set_id", "set_id").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
-    )
-    late = cut_lineage(_confirmed(documents, cut_lineage(apart)))
+    members = cut_lineage(keyed.join(shared.select("key"), "key"))
+    sets = cut_lineage(_full_sets(documents, members.select("set_id").distinct()))
+
+    def labelled(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The components of the links so far, and the members with theirs."""
+        groups = connected_components(links)
+        with_group = members.join(groups, F.col("set_id") == F.col("node"), "left")
+        return groups, cut_lineage(with_group.select("key", *traits, F.coalesce("component", "set_id").alias("group")))
+
+    def candidates(some: DataFrame, all_members: DataFrame) -> DataFrame:
+        """Pairs of two groups that share a key and may be alike."""
+        found = some.select("key", *(F.col(c).alias(f"a_{c}") for c in ("group", *traits))).join(all_members, "key")
+        found = found.where((F.col("a_group") != F.col("group")) & _may_be_alike("a_", ""))
+        a, b = (side("a_set_id", "set_id") for side in (F.least, F.greatest))
+        return cut_lineage(found.select(a.alias("a"), b.alias("b"), _different_bits("a_", "").alias("distance")).distinct())
+
+    links = members.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
+    groups, labels = links.toDF("node", "component"), members.withColumn("group", F.col("set_id"))
+    for turn in range(STAR_ROUNDS):
+        one = F.min_by(F.struct("group", *traits), F.xxhash64("set_id", F.lit(turn)))
+        found = _confirmed(candidates(labels.groupBy("key").agg(one.alias("one")).select("key", "one.*"), labels), sets)
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+        groups, labels = labelled(links)
+
+    largest = labels.groupBy("key", "group").count().groupBy("key").agg(F.max_by("group", "count").alias("largest"))
+    outside = labels.join(largest, "key").where("group != largest").drop("largest")
+    apart = candidates(outside, labels)
+    while True:
+        # Each text's nearest candidate comes first: a link there settles all its other pairs with that group.
+        both = apart.unionByName(apart.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
+        nearest = both.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b"))
+        found = _confirmed(nearest, sets)
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+        groups = connected_components(links)
+        for side in "ab":
+            group = groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
+            apart = apart.join(group, side, "left")
+        apart = apart.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b", "distance")
+        apart = cut_lineage(apart)
+    late = _confirmed(apart, sets)
     if not late.isEmpty():
         groups = connected_components(links.unionByName(late))
 
