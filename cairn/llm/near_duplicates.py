@@ -163,8 +163,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("a"), F.lit(n)) * n + F.pmod(F.xxhash64("b"), F.lit(n))
     placed = pairs.select("a", "b", block.alias("block"))
     needed = placed.select("block", F.col("a").alias("set_id")).unionByName(placed.select("block", F.col("b").alias("set_id")))
-    needed = needed.distinct().join(sets, "set_id")
-    return cut_lineage(placed.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(_alike, "a bigint, b bigint"))
+    needed = needed.distinct().join(sets, "set_id").withColumnRenamed("block", "place")
+    return cut_lineage(placed.groupBy("block").cogroup(needed.groupBy("place")).applyInArrow(_alike, "a bigint, b bigint"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
