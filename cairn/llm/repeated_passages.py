@@ -57,7 +57,7 @@ def _chunks(batches):
         for block in blocks(batch, batch["text"]):
             words = Words(block["text"], NOT_SPACE)
             ends = chunk_ends(words.data, words.offsets)
-            starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+            starts = np.concatenate([[0], ends])[:-1].astype(np.int64)
             text = np.searchsorted(words.offsets, starts, side="right") - 1
             n_words = np.searchsorted(words.end, ends, side="right") - np.searchsorted(words.end, starts, side="right")
             yield pa.RecordBatch.from_arrays(
