@@ -1,68 +1,14 @@
-"""Equi-joins used by the pipelines.
-
-Spark picks the algorithm: a side under ``spark.sql.autoBroadcastJoinThreshold``
-(by statistics, or at runtime under adaptive execution) is broadcast, anything
-larger is sort-merge joined. Explicit broadcasts are only placed on sides whose
-size is bounded by construction (a top-n list) or checked by ``is_small``.
-"""
+"""Joins that filter one table by another."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Row bound under which a side table is broadcast on purpose.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
-def join_lookup(fact: DataFrame, dim: DataFrame, left_on: str, right_on: str,
-                cols: Sequence[str] | None = None, null_safe: bool = False) -> DataFrame:
-    """Left join to a pruned dimension. Key names may differ; the dimension's key is
-    not repeated in the output. Duplicate dimension keys multiply fact rows."""
-    keep = [c for c in (cols or dim.columns) if c != right_on]
-    key_alias = "__dim_key"
-    d = dim.select(F.col(right_on).alias(key_alias), *keep)
-    cond = fact[left_on].eqNullSafe(d[key_alias]) if null_safe else fact[left_on] == d[key_alias]
-    return fact.join(d, cond, "left").drop(key_alias)
 
 
-def join_suffixed(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
-                  suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
-    """Left join that keeps one copy of the key and renames clashing columns with suffixes."""
-    clash = (set(left.columns) & set(right.columns)) - {left_on, right_on}
-    l = left.select(*[F.col(c).alias(c + suffixes[0]) if c in clash else F.col(c) for c in left.columns])
-    r = right.select(*[F.col(c).alias(c + suffixes[1]) if c in clash else F.col(c) for c in right.columns])
-    if left_on == right_on:
-        return l.join(r, left_on, "left")
-    return l.join(r, l[left_on] == r[right_on], "left").drop(r[right_on])
-
-
-def attach_group_stats(df: DataFrame, stats: DataFrame, key) -> DataFrame:
-    """Left join of a per-key aggregate."""
-    return df.join(stats, key, "left")
-
-
-def keep_frequent(df: DataFrame, col: str, n: int) -> DataFrame:
-    """Keep rows whose value is among the n most frequent (ties by value ascending).
+def cross_filter(df: DataFrame, related: DataFrame, key: str, predicate: Column) -> DataFrame:
+    """Rows of ``df`` whose key occurs among the rows of ``related`` meeting ``predicate``.
 
-    The top list has at most n rows, so broadcasting it is safe at any scale.
+    The keys are made distinct first, so that the related side is small enough to
+    broadcast at run time wherever few keys qualify.
     """
-    top = (df.where(F.col(col).isNotNull()).groupBy(col).count()
-           .orderBy(F.desc("count"), F.asc(col)).limit(n).select(col))
-    return df.join(F.broadcast(top), col, "left_semi")
-
-
-def cross_filter(df: DataFrame, related: DataFrame, key: str, predicate: Column) -> DataFrame:
-    """Rows of ``df`` whose key occurs among the rows of ``related`` meeting ``predicate``."""
-    return df.join(related.where(predicate).select(key), key, "left_semi")
+    return df.join(related.where(predicate).select(key).distinct(), key, "left_semi")

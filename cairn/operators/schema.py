@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 
 def snake_name(name: str) -> str:
-    """Lower-case, turn each run outside a-z0-9 into '_', strip outer '_'."""
-    return re.sub(r"[^a-z0-9]+", "_", str(name).strip().lower()).strip("_")
+    """The runs of letters a-z and digits in a name, lower-cased, with '_' between them."""
+    return "_".join(re.findall("[a-z0-9]+", name.lower()))
 
 
 def snake_case_columns(df: DataFrame) -> DataFrame:
@@ -36,32 +36,18 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str] | None = None, lowe
     return df
 
 
-def first_present(columns: Sequence[str], candidates: Sequence[str]) -> str | None:
-    """The first candidate name that exists (case-sensitive), or None."""
-    for c in candidates:
-        if c in columns:
-            return c
-    return None
+def alias_columns(columns: Sequence[str], aliases: Mapping[str, Sequence[str]]) -> dict[str, str]:
+    """For each standard name the column that stands for it: the earliest of its aliases among ``columns``.
 
+    Names without any are left out. Aliases are case-sensitive.
+    """
+    present = {target: [alias for alias in candidates if alias in columns] for target, candidates in aliases.items()}
+    return {target: found[0] for target, found in present.items() if found}
 
-def resolve_aliases(df: DataFrame, aliases: Mapping[str, Sequence[str]], required: Sequence[str] = ()) -> DataFrame:
-    """Rename the first present candidate of each alias list to its standard name.
 
-    A standard name in ``required`` with no candidate present raises; other
-    absent names are left out. Columns not named in any alias list are kept.
-    """
-    chosen = {}
-    for target, candidates in aliases.items():
-        found = first_present(df.columns, [target, *candidates])
-        if found is None:
-            if target in required:
-                raise ValueError(f"No column for '{target}' among {list(candidates)}")
-            continue
-        chosen[found] = target
-    used = set(chosen)
-    cols = [F.col(f"`{c}`").alias(chosen[c]) if c in used else F.col(f"`{c}`") for c in df.columns
-            if c in used or c not in chosen.values()]
-    return df.select(*cols)
+def resolve_aliases(df: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Give the columns that stand for standard names these names; other columns stay."""
+    return df.withColumnsRenamed({column: target for target, column in alias_columns(df.columns, aliases).items()})
 
 
 def first_populated(df: DataFrame, aliases: Mapping[str, Sequence[str]]) -> dict[str, str | None]:

@@ -24,7 +24,7 @@ from cairn.operators.cleaning import multi_hot
 from cairn.operators.ordering import scatter_points
 from cairn.operators.aggregates import frequency_table, number_rows, with_one_row
 from cairn.operators.ranking import exact_quantiles, null_safe_join, quantiles_from_counts, value_counts
-from cairn.operators.schema import first_present
+from cairn.operators.schema import alias_columns, resolve_aliases
 from cairn.operators.tags import (
     SEP, explode_tags, mean_by_tag, share_with_other, tag_pair_means, top_tag_list, top_tags,
 )
@@ -49,43 +49,31 @@ ALIASES = {
 TABLES = list(ALIASES)
 
 # Salary column aliases: an existing median, else a min/max pair, else one pay figure.
-MEDIAN_ALIASES = ["median_salary", "salary_median"]
-MIN_ALIASES = ["salary_min", "min_salary", "compensation_min", "min", "salary_minimum"]
-MAX_ALIASES = ["salary_max", "max_salary", "compensation_max", "max", "salary_maximum"]
-SINGLE_ALIASES = ["salary", "compensation", "pay"]
+PAY_ALIASES = {
+    "median": ["median_salary", "salary_median"],
+    "low": ["salary_min", "min_salary", "compensation_min", "min", "salary_minimum"],
+    "high": ["salary_max", "max_salary", "compensation_max", "max", "salary_maximum"],
+    "single": ["salary", "compensation", "pay"],
+}
 
 # Columns moved to the front of the merged table.
 FRONT = ["job_id", "company_id", "median_salary", "remote_allowed", "employee_count", "skills", "industry_names"]
 
 
 
-def _rename_keys(df: DataFrame, table: str) -> DataFrame:
-    for target, candidates in ALIASES[table].items():
-        found = first_present(df.columns, candidates)
-        if found is not None and found != target:
-            df = df.withColumnRenamed(found, target)
-    return df
-
-
 def load_postings_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The eight tables, by name, with their key columns resolved to standard names."""
-    return {t: _rename_keys(read_table(spark, root, t), t) for t in TABLES}
+    return {t: resolve_aliases(read_table(spark, root, t), ALIASES[t]) for t in TABLES}
 
 
 def range_midpoint(df: DataFrame) -> Column | None:
     """``median_salary`` chosen by schema: an existing median column; else (min + max) / 2,
     NULL when either bound is missing; else a single pay column; else None."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    med = first_present(df.columns, MEDIAN_ALIASES)
-    if med:
-        return to_numeric(F.col(med), types[med])
-    lo, hi = first_present(df.columns, MIN_ALIASES), first_present(df.columns, MAX_ALIASES)
-    if lo and hi:
-        return (to_numeric(F.col(lo), types[lo]) + to_numeric(F.col(hi), types[hi])) / 2
-    one = first_present(df.columns, SINGLE_ALIASES)
-    if one:
-        return to_numeric(F.col(one), types[one])
-    return None
+    columns = alias_columns(df.columns, PAY_ALIASES)
+    pay = {name: to_numeric(F.col(column), df.schema[column].dataType) for name, column in columns.items()}
+    if "median" not in pay and {"low", "high"} <= pay.keys():
+        return (pay["low"] + pay["high"]) / 2
+    return pay.get("median", pay.get("single"))
 
 
 def collect_tags(bridge: DataFrame, dim: DataFrame, key: str, dim_key: str, name: str, out: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,16 +28,36 @@ def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None =
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False) -> DataFrame:
-    """CSV with a header. Types are inferred unless ``schema`` is given (which skips
-    the inference pass). ``multiline`` reads quoted line breaks but stops file
-    splitting, so it is off by default."""
+    """CSV with a header. Texts that mean a missing value become null first; then, unless
+    ``schema`` is given, each column gets the narrowest type that all its values have.
+    ``multiline`` reads quoted line breaks but stops file splitting, so it is off by default."""
     reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
     if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
-    return _na_tokens_to_null(df)
+        return _na_tokens_to_null(reader.schema(schema).csv(path))
+    return _narrowest_types(_na_tokens_to_null(reader.csv(path)))
+
+
+# Types that a text column may have instead, narrowest first, with what its values look like. A time of day alone stays text.
+NARROWER_TYPES = {
+    "bigint": r"^\s*[+-]?\d+\s*$",
+    "double": r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$",
+    "boolean": r"^(?i)(true|false)$",
+    "date": r"^\d{4}-\d\d-\d\d$",
+    "timestamp": r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d.*$",
+}
+
+
+def _narrowest_types(df: DataFrame) -> DataFrame:
+    """Cast text columns whose every value fits a narrower type; one pass over the data decides all of them."""
+    text = [F.col(f"`{name}`") for name in df.columns]
+    fits = [
+        F.bool_and(F.when(column.isNotNull(), column.rlike(pattern) & column.try_cast(kind).isNotNull()))
+        for column in text
+        for kind, pattern in NARROWER_TYPES.items()
+    ]
+    found = iter(df.agg(*(fit.alias(f"fit{i}") for i, fit in enumerate(fits))).first()) if fits else iter(())
+    chosen = [[kind for kind in NARROWER_TYPES if next(found)] for _ in text]
+    return df.select(*(column.cast(kinds[0]).alias(name) if kinds else column for name, column, kinds in zip(df.columns, text, chosen)))
 
 
 def _na_tokens_to_null(df: DataFrame) -> DataFrame:
@@ -70,14 +91,17 @@ def read_delimited(spark: SparkSession, path: str, names: list[str], types: list
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """JSON Lines first; whole-document JSON when the lines do not parse as records."""
-    reader = spark.read
-    if schema is not None:
-        return reader.schema(schema).json(path)
-    df = reader.json(path)
-    if "_corrupt_record" in df.columns:
-        df = spark.read.option("multiLine", True).json(path)
-    return df
+    """JSON Lines, or one document per file if the first line isn't a whole record. A broken record raises an error."""
+    first = spark.read.text(path).where(F.trim("value") != "").head()
+    reader = spark.read.option("mode", "FAILFAST").option("multiLine", bool(first) and not _is_record(first["value"]))
+    return (reader.schema(schema) if schema is not None else reader).json(path)
+
+
+def _is_record(line: str) -> bool:
+    try:
+        return isinstance(json.loads(line), dict)
+    except ValueError:
+        return False
 
 
 def read_any(spark: SparkSession, path: str) -> DataFrame:
@@ -123,7 +147,7 @@ def write_text(df: DataFrame, column: str, path: str, mode: str = "overwrite") -
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
 
 
-def rank_datasets(spark: SparkSession, root: str, hints: list[str], limit: int = 200) -> DataFrame:
+def rank_datasets(spark: SparkSession, root: str, hints: list[str], limit: int | None = None) -> DataFrame:
     """Candidate data files under ``root`` whose name contains a hint.
 
     Ordered by format (csv, parquet, xlsx, json), then size descending, then path;
@@ -143,11 +167,11 @@ def rank_datasets(spark: SparkSession, root: str, hints: list[str], limit: int =
     for h in hints:
         m = name.contains(h.lower())
         hint_match = m if hint_match is None else (hint_match | m)
-    return (
+    ranked = (
         files.where(fmt_rank > 0)
         .where(hint_match if hint_match is not None else F.lit(True))
         .where(~F.col("path").rlike(r"/(\.git|node_modules)/"))
         .select("path", "length", suffix.alias("format"), fmt_rank.alias("format_rank"))
         .orderBy("format_rank", F.desc("length"), "path")
-        .limit(limit)
     )
+    return ranked if limit is None else ranked.limit(limit)

@@ -36,17 +36,18 @@ BATCH_COLUMN = "_batch"
 
 def table_stream(spark: SparkSession, folder: str, pattern: str | None = None, schema: StructType | None = None,
                  files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of a folder (those matching ``pattern``, if given) read as a
-    stream, ``files_per_batch`` files per micro-batch; files added later are picked
-    up by the next batch."""
+    """The Parquet files of a folder read as a stream, ``files_per_batch`` files per
+    micro-batch; files added later are picked up by the next batch. ``pattern`` names
+    the files or folders of parts within ``folder`` to read, by default all files."""
+    path = f"{folder}/{pattern}" if pattern else folder
     if schema is None:
-        schema = spark.read.parquet(f"{folder}/{pattern}" if pattern else folder).schema
+        schema = spark.read.parquet(path).schema
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    in_parts = location.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(location)
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path) if in_parts else reader.option("pathGlobFilter", pattern).parquet(folder)
 
 
 def versioned_upsert(path: str) -> Callable[[DataFrame, int], None]:

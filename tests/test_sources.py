@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cairn.plans import layoffs
+from cairn.plans import collisions, layoffs
 from cairn.sources import files
 
 
@@ -39,6 +39,31 @@ def test_whole_document_json(spark, scratch_dir):
     assert [(r.company, r.total_laid_off, r.year) for r in h] == [("A", 5.0, 2021), ("B", None, 2022)]
 
 
+def test_broken_json_line_raises(spark, scratch_dir):
+    path = f"{scratch_dir}/broken.json"
+    with open(path, "w") as fh:
+        # Deliberately cut off for the test.
+        fh.write('{"a": 1}\n' * 50 + '{"a": \n' + '{"a": 2}\n' * 49)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        files.read_json(spark, path).collect()
+
+
+def test_csv_types_follow_the_known_values(spark, scratch_dir):
+    path = f"{scratch_dir}/na.csv"
+    with open(path, "w") as fh:
+        fh.write("n,time,day,x\n22,9:30,2024-01-02,1.5\nNA,10:15,,2\n40,0:05,2024-02-03,N/A\n")
+    assert dict(files.read_csv(spark, path).dtypes) == {"n": "bigint", "time": "string", "day": "date", "x": "double"}
+
+
+def test_collisions_from_csv_equal_the_table(spark, sf_small, scratch_dir):
+    table = files.read_table(spark, sf_small, "collisions")
+    files.write_csv(table, f"{scratch_dir}/collisions")
+    columns = ["collision_id", "crash_time", "latitude", "injured_persons"]
+    from_csv = collisions.load_collisions_csv(spark, f"{scratch_dir}/collisions").select(columns)
+    assert from_csv.where("crash_time IS NOT NULL").count() > 0
+    assert from_csv.exceptAll(collisions.load_collisions(spark, sf_small).select(columns)).count() == 0
+
+
 def test_unknown_suffix_raises(spark):
     with pytest.raises(ValueError):
         files.read_any(spark, "/nowhere/table.xlsx")

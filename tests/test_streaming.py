@@ -71,3 +71,10 @@ def test_postings_merge_stream_appends_each_row_once(spark, data_root, scratch_d
     want = denormalize_postings(load_postings_tables(spark, root))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_monthly_layoffs_of_a_table_in_parts(spark, sf_small, scratch_dir):
+    table = spark.read.parquet(f"{sf_small}/layoffs.parquet")
+    table.repartition(3).write.parquet(f"{scratch_dir}/layoffs.parquet")
+    in_parts, whole = (jobs.stream_monthly_layoffs_query(spark, root) for root in (scratch_dir, sf_small))
+    assert whole.count() > 0 and sorted(in_parts.collect()) == sorted(whole.collect())
