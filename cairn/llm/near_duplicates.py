@@ -34,7 +34,7 @@ CHUNKS, CHUNK_SYMBOLS, CHUNK_ERRORS = 5, 4, 2
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 SKETCH_BITS, MOST_DIFFERENT_BITS = 512, 100
 # Rounds in which the texts under a key are held against one of them, before all that are still apart are compared.
-STAR_ROUNDS = 4
+STAR_ROUNDS = 2
 # Sets in a block, about, when pairs are compared.
 BLOCK_SETS = 250
 
@@ -177,8 +177,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Equal sets are one node from the start. The texts under one key are first held against
     one of them only, another one in each round; then every two of them that are still in
-    different groups, the nearest first. So a large group of copies costs a few comparisons
-    per copy, and no link between groups is lost.
+    different groups. So most copies in a large group cost a few comparisons, and no link
+    between groups is lost.
     """
     sketch = F.arrow_udf(_sketch, _SKETCH)
     rows = cut_lineage(documents.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"))
@@ -201,7 +201,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         found = some.select("key", *(F.col(c).alias(f"a_{c}") for c in ("group", *traits))).join(all_members, "key")
         found = found.where((F.col("a_group") != F.col("group")) & _may_be_alike("a_", ""))
         a, b = (side("a_set_id", "set_id") for side in (F.least, F.greatest))
-        return cut_lineage(found.select(a.alias("a"), b.alias("b"), _different_bits("a_", "").alias("distance")).distinct())
+        return cut_lineage(found.select(a.alias("a"), b.alias("b")).distinct())
 
     links = members.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
     groups, labels = links.toDF("node", "component"), members.withColumn("group", F.col("set_id"))
@@ -215,22 +215,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     largest = labels.groupBy("key", "group").count().groupBy("key").agg(F.max_by("group", "count").alias("largest"))
     outside = labels.join(largest, "key").where("group != largest").drop("largest")
-    apart = candidates(outside, labels)
-    while True:
-        # Each text's nearest candidate comes first: a link there settles all its other pairs with that group.
-        both = apart.unionByName(apart.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
-        nearest = both.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b"))
-        found = _confirmed(nearest, sets)
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
-        groups = connected_components(links)
-        for side in "ab":
-            group = groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
-            apart = apart.join(group, side, "left")
-        apart = apart.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b", "distance")
-        apart = cut_lineage(apart)
-    late = _confirmed(apart, sets)
+    late = _confirmed(candidates(outside, labels), sets)
     if not late.isEmpty():
         groups = connected_components(links.unionByName(late))
 
