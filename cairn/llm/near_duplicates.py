@@ -176,46 +176,55 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     they are kept only where no row of the group has an id.
 
     Equal sets are one node from the start. The texts under one key are first held against
-    one of them only, another one in each round; then every two of them that are still in
-    different groups. So most copies in a large group cost a few comparisons, and no link
-    between groups is lost.
+    one of them only: the one that shares keys with the most texts, which is likely the
+    origin of the copies, then one drawn for each key. After that, every two of them that are
+    still in different groups are compared. So most copies in a large group cost a few
+    comparisons, and no link between groups is lost.
     """
     sketch = F.arrow_udf(_sketch, _SKETCH)
     rows = cut_lineage(documents.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"))
     sketches = rows.where("set_id IS NOT NULL").drop("doc_id").dropDuplicates(["set_id"])
     sketches = cut_lineage(sketches)
     traits = ["set_id", "n_shingles", *_BITS]
-    keyed = sketches.select(F.explode("keys").alias("key"), *traits)
-    shared = keyed.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-    members = cut_lineage(keyed.join(shared.select("key"), "key"))
+    keyed = sketches.select(F.explode("keys").alias("key"), "set_id")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("sharing")).where("sharing > 1")
+    sharing = cut_lineage(keyed.join(shared, "key"))
+    neighbours = sharing.groupBy("set_id").agg(F.sum("sharing").alias("neighbours"))
+    known = neighbours.join(sketches.select(*traits), "set_id")
+    members = cut_lineage(sharing.select("key", "set_id").join(known, "set_id"))
     sets = cut_lineage(_full_sets(documents, members.select("set_id").distinct()))
 
     def labelled(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The components of the links so far, and the members with theirs."""
         groups = connected_components(links)
         with_group = members.join(groups, F.col("set_id") == F.col("node"), "left")
-        return groups, cut_lineage(with_group.select("key", *traits, F.coalesce("component", "set_id").alias("group")))
+        group = F.coalesce("component", "set_id").alias("group")
+        return groups, cut_lineage(with_group.select("key", "neighbours", *traits, group))
 
-    def candidates(some: DataFrame, all_members: DataFrame) -> DataFrame:
+    def candidates(some: DataFrame, all_members: DataFrame, which: Column = F.lit(True)) -> DataFrame:
         """Pairs of two groups that share a key and may be alike."""
-        found = some.select("key", *(F.col(c).alias(f"a_{c}") for c in ("group", *traits))).join(all_members, "key")
-        found = found.where((F.col("a_group") != F.col("group")) & _may_be_alike("a_", ""))
+        found = some.select(*(F.col(c).alias(c if c == "key" else f"a_{c}") for c in some.columns)).join(all_members, "key")
+        found = found.where((F.col("a_group") != F.col("group")) & _may_be_alike("a_", "") & which)
         a, b = (side("a_set_id", "set_id") for side in (F.least, F.greatest))
         return cut_lineage(found.select(a.alias("a"), b.alias("b")).distinct())
 
     links = members.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
     groups, labels = links.toDF("node", "component"), members.withColumn("group", F.col("set_id"))
     for turn in range(STAR_ROUNDS):
-        one = F.min_by(F.struct("group", *traits), F.xxhash64("set_id", F.lit(turn)))
+        drawn = F.xxhash64("set_id", "key", F.lit(turn))
+        one = F.max_by(F.struct("group", *traits), drawn if turn else F.struct("neighbours", "set_id"))
         found = _confirmed(candidates(labels.groupBy("key").agg(one.alias("one")).select("key", "one.*"), labels), sets)
         if found.isEmpty():
             break
         links = links.unionByName(found)
         groups, labels = labelled(links)
 
+    labels = labels.join(sketches.select("set_id", "keys"), "set_id")
     largest = labels.groupBy("key", "group").count().groupBy("key").agg(F.max_by("group", "count").alias("largest"))
     outside = labels.join(largest, "key").where("group != largest").drop("largest")
-    late = _confirmed(candidates(outside, labels), sets)
+    # A pair may share many keys; it is taken under the smallest.
+    once = F.array_min(F.array_intersect("a_keys", "keys")) == F.col("key")
+    late = _confirmed(candidates(outside, labels, once), sets)
     if not late.isEmpty():
         groups = connected_components(links.unionByName(late))
 
