@@ -19,6 +19,9 @@ from cairn.functions.scalars import map_values, unit_hash
 from cairn.operators.aggregates import with_one_row
 from cairn.operators.ranking import exact_quantiles
 
+# Levels of one column that are gathered as a category list, about.
+MOST_LEVELS = 10_000
+
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -144,9 +147,15 @@ def standardize(df: DataFrame, cols: Sequence[str], suffix: str = "_z") -> DataF
                                                        *[f"__s{i}" for i in range(len(cols))])
 
 
-def fit_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list]:
-    """Sorted distinct non-null levels per column (a bounded category list), one
-    aggregate for all columns."""
+def fit_levels(df: DataFrame, cols: Sequence[str], most: int = MOST_LEVELS) -> dict[str, list]:
+    """Sorted distinct non-null levels per column, one aggregate for all columns.
+    A column with clearly more than ``most`` levels, such as an id, raises an error before any are gathered."""
+    if not cols:
+        return {}
+    counts = df.agg(*[F.approx_count_distinct(_c(c)).alias(f"__n{i}") for i, c in enumerate(cols)]).first()
+    for c, n in zip(cols, counts):
+        if n > 1.2 * most:
+            raise ValueError(f"Column {c} has about {n} levels, more than {most}")
     row = df.agg(*[F.array_sort(F.collect_set(_c(c))).alias(f"__l{i}") for i, c in enumerate(cols)]).first()
     return {c: list(row[f"__l{i}"]) for i, c in enumerate(cols)}
 

@@ -10,8 +10,10 @@ feature rows.
 Scale notes. Tags are collapsed per job (``collect_set`` over a job's bridge rows,
 bounded by the catalog of skills and industries) before they meet the fact
 table, so the bridges never multiply postings. Side tables are joined on their
-keys with Spark choosing broadcast or sort-merge by size; a company holding a
-large share of postings is a skewed key, which adaptive execution splits.
+keys with Spark choosing broadcast or sort-merge by size. Companies and head counts
+are joined with each other first, so postings meet them in a single join: a company
+holding a large share of postings is a skewed key, which adaptive execution splits
+in a single join but not in two chained ones.
 """
 
 from __future__ import annotations
@@ -113,13 +115,16 @@ def denormalize_postings(tables: dict[str, DataFrame]) -> DataFrame:
         clash = (set(companies.columns) & set(df.columns)) - {"company_id"}
         companies = companies.select(*[F.col(c).alias(c + "_company") if c in clash else F.col(c)
                                        for c in companies.columns])
-        df = df.join(companies, "company_id", "left")
 
     counts = tables.get("employee_counts")
-    if counts is not None and "employee_count" in counts.columns:
-        df = df.join(counts.select("company_id", F.col("employee_count").cast("double").alias("employee_count")),
-                     "company_id", "left")
-    else:
+    has_counts = counts is not None and "employee_count" in counts.columns
+    employers = companies
+    if has_counts:
+        counts = counts.select("company_id", F.col("employee_count").cast("double").alias("employee_count"))
+        employers = counts if companies is None else companies.join(counts, "company_id", "full")
+    if employers is not None:
+        df = df.join(employers, "company_id", "left")
+    if not has_counts:
         df = df.withColumn("employee_count", F.lit(None).cast("double"))
 
     if tables.get("job_skills") is not None and tables.get("skills") is not None:
@@ -251,7 +256,7 @@ def approx_salary_quartiles(merged: DataFrame, accuracy: int = 10_000) -> DataFr
 # ------------------------------------------------------------ table profiling
 
 def missing_profile(df: DataFrame) -> DataFrame:
-    """Per column in table order: NULL count, row count, and percentage (2 decimals)."""
+    """Per column in table order: NULL count, row count, and percentage (2 decimals; NULL for an empty table)."""
     aggs = [F.count(F.lit(1)).alias("__rows")] + [
         F.count_if(F.col(f"`{c}`").isNull()).alias(f"__n{i}") for i, c in enumerate(df.columns)]
     row = df.agg(*aggs)
@@ -259,7 +264,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
                         F.col(f"__n{i}").cast("long").alias("nulls")) for i, c in enumerate(df.columns)]
     return row.select(F.explode(F.array(*entries)).alias("e"), "__rows").select(
         "e.position", "e.column", "e.nulls", F.col("__rows").alias("rows"),
-        F.round(F.lit(100.0) * F.col("e.nulls") / F.col("__rows"), 2).alias("pct"))
+        F.round(F.try_divide(F.lit(100.0) * F.col("e.nulls"), F.col("__rows")), 2).alias("pct"))
 
 
 NUMERIC_TYPES = ("byte", "short", "integer", "long", "float", "double", "decimal")

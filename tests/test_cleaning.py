@@ -43,3 +43,9 @@ def test_encodings(spark, df):
     assert [r[0] for r in tags.select(cl.multi_hot(F.col("t"), ["y", "z"])).collect()] == [[1, 0], [0, 0], [0, 0]]
     assert _col(df.select("id", cl.ordinal_encode(F.col("c"), {"a": 1, "b": 2}).alias("o")), "o") == [
         1, 2, None, None, 1, None]
+
+
+def test_too_many_levels_raise(df):
+    assert cl.fit_levels(df, ["c"]) == {"c": ["", "a", "b", "unknown"]}
+    with pytest.raises(ValueError, match="Column id"):
+        cl.fit_levels(df, ["c", "id"], most=4)
