@@ -122,6 +122,26 @@ def _may_be_alike(x: str, y: str) -> Column:
     return (_different_bits(x, y) <= MOST_DIFFERENT_BITS) & (100 * F.least(*sizes) >= MIN_SIMILARITY_PERCENT * F.greatest(*sizes))
 
 
+def _prefixed(rows: DataFrame) -> DataFrame:
+    """The same rows with ``a_`` before each column's name."""
+    return rows.select(*(F.col(c).alias(f"a_{c}") for c in rows.columns))
+
+
+def _common_shingles(sets: DataFrame) -> DataFrame:
+    """How many shingles of each set are in another one too, for sets that may still be like another one.
+
+    Two sets have no more shingles in common than either has with all others. This rules out
+    heavily changed copies, which resemble very many texts but none closely enough.
+    """
+    shingles = sets.select("set_id", F.explode("shingles").alias("shingle"))
+    alone = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.first("set_id").alias("set_id")).where("n = 1")
+    alone = alone.groupBy("set_id").agg(F.count("*").alias("alone"))
+    size = F.size("shingles").cast("bigint")
+    counted = sets.select("set_id", size.alias("size")).join(alone, "set_id", "left")
+    common = counted.select("set_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+    return common.where(100 * F.col("common") >= MIN_SIMILARITY_PERCENT * F.col("size")).drop("size")
+
+
 def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """``set_id`` and ``shingles`` of the wanted sets, computed anew from the texts, so that no other set is stored."""
     flags = documents.sparkSession.sparkContext.broadcast(hash_filter(wanted, "set_id"))
@@ -178,8 +198,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Equal sets are one node from the start. The texts under one key are first held against
     one of them only: the one that shares keys with the most texts, which is likely the
     origin of the copies, then one drawn for each key. After that, every two of them that are
-    still in different groups are compared. So most copies in a large group cost a few
-    comparisons, and no link between groups is lost.
+    still in different groups are compared, but for sets with too many shingles of their own
+    to be like any other. So most copies in a large group cost a few comparisons, and no link
+    between groups is lost.
     """
     sketch = F.arrow_udf(_sketch, _SKETCH)
     rows = cut_lineage(documents.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"))
@@ -201,10 +222,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         group = F.coalesce("component", "set_id").alias("group")
         return groups, cut_lineage(with_group.select("key", "neighbours", *traits, group))
 
+    apart = (F.col("a_group") != F.col("group")) & _may_be_alike("a_", "")
+
+    def with_partner(some: DataFrame, others: DataFrame) -> DataFrame:
+        """The sets among some for which others hold one that shares a key, may be alike and is in another group."""
+        return some.join(_prefixed(others), (F.col("a_key") == F.col("key")) & apart, "left_semi").select("set_id")
+
     def candidates(some: DataFrame, all_members: DataFrame, which: Column = F.lit(True)) -> DataFrame:
         """Pairs of two groups that share a key and may be alike."""
-        found = some.select(*(F.col(c).alias(c if c == "key" else f"a_{c}") for c in some.columns)).join(all_members, "key")
-        found = found.where((F.col("a_group") != F.col("group")) & _may_be_alike("a_", "") & which)
+        found = _prefixed(some).join(all_members, (F.col("a_key") == F.col("key")) & apart & which)
         a, b = (side("a_set_id", "set_id") for side in (F.least, F.greatest))
         return cut_lineage(found.select(a.alias("a"), b.alias("b")).distinct())
 
@@ -219,12 +245,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         links = links.unionByName(found)
         groups, labels = labelled(links)
 
-    labels = labels.join(sketches.select("set_id", "keys"), "set_id")
     largest = labels.groupBy("key", "group").count().groupBy("key").agg(F.max_by("group", "count").alias("largest"))
-    outside = labels.join(largest, "key").where("group != largest").drop("largest")
+    outside = cut_lineage(labels.join(largest, "key").where("group != largest").drop("largest"))
+    undecided = with_partner(outside, labels).unionByName(with_partner(labels, outside)).distinct()
+    common = cut_lineage(_common_shingles(sets.join(undecided, "set_id")).join(sketches.select("set_id", "keys"), "set_id"))
     # A pair may share many keys; it is taken under the smallest.
     once = F.array_min(F.array_intersect("a_keys", "keys")) == F.col("key")
-    late = _confirmed(candidates(outside, labels, once), sets)
+    most = F.least("a_common", "common")
+    reachable = 100 * most >= MIN_SIMILARITY_PERCENT * (F.col("a_n_shingles") + F.col("n_shingles") - most)
+    late = _confirmed(candidates(outside.join(common, "set_id"), labels.join(common, "set_id"), reachable & once), sets)
     if not late.isEmpty():
         groups = connected_components(links.unionByName(late))
 
