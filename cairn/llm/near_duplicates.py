@@ -33,8 +33,6 @@ MIN_SIMILARITY_PERCENT = 75
 CHUNKS, CHUNK_SYMBOLS, CHUNK_ERRORS = 5, 4, 2
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 SKETCH_BITS, MOST_DIFFERENT_BITS = 512, 100
-# Rounds in which the texts under a key are held against one of them, before all that are still apart are compared.
-STAR_ROUNDS = 2
 # Sets in a block, about, when pairs are compared.
 BLOCK_SETS = 250
 
@@ -196,8 +194,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     they are kept only where no row of the group has an id.
 
     Equal sets are one node from the start. The texts under one key are first held against
-    one of them only: the one that shares keys with the most texts, which is likely the
-    origin of the copies, then one drawn for each key. After that, every two of them that are
+    two of them only: the one that shares keys with the most texts, which is likely the
+    origin of the copies, and one drawn for each key. After that, every two of them that are
     still in different groups are compared, but for sets with too many shingles of their own
     to be like any other. So most copies in a large group cost a few comparisons, and no link
     between groups is lost.
@@ -215,13 +213,6 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = cut_lineage(sharing.select("key", "set_id").join(known, "set_id"))
     sets = cut_lineage(_full_sets(documents, members.select("set_id").distinct()))
 
-    def labelled(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The components of the links so far, and the members with theirs."""
-        groups = connected_components(links)
-        with_group = members.join(groups, F.col("set_id") == F.col("node"), "left")
-        group = F.coalesce("component", "set_id").alias("group")
-        return groups, cut_lineage(with_group.select("key", "neighbours", *traits, group))
-
     apart = (F.col("a_group") != F.col("group")) & _may_be_alike("a_", "")
 
     def with_partner(some: DataFrame, others: DataFrame) -> DataFrame:
@@ -234,16 +225,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         a, b = (side("a_set_id", "set_id") for side in (F.least, F.greatest))
         return cut_lineage(found.select(a.alias("a"), b.alias("b")).distinct())
 
-    links = members.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
-    groups, labels = links.toDF("node", "component"), members.withColumn("group", F.col("set_id"))
-    for turn in range(STAR_ROUNDS):
-        drawn = F.xxhash64("set_id", "key", F.lit(turn))
-        one = F.max_by(F.struct("group", *traits), drawn if turn else F.struct("neighbours", "set_id"))
-        found = _confirmed(candidates(labels.groupBy("key").agg(one.alias("one")).select("key", "one.*"), labels), sets)
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
-        groups, labels = labelled(links)
+    central, drawn = F.struct("neighbours", "set_id"), F.xxhash64("set_id", "key")
+    labels = members.withColumn("group", F.col("set_id"))
+    stars = labels.groupBy("key").agg(F.array(*(F.max_by(F.struct("group", *traits), by) for by in (central, drawn))).alias("two"))
+    stars = stars.select("key", F.explode(F.array_distinct("two")).alias("one")).select("key", "one.*")
+    links = _confirmed(candidates(stars, labels), sets)
+    groups = connected_components(links)
+    labels = members.join(groups, F.col("set_id") == F.col("node"), "left")
+    labels = cut_lineage(labels.select("key", *traits, F.coalesce("component", "set_id").alias("group")))
 
     largest = labels.groupBy("key", "group").count().groupBy("key").agg(F.max_by("group", "count").alias("largest"))
     outside = cut_lineage(labels.join(largest, "key").where("group != largest").drop("largest"))
