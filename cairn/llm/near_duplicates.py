@@ -33,6 +33,8 @@ MIN_SIMILARITY_PERCENT = 75
 CHUNKS, CHUNK_SYMBOLS, CHUNK_ERRORS = 5, 4, 2
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 SKETCH_BITS, MOST_DIFFERENT_BITS = 512, 100
+# Central texts under each key that all others are held against, before those that are still apart are compared.
+STARS = 6
 # Sets in a block, about, when pairs are compared.
 BLOCK_SETS = 250
 
@@ -194,8 +196,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     they are kept only where no row of the group has an id.
 
     Equal sets are one node from the start. The texts under one key are first held against
-    two of them only: the one that shares keys with the most texts, which is likely the
-    origin of the copies, and one drawn for each key. After that, every two of them that are
+    STARS of them only, which share keys with the most texts and so are likely close to the
+    origin of the copies. After that, every two of them that are
     still in different groups are compared, but for sets with too many shingles of their own
     to be like any other. So most copies in a large group cost a few comparisons, and no link
     between groups is lost.
@@ -225,12 +227,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         a, b = (side("a_set_id", "set_id") for side in (F.least, F.greatest))
         return cut_lineage(found.select(a.alias("a"), b.alias("b")).distinct())
 
-    central, drawn = F.struct("neighbours", "set_id"), F.xxhash64("set_id", "key")
     labels = members.withColumn("group", F.col("set_id"))
-    stars = labels.groupBy("key").agg(F.array(*(F.max_by(F.struct("group", *traits), by) for by in (central, drawn))).alias("two"))
-    stars = stars.select("key", F.explode(F.array_distinct("two")).alias("one")).select("key", "one.*")
-    links = _confirmed(candidates(stars, labels), sets)
-    groups = connected_components(links)
+    central = F.max_by(F.struct("group", *traits), F.struct("neighbours", "set_id")).alias("one")
+    stars = labels.groupBy("key", F.pmod(F.xxhash64("set_id"), F.lit(STARS)).alias("pool")).agg(central).select("key", "one.*")
+    groups = connected_components(_confirmed(candidates(stars, labels), sets))
     labels = members.join(groups, F.col("set_id") == F.col("node"), "left")
     labels = cut_lineage(labels.select("key", *traits, F.coalesce("component", "set_id").alias("group")))
 
@@ -244,13 +244,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     reachable = 100 * most >= MIN_SIMILARITY_PERCENT * (F.col("a_n_shingles") + F.col("n_shingles") - most)
     late = _confirmed(candidates(outside.join(common, "set_id"), labels.join(common, "set_id"), reachable & once), sets)
     if not late.isEmpty():
-        groups = connected_components(links.unionByName(late))
+        groups = connected_components(groups.union(late))
 
     grouped = rows.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("group")
     )
     grouped = cut_lineage(grouped)
-    named = cut_lineage(grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least")))
+    named = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"))
     component = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("least"))
     return grouped.join(named, "group", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
