@@ -1,10 +1,11 @@
 """Passages that several documents share, found by content-defined chunking.
 
 A rolling gear hash of the last bytes decides where a chunk ends, so text that is inserted
-before a passage does not move the chunks within it. Chunks are compared by digest. A run
-of chunks that an earlier document (one with a smaller id) holds too is a repeated passage
-if it has at least MIN_WORDS words. As the first and last chunk of a shared passage differ
-with what surrounds it, that finds shared passages of about 50 words and more.
+before a passage does not move the chunks within it. From each chunk on, the shortest run
+of chunks with at least MIN_WORDS words is compared by digest with those of earlier documents
+(with smaller ids). Runs that overlap, and do so in the same earlier document too, are one
+repeated passage. As the first and last chunk of a shared passage differ with what surrounds
+it, that finds shared passages of about 50 words and more.
 """
 
 from __future__ import annotations
@@ -51,58 +52,77 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.array(ends, np.int64)
 
 
-def _chunks(batches):
-    """One row per chunk, with its place in bytes and the words that end in it."""
+def _runs(batches):
+    """One row per shortest run of chunks with MIN_WORDS words, with its place in bytes and in words.
+
+    A word that the run holds in part counts too, so that the number depends on the run's own bytes only.
+    """
     for batch in batches:
         for block in blocks(batch, batch["text"]):
             words = Words(block["text"], NOT_SPACE)
             ends = chunk_ends(words.data, words.offsets)
             starts = np.concatenate([[0], ends])[:-1].astype(np.int64)
             text = np.searchsorted(words.offsets, starts, side="right") - 1
-            n_words = np.searchsorted(words.end, ends, side="right") - np.searchsorted(words.end, starts, side="right")
+            before = np.searchsorted(words.end, starts, side="right")
+            until = np.searchsorted(words.end, ends) + NOT_SPACE[words.data[ends - 1]]
+            last = np.searchsorted(until, before + MIN_WORDS)
+            first = np.flatnonzero(last < len(ends))
+            first = first[text[last[first]] == text[first]]
+            last, text = last[first], text[first]
+            starts, ends = starts[first], ends[last]
             yield pa.RecordBatch.from_arrays(
                 [
                     block["doc_id"].take(pa.array(text)),
                     pa.array(mix(span_hashes(words.data, starts, ends)).view(np.int64)),
                     pa.array((starts - words.offsets[text]).astype(np.int32)),
                     pa.array((ends - words.offsets[text]).astype(np.int32)),
-                    pa.array(n_words.astype(np.int32)),
+                    pa.array((before[first] - words.bounds[text]).astype(np.int32)),
+                    pa.array((until[last] - words.bounds[text]).astype(np.int32)),
                 ],
-                ["doc_id", "digest", "start", "end", "n_words"],
+                ["doc_id", "digest", "start", "end", "words_before", "words_until"],
             )
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Every passage that a document with a smaller id holds too.
 
-    Returns ``doc_id``, ``first_doc_id`` (the earlier document), ``start`` and ``end`` (the
-    place in the UTF-8 bytes of the text) and ``n_words``. Documents that share nothing, and
-    the first holder of a passage, have no row. Rows with the same id count as one document;
-    a row without id can't be named and is left out, and a null text is empty.
+    Returns ``doc_id``, ``first_doc_id`` (the earlier document, which holds all of the passage),
+    ``start`` and ``end`` (the place in the UTF-8 bytes of the text) and ``n_words``. Passages
+    from different places can overlap. Documents that share nothing, and the first holder of a
+    passage, have no row. Rows with the same id count as one document; a row without id can't
+    be named and is left out, and a null text is empty.
     """
     rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    chunks = rows.mapInArrow(_chunks, "doc_id bigint, digest bigint, start int, end int, n_words int")
-    chunks = cut_lineage(chunks)
+    runs = cut_lineage(
+        rows.mapInArrow(_runs, "doc_id bigint, digest bigint, start int, end int, words_before int, words_until int")
+    )
     shared = (
-        chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last")
+        runs.groupBy("digest")
+        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
+        .where("first.doc_id < last")
+        .select("digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
     )
-    repeats = cut_lineage(
-        chunks.join(shared.drop("last"), "digest").where("doc_id > first_doc_id").drop("digest").dropDuplicates(["doc_id", "start", "end"])
+    repeats = (
+        runs.join(shared, "digest")
+        .where("doc_id > first_doc_id")
+        .withColumn("shift", F.col("start") - F.col("first_start"))
+        .drop("digest", "first_start")
+        .dropDuplicates(["doc_id", "start", "end"])
     )
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    starts_run = F.when(F.lag("end").over(in_order) == F.col("start"), 0).otherwise(1)
+    # With the same shift, what overlaps here does so in the earlier document.
+    source = ["doc_id", "first_doc_id", "shift"]
+    in_order = Window.partitionBy(*source).orderBy("start", "end")
+    starts_passage = F.when(F.lag("end").over(in_order) >= F.col("start"), 0).otherwise(1)
     return (
-        repeats.withColumn("starts_run", starts_run)
-        .withColumn("run", F.sum("starts_run").over(in_order))
-        .groupBy("doc_id", "run")
+        repeats.withColumn("starts_passage", starts_passage)
+        .withColumn("passage", F.sum("starts_passage").over(in_order))
+        .groupBy(*source, "passage")
         .agg(
-            F.mode("first_doc_id", True).alias("first_doc_id"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.sum("n_words").alias("n_words"),
+            (F.max("words_until") - F.min("words_before")).cast("long").alias("n_words"),
         )
-        .where(F.col("n_words") >= MIN_WORDS)
-        .drop("run")
+        .drop("shift", "passage")
     )
 
 
@@ -117,7 +137,7 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
                 data, at, kept = text.encode(), 0, []
                 for span in removed:
                     kept.append(data[at : span["start"]])
-                    at = span["end"]
+                    at = max(at, span["end"])
                 text = b"".join([*kept, data[at:]]).decode()
             left.append(text)
         return pa.array(left, pa.string())

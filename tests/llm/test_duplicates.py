@@ -78,6 +78,14 @@ def test_repeated_passages_survive_shifts(spark):
     assert len(cleaned[2].split()) < 60
 
 
+def test_a_repeated_passage_comes_from_one_document(spark):
+    a, b, c, d = (prose(seed, 14) for seed in range(60, 64))
+    rows = [(1, f"{a} {b}"), (2, f"{b} {c}"), (3, f"{c} {d}"), (4, f"{a} {b} {c} {d}")]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert repeated_passages(documents).count() == 0
+    assert {r.doc_id: r.text for r in drop_repeated_passages(documents).collect()} == dict(rows)
+
+
 def test_repeated_passages_of_odd_rows(odd_documents, no_documents):
     # Text 3 has other white space between all words, so no chunk of it is the same.
     assert {r.doc_id for r in repeated_passages(odd_documents).collect()} == {2}
