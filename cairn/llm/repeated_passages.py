@@ -1,11 +1,12 @@
 """Passages that several documents share, found by content-defined chunking.
 
-A rolling gear hash of the last bytes decides where a chunk ends, so text that is inserted
-before a passage does not move the chunks within it. From each chunk on, the shortest run
+A chunk ends where a rolling gear hash of the last bytes is smallest among its neighbours, so
+text that is inserted before a passage does not move the chunks within it. From each chunk on, the shortest run
 of chunks with at least MIN_WORDS words is compared by digest with those of earlier documents
 (with smaller ids). Runs that overlap, and do so in the same earlier document too, are one
-repeated passage. As the first and last chunk of a shared passage differ with what surrounds
-it, that finds shared passages of about 50 words and more.
+repeated passage. Only the first GEAR_BYTES + SPREAD and the last SPREAD bytes of a shared
+passage can differ in their chunks with what surrounds it. So every passage is found that has
+MIN_WORDS words between them, as those of about 50 words and more have.
 """
 
 from __future__ import annotations
@@ -15,41 +16,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cairn.llm.text import NOT_SPACE, Words, blocks, mix, span_hashes
+from cairn.llm.text import FILTER_BITS, NOT_SPACE, Words, blocks, hash_filter, may_contain, mix, span_hashes
 from cairn.session import cut_lineage
 
 MIN_WORDS = 30
-# A chunk ends where the top bits of the gear hash are zero, once in 2 ** CUT_BITS bytes, within these sizes in bytes.
-CUT_BITS, MIN_BYTES, MAX_BYTES = 4, 12, 256
+# The gear hash covers this many bytes; of any SPREAD places in a row a chunk ends at one at least.
+GEAR_BYTES, SPREAD = 16, 32
+# The largest filter for runs that several documents hold. If it is too small, more runs are written, with the same result.
+MOST_FILTER_BITS = 1 << 28
 
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, np.uint32)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """At each byte the gear hash of the 32 bytes up to it: every step doubles the hash and adds the byte's code."""
+    """At each byte the gear hash of the GEAR_BYTES bytes up to it: every step doubles the hash and adds the byte's code."""
     total = _GEAR[data]
-    for width in (1, 2, 4, 8, 16):
+    for width in (1, 2, 4, 8):
         total[width:] = total[width:] + (total[:-width] << np.uint32(width))
     return total
 
 
 def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where chunks end, as positions in ``data``, which holds texts that start at ``offsets``."""
-    starts_character = np.append((data & 0xC0) != 0x80, True)[1:]
-    cuts = np.flatnonzero((gear_hashes(data) >> np.uint32(32 - CUT_BITS) == 0) & starts_character) + 1
-    bounds = np.searchsorted(cuts, offsets, side="right")
-    ends = []
-    for start, end, first, last in zip(offsets[:-1].tolist(), offsets[1:].tolist(), bounds[:-1], bounds[1:]):
-        for cut in [*cuts[first:last].tolist(), end]:
-            while cut - start > MAX_BYTES:
-                start += MAX_BYTES
-                while start < cut and not starts_character[start - 1]:
-                    start += 1
-                ends.append(start)
-            if cut - start >= MIN_BYTES or (cut == end and cut > start):
-                ends.append(cut)
-                start = cut
-    return np.array(ends, np.int64)
+    """Where chunks end, as positions in ``data``, which holds texts that start at ``offsets``.
+
+    A chunk ends at the smallest hash, the last of equals, of each SPREAD places in a row, and at the text's end.
+    """
+    text_ends = offsets[1:][np.diff(offsets) > 0]
+    n = len(data) - SPREAD + 1
+    if n <= 0:
+        return text_ends
+    # A chunk can't end within a character.
+    inside = np.append((data[1:] & 0xC0) == 0x80, False)
+    place = np.arange(len(data), dtype=np.uint64)
+    least = (np.where(inside, np.uint64(2**32), gear_hashes(data)).astype(np.uint64) << np.uint64(31)) + (np.uint64(2**31 - 1) - place)
+    for width in (1, 2, 4, 8, 16):
+        least = np.minimum(least[:-width], least[width:])
+    # What the hashes cover has to lie in one text, or else a text's chunks would differ with its neighbours.
+    crossing = np.zeros(n + 1, np.int64)
+    np.add.at(crossing, np.clip(offsets - SPREAD + 1, 0, n), 1)
+    np.add.at(crossing, np.clip(offsets + GEAR_BYTES - 1, 0, n), -1)
+    chosen = least[np.cumsum(crossing[:-1]) == 0]
+    cuts = np.int64(2**31) - (chosen & np.uint64(2**31 - 1)).astype(np.int64)
+    return np.union1d(cuts, text_ends)
 
 
 def _runs(batches):
@@ -83,6 +91,11 @@ def _runs(batches):
             )
 
 
+def _digests(batches):
+    for runs in _runs(batches):
+        yield runs.select(["doc_id", "digest"])
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Every passage that a document with a smaller id holds too.
 
@@ -93,8 +106,17 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     be named and is left out, and a null text is empty.
     """
     rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    holders = rows.mapInArrow(_digests, "doc_id bigint, digest bigint").groupBy("digest")
+    several = cut_lineage(holders.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("digest"))
+    bits = min(max(FILTER_BITS, 1 << (8 * several.count()).bit_length()), MOST_FILTER_BITS)
+    flags = documents.sparkSession.sparkContext.broadcast(hash_filter(several, "digest", bits))
+
+    def shared_runs(batches):
+        for runs in _runs(batches):
+            yield runs.filter(pa.array(may_contain(flags.value, runs["digest"].to_numpy().view(np.uint64))))
+
     runs = cut_lineage(
-        rows.mapInArrow(_runs, "doc_id bigint, digest bigint, start int, end int, words_before int, words_until int")
+        rows.mapInArrow(shared_runs, "doc_id bigint, digest bigint, start int, end int, words_before int, words_until int")
     )
     shared = (
         runs.groupBy("digest")

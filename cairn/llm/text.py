@@ -130,12 +130,12 @@ def fold(id_column: str, n: int) -> Column:
 FILTER_BITS = 1 << 23
 
 
-def hash_filter(rows: DataFrame, column: str) -> np.ndarray:
+def hash_filter(rows: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
     """Flags of fixed size for the 64-bit hashes in a column: an unset flag proves that a hash is not there.
 
-    The driver receives at most FILTER_BITS / 64 numbers, whatever the number of rows.
+    The driver receives at most bits / 64 numbers, whatever the number of rows; bits is a power of two.
     """
-    bit = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1))
+    bit = F.col(column).bitwiseAND(F.lit(bits - 1))
     parts = (
         rows.select(F.floor(bit / 64).cast("int").alias("part"), F.expr("1L").alias("one"), (bit % 64).cast("int").alias("at"))
         .select("part", F.expr("shiftleft(one, at)").alias("flag"))
@@ -143,12 +143,12 @@ def hash_filter(rows: DataFrame, column: str) -> np.ndarray:
         .agg(F.bit_or("flag").alias("flags"))
         .toPandas()
     )
-    flags = np.zeros(FILTER_BITS // 64, np.int64)
+    flags = np.zeros(bits // 64, np.int64)
     flags[parts["part"].to_numpy(np.int64)] = parts["flags"].to_numpy(np.int64)
     return flags.view(np.uint64)
 
 
 def may_contain(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each hash whether its flag is set."""
-    bit = hashes & np.uint64(FILTER_BITS - 1)
+    bit = hashes & np.uint64(64 * len(flags) - 1)
     return (flags[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1

@@ -78,6 +78,17 @@ def test_repeated_passages_survive_shifts(spark):
     assert len(cleaned[2].split()) < 60
 
 
+def test_every_passage_of_51_words_is_found(spark):
+    rows = []
+    for i in range(300):
+        shared = prose(1000 + i, 51)
+        rows += [(i, f"{prose(2000 + i, 20)} {shared} {prose(3000 + i, 20)}"), (1000 + i, f"{prose(4000 + i, 23)} {shared} {prose(5000 + i, 9)}")]
+    # A passage of one word that is repeated over and over.
+    rows += [(900, f"{prose(70)} {'again ' * 51}{prose(71)}"), (1900, f"{prose(72)} {'again ' * 51}{prose(73)}")]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.first_doc_id, r.doc_id) for r in found} == {(i, 1000 + i) for i in [*range(300), 900]}
+
+
 def test_a_repeated_passage_comes_from_one_document(spark):
     a, b, c, d = (prose(seed, 14) for seed in range(60, 64))
     rows = [(1, f"{a} {b}"), (2, f"{b} {c}"), (3, f"{c} {d}"), (4, f"{a} {b} {c} {d}")]
