@@ -38,14 +38,15 @@ def letters(text: str) -> bytes:
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary per language from a bounded sample of rows with ``text`` and ``lang``, spread over all of them."""
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
+    # Copies of a text count once, here and in the sample, or else they could leave no room for other texts.
+    distinct = rows.select("lang", F.xxhash64("text").alias("hash")).distinct().groupBy("lang").count()
+    counts = {row["lang"]: row["count"] for row in distinct.limit(MAX_LANGUAGES + 1).collect()}
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     if not counts:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, SAMPLE_TEXTS / n)))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    # A text that is repeated very often would take the whole sample if each of its rows counted.
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
     sample = (
         rows.where(place < share[F.col("lang")])
         .select("lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
@@ -53,6 +54,8 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
         .orderBy("lang", F.xxhash64("text"))
         .toPandas()
     )
+    if missing := counts.keys() - set(sample["lang"]):
+        raise ValueError(f"no text was drawn for {sorted(missing)}")
     return {lang: b" ".join(map(letters, texts)) for lang, texts in sample.groupby("lang")["text"]}
 
 

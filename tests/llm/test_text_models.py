@@ -23,6 +23,12 @@ def test_held_out_languages(spark, sf_small):
     assert (found["lang_pred"] == found["lang"]).mean() >= 0.95
 
 
+def test_a_language_of_many_copies_has_a_dictionary(spark):
+    copies = spark.range(100_000).selectExpr("'x' lang", "'the same text' text")
+    others = spark.range(50).selectExpr("'x' lang", "concat('text number ', id) text")
+    assert learn_dictionaries(copies.union(others))["x"].count(b"number") > 20
+
+
 def test_held_out_texts_are_more_likely_than_by_word_frequency(spark, sf_small):
     found = text_scores_query(spark, sf_small).where("held_out").toPandas()
     assert found["score"].sum() > found["base_score"].sum() * 1.05 and (found["score"] < 0).all()
