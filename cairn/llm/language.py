@@ -47,9 +47,11 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, SAMPLE_TEXTS / n)))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
+    # Many texts can open with the same header, so the characters come from anywhere in the text.
+    start = 1 + F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1)
     sample = (
         rows.where(place < share[F.col("lang")])
-        .select("lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+        .select("lang", F.col("text").substr(start.cast("int"), F.lit(SAMPLE_CHARACTERS)).alias("text"))
         .distinct()
         .orderBy("lang", F.xxhash64("text"))
         .toPandas()

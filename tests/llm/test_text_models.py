@@ -29,6 +29,12 @@ def test_a_language_of_many_copies_has_a_dictionary(spark):
     assert learn_dictionaries(copies.union(others))["x"].count(b"number") > 20
 
 
+def test_dictionaries_hold_more_than_a_common_header(spark):
+    texts = spark.range(30).selectExpr("'x' lang", "concat(repeat('header ', 100), repeat(concat('body', id, ' '), 1000)) text")
+    dictionary = learn_dictionaries(texts)["x"]
+    assert dictionary.count(b"body") > dictionary.count(b"header")
+
+
 def test_held_out_texts_are_more_likely_than_by_word_frequency(spark, sf_small):
     found = text_scores_query(spark, sf_small).where("held_out").toPandas()
     assert found["score"].sum() > found["base_score"].sum() * 1.05 and (found["score"] < 0).all()
