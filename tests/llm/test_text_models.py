@@ -49,6 +49,16 @@ def test_base_score_is_the_smoothed_word_frequency(spark):
     assert found[4].n_tokens == 1 and found[4].bits_per_byte is None
 
 
+def test_all_of_a_long_word_is_learned(spark):
+    start = "x" * 48
+    documents = spark.createDataFrame(
+        [*((i, f"{start}learnedending") for i in range(50)), (50, f"{start}learnedending"), (51, f"{start}qzvjwkpfbhgyu")],
+        "doc_id bigint, text string",
+    )
+    found = {r.doc_id: r.score for r in score_texts(documents, F.col("doc_id") < 50).collect()}
+    assert found[50] > found[51] + 10
+
+
 def test_models_take_odd_rows(odd_documents, no_documents, spark):
     labels = odd_documents.selectExpr("doc_id", "cast(doc_id % 2 as int) quality", "cast(doc_id % 2 as int) toxic")
     for learn, score in ((learn_quality, quality_score), (learn_toxicity, toxicity_score)):
