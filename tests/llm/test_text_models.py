@@ -49,6 +49,16 @@ def test_base_score_is_the_smoothed_word_frequency(spark):
     assert found[4].n_tokens == 1 and found[4].bits_per_byte is None
 
 
+def test_every_word_counts_in_a_large_corpus(spark):
+    """Words of two letters, which only differ as a whole. Each learned one is a millionth of all words."""
+    word = "translate(lpad(bin(pmod(xxhash64(id), 16777216)), 24, '0'), '01', 'xy')"
+    common = spark.range(100).selectExpr("id doc_id", "repeat('a b c d ', 50000) text")
+    rare = spark.range(100).selectExpr("1000 + id doc_id", f"repeat(concat({word}, ' '), 20) text")
+    new = spark.range(200).selectExpr("-1 - id doc_id", f"{word} text")
+    found = {r.doc_id: r.score for r in score_texts(common.union(rare).union(new), F.col("doc_id") >= 0).collect()}
+    assert np.mean([found[-1 - i] for i in range(100)]) > np.mean([found[-101 - i] for i in range(100)]) + 2
+
+
 def test_all_of_a_long_word_is_learned(spark):
     start = "x" * 48
     documents = spark.createDataFrame(
