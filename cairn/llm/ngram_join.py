@@ -107,16 +107,19 @@ def _ordered(sets: DataFrame) -> DataFrame:
     """
     tokens = sets.select("set_id", F.size("shingles").cast("bigint").alias("n"), F.explode("shingles").alias("token"))
     holders = cut_lineage(tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
-    magnitude = F.floor(F.log2("holders"))
-    orders = {
-        f"by{i}": F.sort_array(F.collect_list(F.struct(rarity.alias("rarity"), F.xxhash64("token", F.lit(i)).alias("tie"), "token")))
-        for i, rarity in enumerate((F.col("holders"), magnitude, magnitude))
-    }
-    shared = tokens.join(holders, "token").groupBy("set_id", "n").agg(*(order.alias(name) for name, order in orders.items()))
-    alone = F.col("n") - F.size("by0")
+    shared = tokens.join(holders, "token").groupBy("set_id", "n").agg(F.collect_list(F.struct("holders", "token")).alias("shared"))
+
+    def ordered(i: int) -> Column:
+        """The shared tokens by number of holders, or by its magnitude only; ties are broken in another way for every i."""
+        rarity = (lambda held: F.floor(F.log2(held))) if i else (lambda held: held)
+        keyed = F.transform("shared", lambda t: F.struct(rarity(t["holders"]), F.xxhash64(t["token"], F.lit(i)), t["token"].alias("token")))
+        return F.sort_array(keyed)["token"]
+
+    alone = F.col("n") - F.size("shared")
     length = (spare(F.col("n")) + 1 - alone).cast("int")
-    firsts = (F.slice(F.col(name)["token"], 1, length).alias(f"first{i}") for i, name in enumerate(orders))
-    return shared.where(length > 0).select("set_id", "n", alone.alias("alone"), F.col("by0")["token"].alias("tokens"), *firsts)
+    kept = shared.where(length > 0).select("set_id", "n", alone.alias("alone"), length.alias("length"), *(ordered(i).alias(f"by{i}") for i in range(3)))
+    firsts = (F.slice(f"by{i}", 1, F.col("length")).alias(f"first{i}") for i in range(3))
+    return kept.select("set_id", "n", "alone", F.col("by0").alias("tokens"), *firsts)
 
 
 def _may_be_alike(a: str, b: str) -> Column:
