@@ -95,8 +95,12 @@ def tag_pair_means(df: DataFrame, a: str, b: str, value: str, na: int = 10, nb:
     return pairs.groupBy(*names).agg(F.avg("__v").alias(f"mean_{value}"), F.count(F.lit(1)).alias("n"))
 
 
-def pivot_mean(df: DataFrame, index: str, columns: str, value: str, levels: Sequence) -> DataFrame:
+def pivot_mean(df: DataFrame, index: str, columns: str, value: str, levels: Sequence, count: str | None = None,
+               overall: str | None = None) -> DataFrame:
     """One row per ``index`` value and one column per listed level of ``columns``,
     holding the mean ``value`` (NULL where the pair has none). The levels are given,
-    so Spark does not scan for them and the width is fixed by the caller."""
-    return df.groupBy(_c(index)).pivot(columns, list(levels)).agg(F.avg(_c(value)))
+    so Spark does not scan for them and the width is fixed by the caller. ``count`` and
+    ``overall`` name columns for the rows and the mean of all levels, unlisted ones too."""
+    means = [F.avg(F.when(_c(columns) == level, _c(value))).alias(str(level)) for level in levels]
+    totals = ([F.count(F.lit(1)).alias(count)] if count else []) + ([F.avg(_c(value)).alias(overall)] if overall else [])
+    return df.groupBy(_c(index)).agg(*totals, *means)

@@ -9,10 +9,10 @@ injured class.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.scalars import combine_date_time
+from cairn.functions.scalars import combine_date_time, strip_text
 from cairn.operators.schema import rename_columns
 from cairn.operators.ordering import top_rows
 from cairn.operators.statistics import centroid, hex_bins, minute_histogram
@@ -68,6 +68,24 @@ def collisions_by_minute(df: DataFrame, hour: int = 0) -> DataFrame:
     return minute_histogram(df, "crash_time", hour, "crashes")
 
 
+def street_injury_history(raw: DataFrame) -> DataFrame:
+    """Collisions and injuries per street and year, with the change in injured persons from the year before.
+
+    Copies of a collision count once and rows without coordinates count too. Spellings of a street that
+    differ in case or outer white space are one. A year without collisions counts as 0 in
+    the next one's ``change``, which is null in a street's first year.
+    """
+    df = rename_columns(raw, lower=True).dropDuplicates(["collision_id"])
+    year = F.year(F.try_to_timestamp(strip_text("crash_date"), F.lit("MM/dd/yyyy"))).alias("year")
+    classes = {"injured": "injured_persons", "pedestrians": "injured_pedestrians", "cyclists": "injured_cyclists",
+               "motorists": "injured_motorists", "killed": "killed_persons"}
+    rows = df.select(F.upper(strip_text("on_street_name")).alias("street"), year, *classes.values()).where("street != '' AND year IS NOT NULL")
+    years = rows.groupBy("street", "year").agg(F.count("*").alias("collisions"), *(F.sum(c).alias(name) for name, c in classes.items()))
+    before = Window.partitionBy("street").orderBy("year")
+    last = F.when(F.lag("year").over(before) == F.col("year") - 1, F.lag("injured").over(before)).otherwise(0)
+    return years.withColumn("change", F.when(F.lag("year").over(before).isNotNull(), F.col("injured") - last))
+
+
 def dangerous_streets(df: DataFrame, injured_class: str = "pedestrians", n: int = 5) -> DataFrame:
     """The n single collisions with the most injured persons of the class, with their
     street (as stored); ties by collision id. No hour filter."""
@@ -182,3 +200,19 @@ SELECT date_trunc('hour', crash_ts) AS hour_start, count(*) AS crashes, sum(INJU
        sum(KILLED_PERSONS) AS killed
 FROM c WHERE crash_ts IS NOT NULL GROUP BY 1
 """
+
+
+def street_injury_history_query(spark: SparkSession, root: str) -> DataFrame:
+    return street_injury_history(read_table(spark, root, "collisions"))
+
+
+STREET_INJURY_HISTORY_SQL = r"""
+WITH c AS (SELECT DISTINCT ON (COLLISION_ID) * FROM collisions),
+y AS (SELECT upper(regexp_replace(ON_STREET_NAME, '^\s+|\s+$', '', 'g')) AS street, CAST(year(strptime(CRASH_DATE, '%m/%d/%Y')) AS INTEGER) AS year,
+             count(*) AS collisions, CAST(sum(INJURED_PERSONS) AS BIGINT) AS injured, CAST(sum(INJURED_PEDESTRIANS) AS BIGINT) AS pedestrians,
+             CAST(sum(INJURED_CYCLISTS) AS BIGINT) AS cyclists, CAST(sum(INJURED_MOTORISTS) AS BIGINT) AS motorists,
+             CAST(sum(KILLED_PERSONS) AS BIGINT) AS killed
+      FROM c WHERE trim(ON_STREET_NAME) <> '' GROUP BY 1, 2)
+SELECT a.*, CASE WHEN a.year > (SELECT min(year) FROM y f WHERE f.street = a.street) THEN a.injured - coalesce(b.injured, 0) END AS change
+FROM y a LEFT JOIN y b ON a.street = b.street AND b.year = a.year - 1
+"""

@@ -9,8 +9,9 @@ table that doubles as a plain-text report.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from cairn.functions.scalars import (
     date_parts, format_measure, last_token, parse_timestamp, safe_corr, strip_text, to_numeric,
@@ -20,6 +21,7 @@ from cairn.operators.filters import filter_dates, filter_non_negative, slice_by
 from cairn.operators.ordering import scatter_points
 from cairn.operators.schema import first_populated, snake_case_columns
 from cairn.operators.statistics import corr_pairwise
+from cairn.session import fresh_location
 from cairn.sources.files import read_any, read_table, write_csv, write_parquet, write_text
 
 # Candidate source names for each standard column, in priority order.
@@ -37,6 +39,8 @@ NUMBER_ALIASES = {
 }
 DATE_ALIASES = ["date", "layoff_date", "reported_date", "announcement_date", "month", "event_date"]
 
+ALIASES = {**TEXT_ALIASES, **NUMBER_ALIASES, "date": DATE_ALIASES}
+
 HARMONIZED_COLUMNS = ["company", "industry", "country", "stage", "funds_raised_millions", "total_laid_off",
                       "percentage_laid_off", "date", "year", "month_period", "year_month"]
 
@@ -52,11 +56,12 @@ def harmonize_columns(df: DataFrame, populated: dict[str, str | None] | None = N
     passes a mapping decided from the schema alone.
     """
     df = snake_case_columns(df)
-    date_col = next((c for c in DATE_ALIASES if c in df.columns), None)
-    if date_col is None:
+    present = next((c for c in DATE_ALIASES if c in df.columns), None)
+    if present is None:
         raise ValueError(f"No date column among {DATE_ALIASES}")
     if populated is None:
-        populated = first_populated(df, {**TEXT_ALIASES, **NUMBER_ALIASES})
+        populated = first_populated(df, ALIASES)
+    date_col = populated.get("date") or present
     types = {f.name: f.dataType for f in df.schema.fields}
 
     def src(name: str) -> Column | None:
@@ -74,7 +79,11 @@ def harmonize_columns(df: DataFrame, populated: dict[str, str | None] | None = N
     return df.select(*[v.alias(k) for k, v in cols.items()])
 
 
-def harmonize_layoffs(df: DataFrame, lo: str = "2020-01-01", hi: str = "2025-12-31",
+# The period that harmonizing keeps, up to midnight starting the last day.
+FIRST_DATE, LAST_DATE = "2020-01-01", "2025-12-31"
+
+
+def harmonize_layoffs(df: DataFrame, lo: str = FIRST_DATE, hi: str = LAST_DATE,
                       populated: dict[str, str | None] | None = None) -> DataFrame:
     """Standard layoff table: text stripped, country from the location's last part,
     numbers parsed (anything else NULL), dates parsed; rows kept from ``lo`` to
@@ -112,9 +121,9 @@ def monthly_layoffs(h: DataFrame) -> DataFrame:
     return sum_by(h, ["month_period", "year_month"], "total_laid_off")
 
 
-def layoffs_by_year(h: DataFrame, dimensions=("company",)) -> DataFrame:
-    """Total laid off per (dimension value, year) for the requested dimension (company,
-    country or industry); several dimensions are stacked.
+def layoffs_by_year(h: DataFrame, dimensions=("company", "country", "industry")) -> DataFrame:
+    """Total laid off per calendar year for every company, country and industry, stacked
+    under ``dimension`` and ``label``.
 
     One scan: every row is expanded into one (dimension, label) pair per dimension
     before a single aggregation.
@@ -125,6 +134,80 @@ def layoffs_by_year(h: DataFrame, dimensions=("company",)) -> DataFrame:
     return sum_by(expanded, ["dimension", "label", "year"], "total_laid_off")
 
 
+def company_layoff_rounds(h: DataFrame) -> DataFrame:
+    """Each company's layoff rounds in order, with the days since the last one and the running total.
+
+    A round is all that a company reports for one day. Names differing in case are one
+    company, and rows equal in every column count once. A company has at most one round a
+    day, so its window stays small however often it reports.
+    """
+    once = h.withColumn("company", F.lower("company")).where("trim(company) != ''").distinct()
+    days = once.groupBy("company", F.to_date("date").alias("day")).agg(F.coalesce(F.sum("total_laid_off"), F.lit(0.0)).alias("laid_off"))
+    before = Window.partitionBy("company").orderBy("day")
+    return days.select(
+        "company",
+        "day",
+        F.row_number().over(before).alias("round"),
+        "laid_off",
+        F.datediff("day", F.lag("day").over(before)).alias("days_since"),
+        F.sum("laid_off").over(before.rowsBetween(Window.unboundedPreceding, 0)).alias("running_total"),
+    )
+
+
+def _reject_reasons(df: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """An export with snake-case names, and for each number and the date why its value is lost: null if it isn't.
+
+    Reasons come under the export's own column names.
+    """
+    df = snake_case_columns(df)
+    sources = first_populated(df, {name: ALIASES[name] for name in (*NUMBER_ALIASES, "date")})
+    reasons = {}
+    for target, source in sources.items():
+        if source is None:
+            continue
+        column, kind = F.col(f"`{source}`"), df.schema[source].dataType
+        text = strip_text(column)
+        missing = text.isNull() | (text == "") | (F.isnan(column) if isinstance(kind, FractionalType) else F.lit(False))
+        read = parse_timestamp(column, dtype=kind) if target == "date" else to_numeric(column, kind)
+        reason = F.when(missing, "missing").when(read.isNull(), "unreadable")
+        if target == "date":
+            reason = reason.when(~read.between(F.lit(FIRST_DATE).cast("timestamp_ntz"), F.lit(LAST_DATE).cast("timestamp_ntz")), "range")
+        elif target == "total_laid_off":
+            reason = reason.when(read < 0, "negative")
+        reasons[source] = reason
+    return df, reasons
+
+
+def layoff_rejects(df: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """What harmonizing an export loses, counted by ``field``, ``reason`` and ``value``.
+
+    ``drops_row`` tells whether harmonizing drops such rows or only empties the value: every
+    reason of the date drops them, and a negative total. A row counts under each of its fields. With
+    ``out_dir``, the dropped rows are written there whole, to a quarantine table.
+    """
+    df, reasons = _reject_reasons(df)
+    date = next((source for source in reasons if source in DATE_ALIASES), None)
+    if date is None:
+        raise ValueError(f"No date column among {DATE_ALIASES}")
+    if out_dir:
+        dropped = reasons[date].isNotNull()
+        for reason in reasons.values():
+            dropped = dropped | F.coalesce(reason == "negative", F.lit(False))
+        write_parquet(df.where(dropped), f"{out_dir}/quarantine")
+    entries = [
+        F.struct(
+            F.lit(source).alias("field"),
+            reason.alias("reason"),
+            F.when(reason != "missing", strip_text(F.col(f"`{source}`"))).alias("value"),
+            (F.lit(source == date) | (reason == "negative")).alias("drops_row"),
+        )
+        for source, reason in reasons.items()
+    ]
+    found = df.select(F.explode(F.array(*entries)).alias("entry")).select("entry.*").where("reason IS NOT NULL")
+    counted = found.groupBy("field", "reason", "value", "drops_row").agg(F.count("*").alias("rows"))
+    return counted.select("field", "reason", "value", "rows", "drops_row")
+
+
 def layoff_dashboard_slice(h: DataFrame, group: str = "company", n: int = 10, industry: str | None = None,
                            country: str | None = None, stage: str | None = None,
                            year: int | None = None) -> DataFrame:
@@ -224,6 +307,14 @@ def layoff_dashboard_slice_query(spark: SparkSession, root: str) -> DataFrame:
     return layoff_dashboard_slice(load_harmonized(spark, root))
 
 
+def company_layoff_rounds_query(spark: SparkSession, root: str) -> DataFrame:
+    return company_layoff_rounds(load_harmonized(spark, root))
+
+
+def layoff_rejects_query(spark: SparkSession, root: str) -> DataFrame:
+    return layoff_rejects(read_table(spark, root, "layoffs"), fresh_location(spark, "layoff-rejects"))
+
+
 def layoff_correlation_matrix_query(spark: SparkSession, root: str) -> DataFrame:
     return layoff_correlation_matrix(load_harmonized(spark, root))
 
@@ -284,9 +375,11 @@ FROM h GROUP BY month_period, year_month
 
 LAYOFFS_BY_YEAR_SQL = f"""
 WITH h AS ({HARMONIZED_LAYOFFS_SQL})
-SELECT 'company' AS dimension, company AS label, year, CAST(coalesce(sum(total_laid_off), 0) AS DOUBLE) AS total,
-       count(*) AS rounds
-FROM h WHERE company IS NOT NULL GROUP BY company, year
+SELECT dimension, label, year, CAST(coalesce(sum(total_laid_off), 0) AS DOUBLE) AS total, count(*) AS rounds
+FROM (SELECT 'company' AS dimension, company AS label, year, total_laid_off FROM h
+      UNION ALL SELECT 'country', country, year, total_laid_off FROM h
+      UNION ALL SELECT 'industry', industry, year, total_laid_off FROM h)
+WHERE label IS NOT NULL GROUP BY dimension, label, year
 """
 
 LAYOFF_DASHBOARD_SLICE_SQL = f"""
@@ -360,3 +453,28 @@ SELECT section, CAST(rank AS INTEGER) AS rank, label, value,
        ELSE format('{{:,}}', CAST(trunc(value) AS BIGINT)) END AS display
 FROM allrows
 """
+
+COMPANY_LAYOFF_ROUNDS_SQL = f"""
+WITH h AS (SELECT DISTINCT * REPLACE (lower(company) AS company) FROM ({HARMONIZED_LAYOFFS_SQL}) WHERE company <> ''),
+d AS (SELECT company, CAST(date AS DATE) AS day, coalesce(sum(total_laid_off), 0) AS laid_off FROM h GROUP BY ALL)
+SELECT company, day, CAST(row_number() OVER w AS INTEGER) AS round, laid_off, day - lag(day) OVER w AS days_since,
+       sum(laid_off) OVER w AS running_total
+FROM d WINDOW w AS (PARTITION BY company ORDER BY day)
+"""
+
+LAYOFF_REJECTS_SQL = r"""
+WITH v AS (
+  SELECT 'laid_off' AS field, trim(laid_off) AS value FROM layoffs
+  UNION ALL SELECT 'percent_laid_off', trim(percent_laid_off) FROM layoffs
+  UNION ALL SELECT 'layoff_date', trim(layoff_date) FROM layoffs
+  UNION ALL SELECT 'funds_raised_usd_m', CASE WHEN NOT isnan(funds_raised_usd_m) THEN 'known' END FROM layoffs),
+p AS (SELECT *, CASE WHEN regexp_full_match(value, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') THEN CAST(value AS DOUBLE) END AS number,
+             coalesce(try_strptime(value, '%Y-%m-%d'), try_strptime(value, '%m/%d/%Y'), try_strptime(value, '%Y-%m-%dT%H:%M:%SZ')) AS date FROM v),
+r AS (SELECT *, CASE WHEN coalesce(value, '') = '' THEN 'missing'
+                     WHEN field = 'layoff_date' AND date IS NULL THEN 'unreadable'
+                     WHEN field = 'layoff_date' AND (date < TIMESTAMP '2020-01-01' OR date > TIMESTAMP '2025-12-31') THEN 'range'
+                     WHEN field LIKE '%laid_off' AND number IS NULL THEN 'unreadable'
+                     WHEN field = 'laid_off' AND number < 0 THEN 'negative' END AS reason FROM p)
+SELECT field, reason, nullif(value, '') AS value, count(*) AS rows, field = 'layoff_date' OR reason = 'negative' AS drops_row
+FROM r WHERE reason IS NOT NULL GROUP BY ALL
+"""

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.scalars import first_token, split_tokens, to_numeric, token_flag
 from cairn.operators.cleaning import multi_hot
+from cairn.operators.joins import audit_links
 from cairn.operators.ordering import scatter_points
 from cairn.operators.aggregates import frequency_table, number_rows, with_one_row
 from cairn.operators.ranking import exact_quantiles, null_safe_join, quantiles_from_counts, value_counts
@@ -31,7 +32,7 @@ from cairn.operators.tags import (
     SEP, explode_tags, mean_by_tag, share_with_other, tag_pair_means, top_tag_list, top_tags,
 )
 from cairn.session import cut_lineage
-from cairn.sources.files import read_table, write_csv, write_parquet
+from cairn.sources.files import find_table, read_table, write_csv, write_parquet
 
 # Key and value aliases per table, in priority order.
 ALIASES = {
@@ -63,9 +64,22 @@ FRONT = ["job_id", "company_id", "median_salary", "remote_allowed", "employee_co
 
 
 
+# Table, key column, and the table that owns the key.
+LINKS = [
+    ("salaries", "job_id", "postings"),
+    ("job_skills", "job_id", "postings"),
+    ("job_industries", "job_id", "postings"),
+    ("postings", "company_id", "companies"),
+    ("employee_counts", "company_id", "companies"),
+    ("job_skills", "skill_id", "skills"),
+    ("job_industries", "industry_id", "industries"),
+]
+
+
 def load_postings_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The eight tables, by name, with their key columns resolved to standard names."""
-    return {t: resolve_aliases(read_table(spark, root, t), ALIASES[t]) for t in TABLES}
+    """The postings and those of their seven side tables that exist, by name, with key columns under standard names."""
+    found = {t: find_table(spark, root, t) if t != "postings" else read_table(spark, root, t) for t in TABLES}
+    return {t: resolve_aliases(table, ALIASES[t]) for t, table in found.items() if table is not None}
 
 
 def range_midpoint(df: DataFrame) -> Column | None:
@@ -230,16 +244,18 @@ def skill_industry_salary(merged: DataFrame, n_skills: int = 10, n_industries: i
 def salary_model_features(merged: DataFrame, n: int = 15) -> DataFrame:
     """Feature rows of the salary model for rows with a salary: remote 0/1, head
     count (NULL as 0), first industry, and one flag per top-n skill (exact tags)."""
-    top = top_tag_list(merged, "skills", n)
-    tags = split_tokens(F.col("skills"), SEP)
-    flags = multi_hot(tags, top)
-    return merged.where(F.col("median_salary").isNotNull()).select(
+    return posting_features(merged.where(F.col("median_salary").isNotNull()), top_tag_list(merged, "skills", n), "median_salary")
+
+
+def posting_features(merged: DataFrame, skills: list[str], *others: str) -> DataFrame:
+    """What a pay model may know about a posting, for the given skills, with other columns as they are."""
+    return merged.select(
         "job_id",
         F.col("remote_allowed").cast("int").alias("remote"),
         F.coalesce(F.col("employee_count"), F.lit(0.0)).alias("employee_count"),
         first_token(F.col("industry_names"), SEP, "Unknown").alias("first_industry"),
-        flags.alias("skill_flags"),
-        "median_salary",
+        multi_hot(split_tokens(F.col("skills"), SEP), skills).alias("skill_flags"),
+        *others,
     )
 
 
@@ -389,12 +405,34 @@ def table_schema_profile_query(spark: SparkSession, root: str, table: str = "pos
     return schema_profile(read_table(spark, root, table))
 
 
+def audit_postings_links_query(spark: SparkSession, root: str) -> DataFrame:
+    """Side tables that don't exist count as empty."""
+    return audit_links(load_postings_tables(spark, root), LINKS)
+
+
 def top_hiring_companies_query(spark: SparkSession, root: str) -> DataFrame:
     return top_hiring_companies(read_table(spark, root, "postings"), read_table(spark, root, "companies"))
 
 
 # ------------------------------------------------------------ salary model
 
+def fit_pay_forest(rows: DataFrame, label: str, skills: list[str], trees: int, depth: int, seed: int):
+    """A regression forest over rows of ``posting_features``, and the names of its encoded features."""
+    from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+
+    from cairn.operators.ml import FEATURES, fit_persisted, forest_regressor, reproducible
+
+    flags = [f"skill_flags[{i}] AS skill_{i}" for i in range(len(skills))]
+    stages = [StringIndexer(inputCol="first_industry", outputCol="fi_idx", handleInvalid="keep", stringOrderType="alphabetAsc"),
+              OneHotEncoder(inputCol="fi_idx", outputCol="fi_vec", dropLast=True),
+              SQLTransformer(statement=f"SELECT {', '.join(['*', *flags])} FROM __THIS__"),
+              VectorAssembler(inputCols=["remote", "employee_count", "fi_vec", *(f"skill_{i}" for i in range(len(skills)))], outputCol=FEATURES),
+              forest_regressor(label, trees=trees, depth=depth, seed=seed)]
+    model = fit_persisted(stages, reproducible(rows, "job_id"))
+    names = ["remote", "employee_count", *(f"first_industry_{level}" for level in model.stages[0].labels), *(f"skill_{s}" for s in skills)]
+    return model, names
+
+
 def salary_model(merged: DataFrame, n_skills: int = 15, test_size: float = 0.2, seed: int = 42, trees: int = 300,
                  depth: int = 30, out_dir: str | None = None) -> DataFrame:
     """Regression forest predicting ``median_salary`` from the remote flag, head count,
@@ -404,28 +442,13 @@ def salary_model(merged: DataFrame, n_skills: int = 15, test_size: float = 0.2,
     'importance' row per feature. With ``out_dir``, persists the model, writes the
     metrics and importances as CSV and a run manifest.
     """
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-    from pyspark.ml.functions import array_to_vector
-
     from cairn.operators.metrics import regression_metrics
-    from cairn.operators.ml import (
-        FEATURES, fit_persisted, forest_regressor, feature_importance, reproducible, save_run, split_random,
-    )
+    from cairn.operators.ml import feature_importance, save_run, split_random
 
     spark = merged.sparkSession
     skills = top_tag_list(merged, "skills", n_skills)
-    rows = salary_model_features(merged, n_skills).withColumn("skill_vec", array_to_vector(
-        F.col("skill_flags").cast("array<double>")))
-    rows = split_random(rows, "job_id", test_size, seed)
-    stages = [StringIndexer(inputCol="first_industry", outputCol="fi_idx", handleInvalid="keep",
-                            stringOrderType="alphabetAsc"),
-              OneHotEncoder(inputCol="fi_idx", outputCol="fi_vec", dropLast=True),
-              VectorAssembler(inputCols=["remote", "employee_count", "fi_vec", "skill_vec"], outputCol=FEATURES),
-              forest_regressor("median_salary", trees=trees, depth=depth, seed=seed)]
-    train = rows.where(F.col("part") == "train")
-    model = fit_persisted(stages, reproducible(train, "job_id"))
-    levels = model.stages[0].labels
-    names = ["remote", "employee_count"] + [f"first_industry_{lv}" for lv in levels] + [f"skill_{s}" for s in skills]
+    rows = split_random(salary_model_features(merged, n_skills), "job_id", test_size, seed)
+    model, names = fit_pay_forest(rows.where(F.col("part") == "train"), "median_salary", skills, trees, depth, seed)
     test = rows.where(F.col("part") == "test")
     pred = model.transform(test).select(F.col("median_salary").alias("y"), F.col("prediction").alias("pred"))
     metrics = regression_metrics(pred).where(F.col("metric") != "n").select(
@@ -640,3 +663,15 @@ SELECT CAST(position AS INTEGER) AS position, name AS "column",
     WHEN 6 THEN c6 WHEN 7 THEN c7 WHEN 8 THEN c8 WHEN 9 THEN c9 WHEN 10 THEN c10 ELSE c11 END / rows, 2) AS pct
 FROM cols, n
 """
+
+AUDIT_POSTINGS_LINKS_SQL = "\nUNION ALL\n".join(
+    f"""
+(WITH l AS (SELECT {key} AS k, count(*) AS n FROM {table} GROUP BY {key}), o AS (SELECT DISTINCT {key} AS k FROM {owner})
+SELECT '{table}.{key}' AS link, '{owner}' AS owner, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows,
+       CAST(coalesce(sum(n) FILTER (l.k IS NULL), 0) AS BIGINT) AS null_rows,
+       CAST(coalesce(sum(n) FILTER (l.k IS NOT NULL AND o.k IS NULL), 0) AS BIGINT) AS unmatched_rows,
+       count(*) FILTER (l.k IS NOT NULL AND o.k IS NULL) AS unmatched_keys, count(*) FILTER (l.k IS NOT NULL AND n > 1) AS repeated_keys,
+       (SELECT count(*) FROM o WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM l WHERE k IS NOT NULL)) AS unused_keys
+FROM l LEFT JOIN o ON l.k = o.k)"""
+    for table, key, owner in LINKS
+)

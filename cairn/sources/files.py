@@ -70,6 +70,16 @@ def _na_tokens_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def find_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The Parquet table ``{root}/{name}.parquet``, or None if there is none."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_optional(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read a table that may be absent: a missing path gives an empty table of ``schema``."""
     try:

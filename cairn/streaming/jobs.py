@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cairn.plans.collisions import prepare_collisions
-from cairn.plans.layoffs import NUMBER_ALIASES, TEXT_ALIASES, harmonize_layoffs, monthly_layoffs
+from cairn.plans.layoffs import ALIASES, harmonize_layoffs, monthly_layoffs
 from cairn.plans.postings import denormalize_postings, load_postings_tables
 from cairn.plans.ratings import rated_titles, title_rating_stats
-from cairn.operators.schema import snake_name
+from cairn.operators.schema import first_populated, snake_case_columns, snake_name
 from cairn.session import fresh_location
 from cairn.sources.files import read_table
 
@@ -88,17 +88,19 @@ def layoff_mapping(schema: StructType) -> dict[str, str | None]:
     first candidate present), since a stream cannot be scanned ahead."""
     names = [snake_name(f.name) for f in schema.fields]
     out = {}
-    for target, cands in {**TEXT_ALIASES, **NUMBER_ALIASES}.items():
+    for target, cands in ALIASES.items():
         out[target] = next((c for c in cands if c in names), None)
     return out
 
 
 def stream_monthly_layoffs(spark: SparkSession, source: str, out: str, checkpoint: str, pattern: str | None = None,
-                           files_per_batch: int | None = None, trigger_all: bool = True):
+                           files_per_batch: int | None = None, trigger_all: bool = True,
+                           mapping: dict[str, str | None] | None = None):
     """Monthly layoff totals kept current as layoff rows arrive; late rows update the
-    months already written."""
+    months already written. ``mapping`` names the source column of each standard one, as
+    ``first_populated`` finds it in rows already there; without it the schema decides."""
     raw = table_stream(spark, source, pattern, files_per_batch=files_per_batch)
-    agg = monthly_layoffs(harmonize_layoffs(raw, populated=layoff_mapping(raw.schema)))
+    agg = monthly_layoffs(harmonize_layoffs(raw, populated=mapping or layoff_mapping(raw.schema)))
     return run_update_stream(agg, out, checkpoint, trigger_all)
 
 
@@ -146,7 +148,8 @@ def stream_denormalize_postings(spark: SparkSession, postings_source: str, side_
 
 def stream_monthly_layoffs_query(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_location(spark, "stream_monthly_layoffs")
-    stream_monthly_layoffs(spark, root, f"{base}/out", f"{base}/checkpoint", "layoffs.parquet")
+    mapping = first_populated(snake_case_columns(read_table(spark, root, "layoffs")), ALIASES)
+    stream_monthly_layoffs(spark, root, f"{base}/out", f"{base}/checkpoint", "layoffs.parquet", mapping=mapping)
     return read_latest(spark, f"{base}/out", ["month_period"]).select("month_period", "year_month", "total",
                                                                        "rounds")
 

@@ -17,6 +17,7 @@ CASES = [
     ("salary_summary_query", "SALARY_SUMMARY_SQL"),
     ("top_hiring_companies_query", "TOP_HIRING_COMPANIES_SQL"),
     ("postings_missing_profile_query", "POSTINGS_MISSING_PROFILE_SQL"),
+    ("audit_postings_links_query", "AUDIT_POSTINGS_LINKS_SQL"),
 ]
 
 
@@ -25,3 +26,15 @@ CASES = [
 def test_postings_queries_match_reference_sql(spark, data_root, query, sql, scale):
     root = os.path.join(data_root, scale)
     assert_matches(getattr(postings, query)(spark, root), getattr(postings, sql), root)
+
+
+def test_missing_side_tables_count_as_empty(spark, sf_small, scratch_dir):
+    for table in ("postings", "companies", "job_skills"):
+        os.symlink(os.path.join(sf_small, f"{table}.parquet"), os.path.join(scratch_dir, f"{table}.parquet"))
+    found = {r["link"]: r for r in postings.audit_postings_links_query(spark, scratch_dir).collect()}
+    assert len(found) == 7
+    assert found["salaries.job_id"]["rows"] == 0 and found["salaries.job_id"]["unused_keys"] > 0
+    skills = found["job_skills.skill_id"]
+    assert skills["rows"] - skills["null_rows"] == skills["unmatched_rows"] > 0 and skills["unused_keys"] == 0
+    merged = postings.denormalize_postings_query(spark, scratch_dir)
+    assert merged.count() > 0 and merged.where("employee_count IS NOT NULL OR median_salary IS NOT NULL").isEmpty()
