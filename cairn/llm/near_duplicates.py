@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.components import connected_components
+from cairn.llm.prefix_filter import by_rarity, common_firsts, places
 from cairn.llm.text import NOT_SPACE, Words, blocks, hash_filter, may_contain, mix, run_hashes
 from cairn.session import cut_lineage
 
@@ -127,21 +128,6 @@ def _prefixed(rows: DataFrame) -> DataFrame:
     return rows.select(*(F.col(c).alias(f"a_{c}") for c in rows.columns))
 
 
-def _common_shingles(sets: DataFrame) -> DataFrame:
-    """How many shingles of each set are in another one too, for sets that may still be like another one.
-
-    Two sets have no more shingles in common than either has with all others. This rules out
-    heavily changed copies, which resemble very many texts but none closely enough.
-    """
-    shingles = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    alone = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.first("set_id").alias("set_id")).where("n = 1")
-    alone = alone.groupBy("set_id").agg(F.count("*").alias("alone"))
-    size = F.size("shingles").cast("bigint")
-    counted = sets.select("set_id", size.alias("size")).join(alone, "set_id", "left")
-    common = counted.select("set_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
-    return common.where(100 * F.col("common") >= MIN_SIMILARITY_PERCENT * F.col("size")).drop("size")
-
-
 def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """``set_id`` and ``shingles`` of the wanted sets, computed anew from the texts, so that no other set is stored."""
     flags = documents.sparkSession.sparkContext.broadcast(hash_filter(wanted, "set_id"))
@@ -198,8 +184,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Equal sets are one node from the start. The texts under one key are first held against
     STARS of them only, which share keys with the most texts and so are likely close to the
     origin of the copies. After that, every two of them that are
-    still in different groups are compared, but for sets with too many shingles of their own
-    to be like any other. So most copies in a large group cost a few comparisons, and no link
+    still in different groups and share a key are compared, unless their rarest shingles rule out
+    that they are alike. So most copies in a large group cost a few comparisons, and no link
     between groups is lost.
     """
     sketch = F.arrow_udf(_sketch, _SKETCH)
@@ -221,9 +207,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         """The sets among some for which others hold one that shares a key, may be alike and is in another group."""
         return some.join(_prefixed(others), (F.col("a_key") == F.col("key")) & apart, "left_semi").select("set_id")
 
-    def candidates(some: DataFrame, all_members: DataFrame, which: Column = F.lit(True)) -> DataFrame:
+    def candidates(some: DataFrame, all_members: DataFrame) -> DataFrame:
         """Pairs of two groups that share a key and may be alike."""
-        found = _prefixed(some).join(all_members, (F.col("a_key") == F.col("key")) & apart & which)
+        found = _prefixed(some).join(all_members, (F.col("a_key") == F.col("key")) & apart)
         a, b = (side("a_set_id", "set_id") for side in (F.least, F.greatest))
         return cut_lineage(found.select(a.alias("a"), b.alias("b")).distinct())
 
@@ -236,13 +222,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     largest = labels.groupBy("key", "group").count().groupBy("key").agg(F.max_by("group", "count").alias("largest"))
     outside = cut_lineage(labels.join(largest, "key").where("group != largest").drop("largest"))
-    undecided = with_partner(outside, labels).unionByName(with_partner(labels, outside)).distinct()
-    common = cut_lineage(_common_shingles(sets.join(undecided, "set_id")).join(sketches.select("set_id", "keys"), "set_id"))
-    # A pair may share many keys; it is taken under the smallest.
-    once = F.array_min(F.array_intersect("a_keys", "keys")) == F.col("key")
-    most = F.least("a_common", "common")
-    reachable = 100 * most >= MIN_SIMILARITY_PERCENT * (F.col("a_n_shingles") + F.col("n_shingles") - most)
-    late = _confirmed(candidates(outside.join(common, "set_id"), labels.join(common, "set_id"), reachable & once), sets)
+    undecided = cut_lineage(with_partner(outside, labels).unionByName(with_partner(labels, outside)).distinct())
+    rare = by_rarity(sets.join(undecided, "set_id"), MIN_SIMILARITY_PERCENT)
+    firsts = cut_lineage(places(rare).join(labels.select("set_id", "group").distinct(), "set_id"))
+    late = common_firsts(firsts, firsts, "x.group != y.group AND x.set_id < y.set_id", MIN_SIMILARITY_PERCENT)
+    signed = sketches.select("set_id", "n_shingles", "keys", *_BITS)
+    late = late.join(_prefixed(signed), F.col("a") == F.col("a_set_id")).join(signed, F.col("b") == F.col("set_id"))
+    late = late.where(F.arrays_overlap("a_keys", "keys") & _may_be_alike("a_", "")).select("a", "b")
+    late = _confirmed(cut_lineage(late), sets)
     if not late.isEmpty():
         groups = connected_components(groups.union(late))
 

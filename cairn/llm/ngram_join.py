@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm.components import connected_components
 from cairn.llm.near_duplicates import set_id
+from cairn.llm.prefix_filter import by_rarity, common_firsts, places, spare
 from cairn.llm.text import NOT_SPACE, Words, blocks, hash_filter, may_contain, run_hashes
 from cairn.session import cut_lineage
 
@@ -30,12 +31,6 @@ MIN_SIMILARITY_PERCENT = 85
 MOST_FILTER_BITS = 1 << 27
 
 
-def spare(n):
-    """How many of n tokens may be missing in a set that is similar enough; n is a number, an array or a column."""
-    least = 100 - MIN_SIMILARITY_PERCENT
-    return F.floor(n * least / 100) if isinstance(n, Column) else n * least // 100
-
-
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """Each text's sorted distinct shingle hashes. A text of fewer words is one shingle; one without words has none."""
     sets = []
@@ -57,7 +52,7 @@ def _starts(texts: pa.Array) -> pa.Array:
         [
             pa.array(map(len, sets), pa.int64()),
             pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-            pa.array([s[: 2 * spare(len(s)) + 1].view(np.int64) for s in sets], pa.list_(pa.int64())),
+            pa.array([s[: 2 * spare(len(s), MIN_SIMILARITY_PERCENT) + 1].view(np.int64) for s in sets], pa.list_(pa.int64())),
         ],
         ["n_shingles", "set_id", "start"],
     )
@@ -73,9 +68,9 @@ def _with_common_starts(rows: DataFrame) -> DataFrame:
     holders = tokens.groupBy("token").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other"))
     alone = holders.where("set_id = other").groupBy("set_id").agg(F.count("*").alias("alone"))
     sizes = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.first("n_shingles").alias("n"))
-    n = F.col("n")
-    common = 2 * spare(n) + 1 - F.coalesce("alone", F.lit(0))
-    return sizes.join(alone, "set_id", "left").where(common > spare(n - spare(n))).select("set_id")
+    missing = spare(F.col("n"), MIN_SIMILARITY_PERCENT)
+    common = 2 * missing + 1 - F.coalesce("alone", F.lit(0))
+    return sizes.join(alone, "set_id", "left").where(common > spare(F.col("n") - missing, MIN_SIMILARITY_PERCENT)).select("set_id")
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -99,43 +94,6 @@ def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
 
 
-def _ordered(sets: DataFrame) -> DataFrame:
-    """Each set's tokens that other sets hold too, and its first tokens under three orders by rarity.
-
-    Tokens of one set only come first under all three and match nothing, so that only their
-    number ``alone`` is kept. Sets with more of them than they can spare are left out.
-    """
-    tokens = sets.select("set_id", F.size("shingles").cast("bigint").alias("n"), F.explode("shingles").alias("token"))
-    holders = cut_lineage(tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
-    shared = tokens.join(holders, "token").groupBy("set_id", "n").agg(F.collect_list(F.struct("holders", "token")).alias("shared"))
-
-    def ordered(i: int) -> Column:
-        """The shared tokens by number of holders, or by its magnitude only; ties are broken in another way for every i."""
-        rarity = (lambda held: F.floor(F.log2(held))) if i else (lambda held: held)
-        keyed = F.transform("shared", lambda t: F.struct(rarity(t["holders"]), F.xxhash64(t["token"], F.lit(i)), t["token"].alias("token")))
-        return F.sort_array(keyed)["token"]
-
-    alone = F.col("n") - F.size("shared")
-    length = (spare(F.col("n")) + 1 - alone).cast("int")
-    kept = shared.where(length > 0).select("set_id", "n", alone.alias("alone"), length.alias("length"), *(ordered(i).alias(f"by{i}") for i in range(3)))
-    firsts = (F.slice(f"by{i}", 1, F.col("length")).alias(f"first{i}") for i in range(3))
-    return kept.select("set_id", "n", "alone", F.col("by0").alias("tokens"), *firsts)
-
-
-def _may_be_alike(a: str, b: str) -> Column:
-    """Whether the sizes of two sets, and what follows a common token in each, leave it open that they are alike."""
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    rest = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
-    return (100 + MIN_SIMILARITY_PERCENT) * rest >= MIN_SIMILARITY_PERCENT * (n + m)
-
-
-def _pairs(some: DataFrame, others: DataFrame, which: str) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` of sets with a common first token that may be alike and meet a condition."""
-    x, y = some.alias("x"), others.alias("y")
-    found = x.join(y, (F.col("x.token") == F.col("y.token")) & F.expr(which) & _may_be_alike("x", "y"))
-    return found.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
-
-
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs that share first tokens under the other orders too and whose full sets are alike."""
     columns = ["n", "tokens", "first1", "first2"]
@@ -164,19 +122,18 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     """
     rows = documents.select("doc_id", F.arrow_udf(_starts, "struct<n_shingles: bigint, set_id: bigint, start: array<bigint>>")("text").alias("s"))
     rows = cut_lineage(rows.select("doc_id", "s.*"))
-    sets = cut_lineage(_ordered(cut_lineage(_full_sets(documents, cut_lineage(_with_common_starts(rows))))))
+    sets = cut_lineage(by_rarity(cut_lineage(_full_sets(documents, cut_lineage(_with_common_starts(rows)))), MIN_SIMILARITY_PERCENT))
 
-    firsts = sets.select("set_id", "n", "alone", F.posexplode("first0").alias("at", "token"))
-    members = cut_lineage(firsts.select("token", "set_id", "n", (F.col("alone") + F.col("at")).alias("place")))
+    members = cut_lineage(places(sets))
     central = F.min_by(F.struct("set_id", "n", "place"), F.struct("place", "set_id")).alias("one")
     stars = members.groupBy("token").agg(central, F.count("*").alias("members")).where("members > 1").select("token", "one.*")
-    groups = connected_components(_links(_pairs(stars, members, "x.set_id != y.set_id"), sets))
+    groups = connected_components(_links(common_firsts(stars, members, "x.set_id != y.set_id", MIN_SIMILARITY_PERCENT), sets))
 
     labels = members.join(groups, F.col("set_id") == F.col("node"), "left")
     labels = cut_lineage(labels.select(*members.columns, F.coalesce("component", "set_id").alias("group")))
     largest = labels.groupBy("token", "group").count().groupBy("token").agg(F.max_by("group", "count").alias("largest"))
     outside = labels.join(largest, "token").where("group != largest")
-    late = cut_lineage(_links(_pairs(outside, labels, "x.group != y.group"), sets))
+    late = cut_lineage(_links(common_firsts(outside, labels, "x.group != y.group", MIN_SIMILARITY_PERCENT), sets))
     if not late.isEmpty():
         groups = connected_components(groups.union(late))
 

@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import pytest
@@ -11,6 +12,25 @@ def prose(seed: int, n: int = 80) -> str:
     return " ".join("".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 8))) for _ in range(n))
 
 
+def all_pairs(texts: list[str], length: int, percent: int) -> dict[int, int]:
+    """The smallest index reachable from each text by links of similar shingle sets, found by comparing every two of them."""
+    sets = []
+    for text in texts:
+        words = text.lower().split()
+        sets.append({tuple(words[i : i + length]) for i in range(max(1, len(words) - length + 1))} if words else set())
+    group = list(range(len(texts)))
+    pairs = itertools.combinations(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if sets[a] and not sets[a].isdisjoint(sets[b]) and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            if group[a] != group[b]:
+                group[a] = group[b] = min(group[a], group[b])
+                changed = True
+    return dict(enumerate(group))
+
+
 @pytest.fixture(scope="session")
 def odd_documents(spark):
     """Null, empty, tiny, repeated and very long texts, a null id, and a column named like an internal one."""

@@ -1,11 +1,10 @@
-import itertools
 import os
 
 from cairn.llm.components import connected_components
 from cairn.llm.exact_duplicates import EXACT_DUPLICATES_SQL, DigestIndex, drop_exact_duplicates, exact_duplicates_query
 from cairn.llm.near_duplicates import near_duplicates
 from cairn.llm.repeated_passages import drop_repeated_passages, repeated_passages
-from tests.llm.conftest import prose
+from tests.llm.conftest import all_pairs, prose
 from tests.oracle import assert_matches
 
 
@@ -39,15 +38,18 @@ def test_near_duplicates_equal_all_pairs(spark):
             for i in range(copy):
                 changed[(i * 17 + copy * 5) % 60] = f"new{group}{copy}{i}"
             texts.append(" ".join(changed))
-    sets = [{tuple(t.split()[i : i + 5]) for i in range(56)} for t in texts]
-    group = list(range(len(texts)))
-    for _ in texts:
-        for a, b in itertools.combinations(range(len(texts)), 2):
-            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                group[a] = group[b] = min(group[a], group[b])
+    expected = all_pairs(texts, 5, 75)
     found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
-    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
-    assert len(set(group)) < len(texts)
+    assert {r.doc_id: r.component_id for r in found} == expected
+    assert len(set(expected.values())) < len(texts)
+
+
+def test_near_duplicates_of_given_documents_equal_all_pairs(spark, sf_small):
+    documents = spark.read.parquet(f"{sf_small}/documents.parquet")
+    rows = documents.select("doc_id", "text").orderBy("doc_id").collect()
+    expected = all_pairs([r.text or "" for r in rows], 5, 75)
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents).collect()}
+    assert found == {rows[i].doc_id: rows[least].doc_id for i, least in expected.items()}
 
 
 def test_near_duplicates_of_odd_rows(odd_documents, no_documents):

@@ -1,25 +1,5 @@
-import itertools
-
 from cairn.llm.ngram_join import similar_documents
-from tests.llm.conftest import prose
-
-
-def all_pairs(texts: list[str]) -> dict[int, int]:
-    """The smallest index reachable from each text, found by comparing every two of them."""
-    sets = []
-    for text in texts:
-        words = text.lower().split()
-        sets.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
-    group = list(range(len(texts)))
-    links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
-    changed = True
-    while changed:
-        changed = False
-        for a, b in links:
-            if group[a] != group[b]:
-                group[a] = group[b] = min(group[a], group[b])
-                changed = True
-    return dict(enumerate(group))
+from tests.llm.conftest import all_pairs, prose
 
 
 def test_groups_equal_all_pairs(spark):
@@ -35,7 +15,7 @@ def test_groups_equal_all_pairs(spark):
     passage = prose(90, 60)
     texts += [f"{prose(100 + i, 30)} {passage}" for i in range(30)]
     texts += ["one two", "One  TWO", "one", "a b c d", "a b c d e", "", " "]
-    expected = all_pairs(texts)
+    expected = all_pairs(texts, 4, 85)
     found = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
     assert {r.doc_id: r.component_id for r in found} == expected
     assert 40 < len(set(expected.values())) < len(texts) - 50
@@ -44,7 +24,7 @@ def test_groups_equal_all_pairs(spark):
 def test_groups_of_given_documents_equal_all_pairs(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     rows = documents.select("doc_id", "text").orderBy("doc_id").collect()
-    expected = all_pairs([(r.text or "") for r in rows])
+    expected = all_pairs([r.text or "" for r in rows], 4, 85)
     found = {r.doc_id: r.component_id for r in similar_documents(documents).collect()}
     assert found == {rows[i].doc_id: rows[least].doc_id for i, least in expected.items()}
 
