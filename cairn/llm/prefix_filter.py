@@ -37,7 +37,8 @@ def by_rarity(sets: DataFrame, percent: int) -> DataFrame:
         return F.sort_array(keyed)["token"]
 
     alone = F.col("n") - F.size("shared")
-    length = (spare(F.col("n"), percent) + 1 - alone).cast("int")
+    # The optimizer may compute the first tokens of a set before it leaves the set out.
+    length = F.greatest(spare(F.col("n"), percent) + 1 - alone, F.lit(0)).cast("int")
     kept = shared.where(length > 0).select("set_id", "n", alone.alias("alone"), length.alias("length"), *(ordered(i).alias(f"by{i}") for i in range(3)))
     firsts = (F.slice(f"by{i}", 1, F.col("length")).alias(f"first{i}") for i in range(3))
     return kept.select("set_id", "n", "alone", F.col("by0").alias("tokens"), *firsts)
