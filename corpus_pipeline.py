@@ -9,6 +9,8 @@ repeats one stays.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,26 @@ from cairn.llm.decontamination import benchmark_hits
 from cairn.llm.exact_duplicates import DigestIndex, drop_exact_duplicates
 from cairn.llm.near_duplicates import near_duplicates
 from cairn.llm.quality import MIN_SCORE, learn_quality, quality_score
-from cairn.session import fresh_location
+from cairn.llm.text import hash_filter, may_contain
+from cairn.session import cut_lineage, fresh_location
 
 
 def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id isn't among the dropped ones."""
-    ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["dropped_id"]), "left_anti")
+    """The documents whose id isn't among the dropped ones.
+
+    A filter of fixed size proves for most ids that they stay. Only the other documents are
+    joined with the dropped ids, so that few texts are shuffled.
+    """
+    ids = cut_lineage(dropped.select(F.col("doc_id").alias("dropped_id")).distinct())
+    flags = documents.sparkSession.sparkContext.broadcast(hash_filter(ids.select(F.xxhash64("dropped_id").alias("id")), "id"))
+
+    def found(hashes: pa.Array) -> pa.Array:
+        return pa.array(may_contain(flags.value, hashes.to_numpy().view(np.uint64)))
+
+    in_doubt = F.arrow_udf(found, "boolean")(F.xxhash64("doc_id"))
+    rest = documents.where(in_doubt)
+    rest = rest.join(ids, rest["doc_id"].eqNullSafe(ids["dropped_id"]), "left_anti")
+    return documents.where(~in_doubt).unionByName(rest)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
