@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.functions.scalars import split_tokens
+from cairn.functions.scalars import split_tokens, strip_text
 from cairn.operators.aggregates import number_rows, with_one_row
 from cairn.session import cut_lineage
 
@@ -31,6 +31,12 @@ def explode_tags(df: DataFrame, col: str, out: str, keep: Sequence[str] = (), se
     return df.select(*keep, F.explode(split_tokens(_c(col), sep)).alias(out))
 
 
+def linked_names(bridge: DataFrame, names: DataFrame, key: str, name_key: str, name: str, out: str) -> DataFrame:
+    """The distinct (key, name) pairs of a bridge table: names without outer white space, found by exact key, none blank."""
+    named = names.select(name_key, strip_text(name).alias(out)).where(_c(out) != "")
+    return bridge.join(named, name_key).select(key, out).distinct()
+
+
 def tag_counts(df: DataFrame, col: str, out: str, sep: str = SEP) -> DataFrame:
     """(tag, count) over all rows; a tag repeated within a row counts each time."""
     return explode_tags(df, col, out, sep=sep).groupBy(out).agg(F.count(F.lit(1)).alias("count"))

@@ -1,4 +1,4 @@
-"""Comparable pay: published figures as yearly amounts, pay by industry and work type, and estimates for postings without pay.
+"""Comparable pay: published figures as yearly amounts, pay by industry, work type and skill, and estimates for postings without pay.
 
 A posting's pay is the mean of its dollar figures, each brought to a year. Records that can't be
 converted are set aside with the first reason that applies, so that nothing is lost silently.
@@ -6,19 +6,23 @@ converted are set aside with the first reason that applies, so that nothing is l
 
 from __future__ import annotations
 
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.scalars import strip_text
 from cairn.operators.metrics import regression_metrics
 from cairn.operators.ml import save_run, split_random
-from cairn.operators.tags import pivot_mean, top_tag_list
+from cairn.operators.tags import linked_names, pivot_mean, top_tag_list
 from cairn.plans.postings import denormalize_postings, fit_pay_forest, load_postings_tables, posting_features
 from cairn.session import cut_lineage, fresh_location
 from cairn.sources.files import read_table, write_csv, write_parquet
 
 # Pay periods in a year; an hourly year has 52 weeks of 40 hours.
 PERIODS = {"HOURLY": 2080, "WEEKLY": 52, "BIWEEKLY": 26, "MONTHLY": 12, "YEARLY": 1}
+# Skills that one premium model takes: the most columns of a regression that is solved exactly.
+MOST_SKILLS = 4096
 WORK_TYPES = ["full_time", "part_time", "contract", "temporary", "internship"]
 
 
@@ -66,12 +70,36 @@ def pay_by_industry_and_work_type(tables: dict[str, DataFrame]) -> DataFrame:
     """
     kind = F.regexp_replace(F.lower(strip_text("formatted_work_type")), r"[\s_-]+", "_")
     jobs = tables["postings"].select("job_id", kind.alias("work_type")).dropDuplicates(["job_id"]).join(job_pay(tables["salaries"]), "job_id")
-    names = tables["industries"].select("industry_id", strip_text("industry_name").alias("industry")).where("industry != ''")
-    links = tables["job_industries"].join(names, "industry_id").select("job_id", "industry").distinct()
+    links = linked_names(tables["job_industries"], tables["industries"], "job_id", "industry_id", "industry_name", "industry")
     return pivot_mean(jobs.join(links, "job_id"), "industry", "work_type", "pay", WORK_TYPES, count="jobs", overall="all_types")
 
 
-def _latest_head_counts(counts: DataFrame) -> DataFrame:
+def skill_pay_premium(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per skill its paid jobs, their mean pay, and its ``premium``: what it adds to pay while a job's other skills stay the same.
+
+    Every paid job is estimated as a common base plus the premiums of its skills. Base and premiums make the sum of
+    squared errors plus that of squared premiums smallest, so that a skill with few jobs gets no wild premium.
+    """
+    jobs = tables["postings"].select("job_id").distinct().join(job_pay(tables["salaries"]), "job_id")
+    links = linked_names(tables["job_skills"], tables["skills"], "job_id", "skill_id", "skill_name", "skill")
+    skills = links.groupBy("job_id").agg(F.collect_list("skill").alias("skills"))
+    jobs = cut_lineage(jobs.join(skills, "job_id", "left").select("pay", F.coalesce("skills", F.array().cast("array<string>")).alias("skills")))
+    paid = cut_lineage(jobs.select("pay", F.explode("skills").alias("skill")).groupBy("skill").agg(F.count("*").alias("jobs"), F.avg("pay").alias("mean_pay")))
+    n_skills = paid.count()
+    if n_skills > MOST_SKILLS:
+        raise ValueError(f"{n_skills} skills are more than {MOST_SKILLS}")
+    if not n_skills:
+        return paid.withColumn("premium", F.lit(0.0))
+    vectors = CountVectorizer(inputCol="skills", outputCol="features", binary=True, vocabSize=MOST_SKILLS).fit(jobs)
+    n, spread = jobs.agg(F.count("*"), F.stddev_pop("pay")).first()
+    # The regression divides the mean squared error by 2 and the penalty by twice the label's deviation.
+    ridge = LinearRegression(labelCol="pay", solver="normal", regParam=spread / n, standardization=False)
+    premiums = ridge.fit(vectors.transform(jobs)).coefficients.toArray().tolist()
+    learned = jobs.sparkSession.createDataFrame(list(zip(vectors.vocabulary, premiums)), "skill string, premium double")
+    return paid.join(learned, "skill")
+
+
+def latest_head_counts(counts: DataFrame) -> DataFrame:
     """Each company's latest known head count; of several at that time, the largest."""
     known = counts.where("employee_count IS NOT NULL").groupBy("company_id")
     return known.agg(F.max(F.struct("time_recorded", "employee_count")).alias("last")).select("company_id", "last.employee_count")
@@ -85,7 +113,7 @@ def estimate_unlisted_pay(tables: dict[str, DataFrame], trees: int = 300, depth:
     With ``out_dir``, the model is saved there with a manifest, and the r2 and mean
     absolute error of a like forest on a fifth of the paid jobs, held out at random, as CSV.
     """
-    tables = tables | {"postings": tables["postings"].dropDuplicates(["job_id"]), "employee_counts": _latest_head_counts(tables["employee_counts"])}
+    tables = tables | {"postings": tables["postings"].dropDuplicates(["job_id"]), "employee_counts": latest_head_counts(tables["employee_counts"])}
     merged = denormalize_postings({name: table for name, table in tables.items() if name not in ("salaries", "companies")})
     merged = cut_lineage(merged.select("job_id", "remote_allowed", "employee_count", "skills", "industry_names"))
     skills = top_tag_list(merged, "skills", 15)
@@ -111,6 +139,10 @@ def pay_by_industry_and_work_type_query(spark: SparkSession, root: str) -> DataF
     return pay_by_industry_and_work_type({t: read_table(spark, root, t) for t in ("postings", "salaries", "job_industries", "industries")})
 
 
+def skill_pay_premium_query(spark: SparkSession, root: str) -> DataFrame:
+    return skill_pay_premium({t: read_table(spark, root, t) for t in ("postings", "salaries", "job_skills", "skills")})
+
+
 def estimate_unlisted_pay_query(spark: SparkSession, root: str) -> DataFrame:
     return estimate_unlisted_pay(load_postings_tables(spark, root), out_dir=fresh_location(spark, "unlisted-pay"))
 
@@ -131,8 +163,10 @@ r AS (SELECT *, CASE WHEN times IS NULL THEN 'period' WHEN pay IS NULL THEN 'mis
 SELECT salary_id, job_id, compensation_type, currency, CASE WHEN reason IS NULL THEN pay * times END AS yearly_pay, reason FROM r
 """
 
+JOB_PAY_SQL = f"SELECT job_id, avg(yearly_pay) AS pay FROM ({COMPARABLE_PAY_SQL}) WHERE currency = 'USD' AND yearly_pay IS NOT NULL GROUP BY job_id"
+
 PAY_BY_INDUSTRY_AND_WORK_TYPE_SQL = rf"""
-WITH pay AS (SELECT job_id, avg(yearly_pay) AS pay FROM ({COMPARABLE_PAY_SQL}) WHERE currency = 'USD' AND yearly_pay IS NOT NULL GROUP BY job_id),
+WITH pay AS ({JOB_PAY_SQL}),
 jobs AS (SELECT DISTINCT job_id, regexp_replace(lower(trim(formatted_work_type)), '[\s_-]+', '_', 'g') AS kind FROM postings),
 links AS (SELECT DISTINCT job_id, regexp_replace(industry_name, '^\s+|\s+$', '', 'g') AS industry
           FROM job_industries JOIN industries USING (industry_id) WHERE trim(industry_name) <> '')

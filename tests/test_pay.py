@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 
 from cairn.plans import pay
@@ -57,3 +58,21 @@ def test_estimates_follow_pay_that_depends_on_skills(spark, scratch_dir):
     metrics = {r.metric: float(r.value) for r in spark.read.option("header", True).csv(f"{scratch_dir}/holdout_metrics").collect()}
     assert metrics["r2"] > 0.9 and metrics["n"] == n // 2 // 5
     assert os.path.isdir(f"{scratch_dir}/model") and os.path.isdir(f"{scratch_dir}/manifest")
+
+
+def test_premiums_solve_the_penalized_regression(spark, sf_small):
+    found = {r.skill: r for r in pay.skill_pay_premium_query(spark, sf_small).collect()}
+    jobs = dict(pay.job_pay(spark.read.parquet(f"{sf_small}/salaries.parquet")).collect())
+    posted = {r[0] for r in spark.read.parquet(f"{sf_small}/postings.parquet").select("job_id").collect()}
+    names = {r.skill_id: r.skill_name.strip() for r in spark.read.parquet(f"{sf_small}/skills.parquet").collect()}
+    links = {(r.job_id, names[r.skill_id]) for r in spark.read.parquet(f"{sf_small}/job_skills.parquet").collect() if r.skill_id in names}
+    paid, skills = sorted(jobs.keys() & posted), sorted({s for j, s in links if j in jobs and j in posted})
+    held = np.array([[(j, s) in links for s in skills] for j in paid], float)
+    y = np.array([jobs[j] for j in paid])
+    # The base has no penalty, so it drops out when columns and pay are centred.
+    x = held - held.mean(0)
+    premiums = np.linalg.solve(x.T @ x + np.eye(len(skills)), x.T @ (y - y.mean()))
+    assert sorted(found) == skills
+    assert [found[s].premium for s in skills] == pytest.approx(premiums.tolist(), rel=1e-6, abs=1e-3)
+    assert [found[s].jobs for s in skills] == held.sum(0).tolist()
+    assert [found[s].mean_pay for s in skills] == pytest.approx((y @ held / held.sum(0)).tolist())
