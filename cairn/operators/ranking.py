@@ -2,11 +2,12 @@
 
 A plain ``Window.partitionBy(group).orderBy(value)`` sends a whole group to one
 task, and an ungrouped ordered window sends the whole table there. When one
-group holds a third of the data that task is the job. The helpers here split
-each group into value ranges first: approximate quantile sketches (mergeable,
-computed with partial aggregation) give per-group range boundaries, every range
-is ranked in its own task, and the per-range totals, which are few, give each
-range its offset. The result is exact; only the split points are approximate.
+group holds a third of the data that task is the job. The helpers here cut the
+order column into ranges first, by one list of limits that a random sample of all
+rows gives. A range holds about as many rows as any other, so that no group has
+more than that in one. Every range of a group is ranked in its own task, and the
+totals of the ranges, which are few, give each its offset. The result is exact;
+only the limits are approximate.
 """
 
 from __future__ import annotations
@@ -18,24 +19,15 @@ from pyspark.sql import functions as F
 
 from cairn.session import cut_lineage
 
-# Number of value ranges each group is split into for ranking.
+# Number of ranges that the order column is cut into for ranking, and how many sampled rows choose each limit.
 DEFAULT_RANGES = 64
+SAMPLED_PER_RANGE = 100
 
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A numeric column ordered like ``name`` (dates and timestamps become counts)."""
-    t = df.schema[name].dataType.typeName()
-    if t == "date":
-        return F.unix_date(_c(name)).cast("double")
-    if t in ("timestamp", "timestamp_ntz"):
-        return F.unix_micros(_c(name).cast("timestamp")).cast("double")
-    return _c(name).cast("double")
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL matching NULL; the right side's key columns are dropped."""
     if not keys:
@@ -50,15 +42,33 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def _bucket_of(ranges: int) -> Column:
-    """Range index of ``__sv`` among the group's ``__bounds``; NULL goes after the last range."""
-    return F.when(F.col("__sv").isNull(), F.lit(ranges)).otherwise(
-        F.size(F.filter(F.col("__bounds"), lambda b: b < F.col("__sv"))))
+def _in_ranges(df: DataFrame, order: str, tiebreak: Sequence[str], descending: bool, ranges: int) -> DataFrame:
+    """``df`` with the number of each row's range of ``order`` in ``__bucket``, ascending in the wanted order.
+
+    Limits have the column's own type, so that any type that sorts can order rows. Ascending ranges also cut
+    between rows that differ in ``tiebreak`` only. NULL goes after the last range.
+    """
+    key = _c(order)
+    if tiebreak and not descending:
+        # In a struct, NULL would come first.
+        key = F.struct(*[part for i, c in enumerate([order, *tiebreak]) for part in (_c(c).isNull().alias(f"n{i}"), _c(c).alias(f"v{i}"))])
+    known = df.where(_c(order).isNotNull()).select(key.alias("__k"))
+    drawn = known.orderBy(F.rand(17)).limit(ranges * SAMPLED_PER_RANGE).agg(F.array_sort(F.collect_list("__k")).alias("__all"))
+    every = F.greatest(F.size("__all") / F.lit(ranges), F.lit(1.0))
+    limits = F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(ranges - 1)), lambda i: F.get("__all", F.floor(i * every).cast("int"))))
+    # The limits are stored, because every use of a row must find it in the same range.
+    limits = cut_lineage(drawn.select(F.filter(limits, lambda limit: limit.isNotNull()).alias("__limits")))
+    passed = F.filter("__limits", (lambda limit: limit > key) if descending else (lambda limit: limit < key))
+    bucket = F.when(_c(order).isNull(), F.lit(ranges)).otherwise(F.size(passed))
+    return df.crossJoin(F.broadcast(limits)).withColumn("__bucket", bucket).drop("__limits")
+
+
+def _in_order(order: str, descending: bool) -> Column:
+    return _c(order).desc_nulls_last() if descending else _c(order).asc_nulls_last()
 
 
 def rank_ranges(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None,
-                tiebreak: Sequence[str] = (), descending: bool = False,
-                ranges: int = DEFAULT_RANGES, accuracy: int = 10000) -> DataFrame:
+                tiebreak: Sequence[str] = (), descending: bool = False, ranges: int = DEFAULT_RANGES) -> DataFrame:
     """Add ``_before`` (weight of rows ordered before this one within its group) and
     ``_n`` (the group's total weight) to every row of ``df``.
 
@@ -67,11 +77,7 @@ def rank_ranges(df: DataFrame, keys: Sequence[str], value: str, weight: str | No
     """
     keys = list(keys)
     w = _c(weight) if weight else F.lit(1).cast("long")
-    sort_value = -_as_number(df, value) if descending else _as_number(df, value)
-    probs = [i / ranges for i in range(1, ranges)]
-    base = df.withColumns({"__sv": sort_value, "__w": w})
-    bounds = base.groupBy(*keys).agg(F.percentile_approx("__sv", probs, accuracy).alias("__bounds"))
-    bucketed = null_safe_join(base, bounds, keys, "left").withColumn("__bucket", _bucket_of(ranges)).drop("__bounds")
+    bucketed = _in_ranges(df.withColumn("__w", w), value, tiebreak, descending, ranges)
     totals = bucketed.groupBy(*keys, "__bucket").agg(F.sum("__w").alias("__bw"))
     by_group = Window.partitionBy(*[_c(k) for k in keys]) if keys else Window.partitionBy(F.lit(0))
     totals = totals.withColumns({
@@ -79,13 +85,13 @@ def rank_ranges(df: DataFrame, keys: Sequence[str], value: str, weight: str | No
             Window.unboundedPreceding, -1)), F.lit(0)),
         "_n": F.sum("__bw").over(by_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     }).drop("__bw")
-    order = [F.asc_nulls_last("__sv")] + [_c(t).asc_nulls_last() for t in tiebreak]
+    order = [_in_order(value, descending)] + [_c(t).asc_nulls_last() for t in tiebreak]
     in_range = Window.partitionBy(*[_c(k) for k in keys], F.col("__bucket")).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
     ranked = null_safe_join(bucketed, totals, keys + ["__bucket"], "inner")
     return ranked.withColumn(
         "_before", F.col("__offset") + F.coalesce(F.sum("__w").over(in_range), F.lit(0))
-    ).drop("__sv", "__w", "__bucket", "__offset")
+    ).drop("__w", "__bucket", "__offset")
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
@@ -144,11 +150,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, values: Seque
     Adds ``cum_<value>`` for each value and ``_n`` (row count of the group).
     """
     keys = list(keys)
-    probs = [i / ranges for i in range(1, ranges)]
-    sort_value = -_as_number(df, order) if descending else _as_number(df, order)
-    base = df.withColumn("__sv", sort_value)
-    bounds = base.groupBy(*keys).agg(F.percentile_approx("__sv", probs, 10000).alias("__bounds"))
-    bucketed = null_safe_join(base, bounds, keys, "left").withColumn("__bucket", _bucket_of(ranges)).drop("__bounds")
+    bucketed = _in_ranges(df, order, (), descending, ranges)
     totals = bucketed.groupBy(*keys, "__bucket").agg(
         *[F.sum(_c(v)).alias(f"__t_{v}") for v in values], *[F.count(_c(v)).alias(f"__k_{v}") for v in values],
         F.count(F.lit(1)).alias("__tn"))
@@ -161,11 +163,11 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, values: Seque
         F.sum("__tn").over(by_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
     )
     joined = null_safe_join(bucketed, totals, keys + ["__bucket"], "inner")
-    upto = Window.partitionBy(*[_c(k) for k in keys], F.col("__bucket")).orderBy(F.asc_nulls_last("__sv")).rowsBetween(
+    upto = Window.partitionBy(*[_c(k) for k in keys], F.col("__bucket")).orderBy(_in_order(order, descending)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     # As SQL's SUM: NULL while every value so far is NULL.
     return joined.withColumns(
         {f"cum_{v}": F.when(F.col(f"__ok_{v}") + F.count(_c(v)).over(upto) > 0,
                             F.col(f"__o_{v}") + F.coalesce(F.sum(_c(v)).over(upto), F.lit(0)))
          for v in values}
-    ).drop("__sv", "__bucket", *[f"__o_{v}" for v in values], *[f"__ok_{v}" for v in values])
+    ).drop("__bucket", *[f"__o_{v}" for v in values], *[f"__ok_{v}" for v in values])

@@ -56,15 +56,15 @@ def rolling_mean(df: DataFrame, by, order: str, value: str, n: int = 50, out: st
     size = max(block_rows, n - 1, 1)
     ranked = rank_ranges(df, keys, order, tiebreak=tiebreak).drop("_n")
     block = F.floor(F.col("_before") / F.lit(size)).cast("long")
-    own = ranked.withColumns({"__block": block, "__context": F.lit(False)})
-    tail = (ranked.where(F.pmod(F.col("_before"), F.lit(size)) >= size - (n - 1)) if n > 1
-            else ranked.where(F.lit(False)))
-    context = tail.withColumns({"__block": block + 1, "__context": F.lit(True)})
+    own = F.struct(block.alias("block"), F.lit(False).alias("context"))
+    next_one = F.struct((block + 1).alias("block"), F.lit(True).alias("context"))
+    is_tail = F.pmod(F.col("_before"), F.lit(size)) >= size - (n - 1)
+    copies = ranked.select("*", F.inline(F.when(is_tail, F.array(own, next_one)).otherwise(F.array(own))).alias("__block", "__context"))
     frame = Window.partitionBy(*[_c(k) for k in keys], F.col("__block")).orderBy("_before").rowsBetween(-(n - 1), 0)
     mean = F.avg(_c(value)).over(frame)
     if full_only:
         mean = F.when(F.count(F.lit(1)).over(frame) == n, mean)
-    return own.unionByName(context).withColumn(out, mean).where(~F.col("__context")).drop(
+    return copies.withColumn(out, mean).where(~F.col("__context")).drop(
         "__block", "__context", "_before")
 
 

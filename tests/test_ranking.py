@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn.operators.ranking import exact_quantiles, rank_ranges, running_totals
+from cairn.operators.windows import rolling_mean
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +62,26 @@ def test_running_totals_descending(spark):
         acc += pos
         expected[s] = acc
     assert got == expected
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_order_columns_keep_their_type(spark, descending):
+    big = 2**53
+    rows = [(big + i, f"{i:04d}", i) for i in range(300)] + [(None, None, 1000)]
+    df = spark.createDataFrame(rows, "n long, s string, id long")
+    for order in ("n", "s"):
+        ranks = {r["id"]: r["_before"] for r in rank_ranges(df, [], order, descending=descending, ranges=8).collect()}
+        assert ranks == {i: 299 - i if descending else i for i in range(300)} | {1000: 300}
+        sums = {r["id"]: r["cum_id"] for r in running_totals(df, [], order, ["id"], descending=descending).collect()}
+        assert sums[150] == sum(range(150, 300) if descending else range(151)) and sums[1000] == sum(range(300)) + 1000
+
+
+def test_ranges_cut_between_equal_values(spark):
+    df = spark.range(4000).selectExpr("id", "CAST(IF(id < 3000, NULL, 5) AS INT) AS v").withColumn("t", 4000 - F.col("id"))
+    ranks = {r["id"]: r["_before"] for r in rank_ranges(df, [], "v", tiebreak=["t"]).collect()}
+    assert ranks == {i: 3999 - i for i in range(4000)}
+
+
+def test_trailing_means_need_few_shuffles(skewed):
+    plan = rolling_mean(skewed, "g", "v", "id", 5, tiebreak=["id"])._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("Exchange") < 10
