@@ -35,18 +35,6 @@ def sum_by(df: DataFrame, key: str | Sequence[str], value: str, keep_null_keys:
     return df.groupBy(*keys).agg(*aggs)
 
 
-def sum_by_year(df: DataFrame, key: str, ts: str, value: str) -> DataFrame:
-    """Sum per key and calendar year of ``ts``."""
-    return sum_by(df.withColumn("year", F.year(_c(ts))), [key, "year"], value)
-
-
-def monthly_totals(df: DataFrame, ts: str, value: str) -> DataFrame:
-    """Sum per calendar month; months without rows are not filled in."""
-    return sum_by(df.withColumns({"month_period": F.trunc(_c(ts).cast("date"), "month"),
-                                  "year_month": F.date_format(_c(ts), "yyyy-MM")}),
-                  ["month_period", "year_month"], value)
-
-
 CALENDAR_PARTS = {
     "year": lambda d: F.year(d),
     "month": lambda d: F.month(d),
@@ -63,23 +51,6 @@ def calendar_profile(df: DataFrame, date: str, value: str, part: str) -> DataFra
             .select(F.lit(part).alias("part"), "period", "count", "sum"))
 
 
-def mean_by(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Mean of ``value`` and row count per key, largest mean first."""
-    return (df.groupBy(key).agg(F.avg(_c(value)).alias("mean"), F.count(F.lit(1)).alias("rows"))
-            .orderBy(F.desc("mean"), key))
-
-
-def rating_stats(df: DataFrame, item: str, value: str) -> DataFrame:
-    """Mean and non-null count of ``value`` per item."""
-    return df.groupBy(item).agg(F.avg(_c(value)).alias("mean"), F.count(_c(value)).alias("count"))
-
-
-def kpis(df: DataFrame, value: str) -> DataFrame:
-    """One row: sum (0 when empty), mean and row count of ``value``."""
-    return df.agg(F.coalesce(F.sum(_c(value)), F.lit(0)).alias("total"), F.avg(_c(value)).alias("mean"),
-                  F.count(F.lit(1)).alias("rows"))
-
-
 def top_groups(df: DataFrame, key: str, value: str | None = None, n: int = 10, how: str = "sum",
                label: str = "label", measure: str = "total") -> DataFrame:
     """The n largest groups by sum (NULL as 0), mean or row count; ties by key ascending;
@@ -101,11 +72,6 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     return df.select(F.row_number().over(w).cast("int").alias(name), *[_c(c) for c in df.columns])
 
 
-def peak_period(df: DataFrame, period: str, value: str) -> DataFrame:
-    """The period with the largest total (NULL values as 0); the earliest wins ties."""
-    return (sum_by(df, period, value).orderBy(F.desc("total"), F.asc(period)).limit(1))
-
-
 def frequency_table(df: DataFrame, col: str, decimals: int = 2) -> DataFrame:
     """Count and percentage per non-null level; NULL is left out of both."""
     counts = df.where(_c(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
@@ -142,17 +108,3 @@ def distinct_values(df: DataFrame, cols: Sequence[str], drop_null: bool = True,
     if drop_null:
         out = out.where(F.col(value).isNotNull())
     return out.distinct()
-
-
-def duplicate_count(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Rows, distinct rows and duplicates (rows repeating an earlier identical row).
-
-    NULLs compare equal. With ``key``, also its number of distinct values.
-    """
-    groups = df.groupBy(*[_c(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
-    out = groups.agg(F.sum("__n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    out = out.withColumn("duplicates", F.col("rows") - F.col("distinct_rows"))
-    if key:
-        keys = df.agg(F.count_distinct(_c(key)).alias(f"distinct_{key}s"))
-        out = out.crossJoin(keys)
-    return out

@@ -170,11 +170,6 @@ def indicator_columns(levels: Mapping[str, Sequence], drop_first: bool = False)
     return out
 
 
-def one_hot(df: DataFrame, cols: Sequence[str], drop_first: bool = False, keep_source: bool = True) -> DataFrame:
-    """Indicator columns for the levels found in ``df`` itself."""
-    return one_hot_fitted(df, fit_levels(df, cols), drop_first, keep_source)
-
-
 def one_hot_fitted(df: DataFrame, levels: Mapping[str, Sequence], drop_first: bool = False,
                    keep_source: bool = True) -> DataFrame:
     """Indicator columns for levels learned elsewhere (such as on training rows), so

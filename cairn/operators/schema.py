@@ -72,17 +72,3 @@ def first_populated(df: DataFrame, aliases: Mapping[str, Sequence[str]]) -> dict
         else:
             result[target] = next((c for c in cands if counts[c] > 0), None)
     return result
-
-
-def arrange_columns(df: DataFrame, front: Sequence[str] = (), drop: Sequence[str] = ()) -> DataFrame:
-    """Move ``front`` columns (those present) first, drop ``drop``, keep the rest in order."""
-    dropped = set(drop)
-    head = [c for c in front if c in df.columns and c not in dropped]
-    rest = [c for c in df.columns if c not in head and c not in dropped]
-    return df.select(*[F.col(f"`{c}`") for c in head + rest])
-
-
-def ensure_columns(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Add a constant column for each absent name."""
-    missing = {k: F.lit(v) for k, v in defaults.items() if k not in df.columns}
-    return df.withColumns(missing) if missing else df

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.operators.ranking import null_safe_join, rank_ranges, running_totals
+from cairn.operators.ranking import rank_ranges, running_totals
 
 # Rows per block of consecutive ranks for trailing windows.
 BLOCK_ROWS = 100_000
@@ -108,10 +108,11 @@ def tail_mean(df: DataFrame, by, order: str, value: str, n: int = 100, carry: Se
 
 def best_action(df: DataFrame, state: str, action: str, value: str, floor: float | None = None) -> DataFrame:
     """Per state: ``best_value``, its largest value, and ``best_action``, the lowest
-    action holding it (NULL when ``best_value`` is at most ``floor``). Two aggregates
-    and a join on the state; an unknown state is one more state."""
-    best = df.groupBy(_c(state)).agg(F.max(_c(value)).alias("best_value"))
-    hits = null_safe_join(df, best, [state]).where(_c(value) == F.col("best_value")).groupBy(_c(state)).agg(
-        F.min(_c(action)).alias("__a"))
-    chosen = F.col("__a") if floor is None else F.when(F.col("best_value") > floor, F.col("__a"))
-    return null_safe_join(best, hits, [state], "left").select(_c(state), chosen.alias("best_action"), "best_value")
+    action holding it (NULL when ``best_value`` is at most ``floor``). One aggregate; an
+    unknown state is one more state, and unknown values and actions lose."""
+    v, a = _c(value), _c(action)
+    # The smallest of these has the largest value; NaN counts as larger than any number.
+    row = F.struct((~F.isnan(v)).alias("number"), (-v).alias("down"), a.isNull().alias("unknown"), a.alias("action"), v.alias("value"))
+    best = df.groupBy(_c(state)).agg(F.min(F.when(v.isNotNull(), row)).alias("__best"))
+    chosen = F.col("__best.action") if floor is None else F.when(F.col("__best.value") > floor, F.col("__best.action"))
+    return best.select(_c(state), chosen.alias("best_action"), F.col("__best.value").alias("best_value"))

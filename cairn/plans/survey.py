@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 
 from cairn.functions.scalars import safe_corr
 from cairn.operators.aggregates import contingency, number_rows, with_one_row
-from cairn.operators.ml import pca_project
+from cairn.operators.filters import filter_blank, filter_in
+from cairn.operators.ml import fit_logistic, pca_project, reproducible, save_run, score, split_random
 from cairn.operators.ml import pca_variance as ml_pca_variance
 from cairn.operators.ordering import compare_stages
 from cairn.operators.cleaning import (
-    fit_levels, impute_mode, impute_proportional, indicator_columns, iqr_fences, long_form, min_max_scale,
-    ordinal_encode, replace_outliers,
+    fit_levels, impute_mean, impute_mode, impute_proportional, indicator_columns, iqr_fences, long_form, min_max_scale,
+    ordinal_encode, replace_outliers, sentinel_to_null,
 )
 from cairn.operators.cleaning import standardize as standardize_columns
+from cairn.operators.ranking import rank_ranges
 from cairn.operators.statistics import corr_listwise, histogram
 from cairn.plans.postings import box_stats, numeric_summary
+from cairn.session import cut_lineage
+from cairn.sources.files import write_csv
 
 NUMERIC = ["balance", "day", "hour"]
 TEXT = ["job", "marital", "y"]
@@ -44,6 +48,33 @@ def prepare_survey(raw: DataFrame, k: float = 1.5) -> DataFrame:
     y_code = ordinal_encode(F.col("y"), TARGET_CODES)
     return df.select("event_id", *NUMERIC, "job", "marital", *indicators, y_code.alias("y_code"))
 
+
+def call_list(survey: DataFrame, test_size: float = 0.2, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Customers without an answer, ranked by their predicted chance of a yes: ``rank``, ``customer_id``, ``probability``.
+
+    ``survey`` has ``customer_id``, ``balance``, ``job``, ``education`` and ``answer`` (yes, no or NULL). Customers without
+    an education level are left out; an unknown job becomes the most frequent one and an unknown balance the mean.
+    A logistic regression learns from the answered customers. With ``out_dir``, it is saved there with a manifest,
+    and beside it the accuracy of a like model on answers held out at random and the commoner answer's share there.
+    """
+    known = sentinel_to_null(filter_blank(survey, "education"), "job", ["unknown"])
+    rows = cut_lineage(impute_mean(impute_mode(known, "job"), "balance"))
+    answered = filter_in(rows, "answer", ["yes", "no"]).withColumn("yes", (F.col("answer") == "yes").cast("int"))
+    features = {"numeric": ["balance"], "categorical": ["job", "education"]}
+    model = fit_logistic(reproducible(answered, "customer_id"), "yes", **features)
+    if out_dir:
+        parts = cut_lineage(split_random(answered, "customer_id", test_size, seed, exact=True))
+        tried = fit_logistic(reproducible(parts.where("part = 'train'"), "customer_id"), "yes", **features)
+        held_out = score(tried, parts.where("part = 'test'"), "customer_id").join(answered, "customer_id")
+        share = F.avg("yes")
+        accuracy = F.avg((F.col("predicted") == F.col("yes")).cast("int"))
+        write_csv(held_out.agg(F.count("*").alias("n"), accuracy.alias("accuracy"), F.greatest(share, 1 - share).alias("commoner_share")), f"{out_dir}/holdout_metrics")
+        save_run(model, {**features, "seed": seed}, out_dir)
+    scored = score(model, rows.where("answer IS NULL"), "customer_id").select("customer_id", "probability", (-F.col("probability")).alias("order"))
+    ranked = rank_ranges(cut_lineage(scored), [], "order", tiebreak=["customer_id"])
+    return ranked.select((F.col("_before") + 1).cast("int").alias("rank"), "customer_id", "probability")
+
+
 def feature_columns(prepared: DataFrame) -> list[str]:
     """Every numeric and 0/1 column except the key and the coded target."""
     numeric = ("double", "integer", "long", "float", "short", "byte")

@@ -101,15 +101,27 @@ def read_delimited(spark: SparkSession, path: str, names: list[str], types: list
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """JSON Lines, or one document per file if the first line isn't a whole record. A broken record raises an error."""
-    first = spark.read.text(path).where(F.trim("value") != "").head()
-    reader = spark.read.option("mode", "FAILFAST").option("multiLine", bool(first) and not _is_record(first["value"]))
+    """JSON Lines, or one document per file if the first line is only a part of one.
+
+    A line or document is a record or a list of records. A broken record raises an error, and so does a folder
+    that mixes both layouts, because only the first line of some files would be read.
+    """
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    first = lines.head()
+    by_document = first is not None and not _is_whole(first["value"])
+    if by_document:
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"), "value")
+        starts = lines.select("_metadata.file_path", place.alias("start")).groupBy("file_path").agg(F.min("start").alias("start"))
+        mixed = starts.where(F.try_parse_json("start.value").isNotNull() & F.col("start.value").rlike(r"^\s*[\[{]")).select("file_path").head()
+        if mixed:
+            raise ValueError(f"{mixed[0]} has one record per line, unlike other files in {path}")
+    reader = spark.read.option("mode", "FAILFAST").option("multiLine", by_document)
     return (reader.schema(schema) if schema is not None else reader).json(path)
 
 
-def _is_record(line: str) -> bool:
+def _is_whole(line: str) -> bool:
     try:
-        return isinstance(json.loads(line), dict)
+        return isinstance(json.loads(line), (dict, list))
     except ValueError:
         return False
 

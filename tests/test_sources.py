@@ -114,3 +114,16 @@ def test_read_parquet_prunes_the_scan(spark, sf_small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<item_id:bigint,rating:bigint>" in plan
     assert "PushedFilters: [IsNotNull(rating), GreaterThanOrEqual(rating,4)]" in plan
+
+
+def test_json_loses_no_records_silently(spark, scratch_dir):
+    with open(f"{scratch_dir}/a.json", "w") as f:
+        f.write("[]\n" + "".join(f'{{"a": {i}}}\n' for i in range(100)))
+    assert files.read_json(spark, f"{scratch_dir}/a.json").count() == 100
+    os.mkdir(f"{scratch_dir}/mixed")
+    with open(f"{scratch_dir}/mixed/a.json", "w") as f:
+        f.write('[\n {"a": 1},\n {"a": 2}\n]' + " " * 1000)
+    with open(f"{scratch_dir}/mixed/b.json", "w") as f:
+        f.write('{"a": 3}\n{"a": 4}\n')
+    with pytest.raises(Exception):
+        files.read_json(spark, f"{scratch_dir}/mixed").collect()
