@@ -2,8 +2,9 @@
 
 A benchmark item is a set of windows of WINDOW_WORDS consecutive words; a shorter item is
 one window. A window occurs in a document only if each of its shingles does, so it is
-enough to join on one: the rarest, by occurrences over all documents. The place of that
-shingle fixes where the window would start, which must lie within the document, and the
+enough to join on one: the rarest, by occurrences over all documents. A first pass counts
+shingles, and a second one looks for the rarest of each window only, so that what is kept of
+the documents doesn't grow with common phrases of the benchmark. The place of that shingle fixes where the window would start, which must lie within the document, and the
 words there are then compared with the whole window. Words are runs of letters and digits,
 with the case of A-Z ignored, and are compared by 64-bit hashes.
 """
@@ -12,10 +13,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cairn.llm.text import ALPHANUMERIC, Words, blocks, hash_filter, may_contain, run_hashes
+from cairn.llm.text import ALPHANUMERIC, Words, blocks, may_contain, run_hashes, sized_filter
 from cairn.session import cut_lineage
 
 WINDOW_WORDS = 10
@@ -45,7 +47,32 @@ def _item_windows(batches):
         )
 
 
-def _shingle_finder(flags: np.ndarray, lengths: list[int]):
+def _shingles(words: Words, flags: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The places and hashes of those runs of words inside a text that ``flags`` may have."""
+    hashes = words.hashes()
+    places, shingles = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for length in lengths:
+        runs = run_hashes(hashes, length)
+        at = np.flatnonzero(may_contain(flags, runs))
+        at = at[words.text[at] == words.text[at + length - 1]]
+        places.append(at)
+        shingles.append(runs[at])
+    return np.concatenate(places), np.concatenate(shingles)
+
+
+def _shingle_counter(flags: Broadcast, lengths: list[int]):
+    """A function from batches of texts to the number of times that they have each shingle of ``flags``."""
+
+    def count(batches):
+        for batch in batches:
+            for block in blocks(batch, batch["text"]):
+                shingles, times = np.unique(_shingles(Words(block["text"], ALPHANUMERIC), flags.value, lengths)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(times.astype(np.int64))], ["shingle", "times"])
+
+    return count
+
+
+def _shingle_finder(flags: Broadcast, lengths: list[int]):
     """A function from texts to their number of words and the places of shingles that ``flags`` has."""
 
     def find(texts: pa.Array) -> pa.Array:
@@ -55,14 +82,7 @@ def _shingle_finder(flags: np.ndarray, lengths: list[int]):
             hashes = words.hashes()
             padded = np.concatenate([np.zeros(BEFORE, np.uint64), hashes, np.zeros(AFTER, np.uint64)])
             around = np.lib.stride_tricks.sliding_window_view(padded, BEFORE + AFTER)
-            places, shingles = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-            for length in lengths:
-                runs = run_hashes(hashes, length)
-                at = np.flatnonzero(may_contain(flags, runs))
-                at = at[words.text[at] == words.text[at + length - 1]]
-                places.append(at)
-                shingles.append(runs[at])
-            places, shingles = np.concatenate(places), np.concatenate(shingles)
+            places, shingles = _shingles(words, flags.value, lengths)
             order = np.argsort(places, kind="stable")
             places, shingles = places[order], shingles[order]
             hits = pa.StructArray.from_arrays(
@@ -107,25 +127,27 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     windows = cut_lineage(items.mapInArrow(_item_windows, "item_id string, window array<bigint>, shingles array<bigint>").distinct())
     shingles = windows.select("item_id", "window", F.posexplode("shingles").alias("offset", "shingle"))
-    lengths = windows.select(F.least(F.size("window"), F.lit(SHINGLE_WORDS)).alias("n")).distinct().toPandas()["n"]
-    find = F.arrow_udf(_shingle_finder(hash_filter(shingles, "shingle"), sorted(map(int, lengths))), _FOUND)
+    lengths = sorted(map(int, windows.select(F.least(F.size("window"), F.lit(SHINGLE_WORDS)).alias("n")).distinct().toPandas()["n"]))
+    wanted = spark.sparkContext.broadcast(sized_filter(shingles.select("shingle").distinct(), "shingle"))
+    frequency = documents.select("text").mapInArrow(_shingle_counter(wanted, lengths), "shingle bigint, times bigint")
+    frequency = frequency.groupBy("shingle").agg(F.sum("times").alias("times"))
+    rarest = cut_lineage(
+        shingles.join(frequency, "shingle", "left")
+        .groupBy("item_id", "window")
+        .agg(F.min(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "offset", "shingle")).alias("prefix"))
+        .select("item_id", "window", "prefix.shingle", "prefix.offset")
+    )
+    prefixes = spark.sparkContext.broadcast(sized_filter(rarest.select("shingle").distinct(), "shingle"))
+    find = F.arrow_udf(_shingle_finder(prefixes, lengths), _FOUND)
     rows = cut_lineage(
         documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", find("text").alias("found")).select(
             "row", "doc_id", "found.*"
         )
     )
     hits = rows.select("row", "n_words", F.inline("hits"))
-
-    frequency = hits.groupBy("shingle").agg(F.count("*").alias("times"))
-    rarest = (
-        shingles.join(frequency, "shingle", "left")
-        .groupBy("item_id", "window")
-        .agg(F.min(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "offset", "shingle")).alias("prefix"))
-        .select("item_id", "window", "prefix.shingle", "prefix.offset")
-    )
     start, size = F.col("place") - F.col("offset"), F.size("window")
     found = (
-        hits.join(cut_lineage(rarest), "shingle")
+        hits.join(rarest, "shingle")
         .where((start >= 0) & (start + size <= F.col("n_words")))
         .where(F.slice("around", F.lit(BEFORE + 1) - F.col("offset"), size) == F.col("window"))
         .select("row", "item_id", start.alias("start"), (start + size).alias("end"))

@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.session import cut_lineage, fresh_location
 
+# Digests of one bucket, about 1 GB as rows.
+BUCKET_DIGESTS = 10_000_000
+
 
 def text_digest(text: Column) -> Column:
     """Lowercase hex SHA-256 of the text with white space normalized."""
@@ -22,21 +26,35 @@ def text_digest(text: Column) -> Column:
 class DigestIndex:
     """Digests of all texts seen so far, each with the id of the document that stays.
 
-    The index is a Parquet table at ``location``, which must be storage that the whole
-    cluster shares. It is bucketed and sorted by digest, so a lookup merges sorted
-    buckets and only the new digests are shuffled. An index is always opened with the
-    number of buckets it was made with.
+    The index is a folder at ``location``, which must be storage that the whole cluster
+    shares. Its digests are bucketed and sorted, so that a lookup shuffles only the new
+    ones. The first texts decide how many buckets it has, one for BUCKET_DIGESTS different
+    texts and ``buckets`` at least; the number is kept in the folder.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = 64):
-        self.spark, self.buckets = spark, buckets
+        self.spark, self.location, self.buckets = spark, location, buckets
         self.table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
-        spark.sql(
+
+    def _open(self, new_texts: int) -> int:
+        """Make the table known to the session, and the index too if there is none. Returns its number of buckets."""
+        about = f"{self.location}/about"
+        try:
+            buckets = self.spark.read.parquet(about).first()["buckets"]
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
+            buckets = max(self.buckets, -(-new_texts // BUCKET_DIGESTS))
+            self.spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(about)
+        self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (text_sha256 STRING, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {buckets} BUCKETS LOCATION '{location}'"
+            f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {buckets} BUCKETS LOCATION '{self.location}/digests'"
         )
+        return buckets
 
     def entries(self) -> DataFrame:
+        if not self.spark.catalog.tableExists(self.table):
+            self._open(0)
         return self.spark.table(self.table)
 
     def add(self, documents: DataFrame) -> DataFrame:
@@ -53,10 +71,11 @@ class DigestIndex:
         groups = cut_lineage(
             rows.groupBy("text_sha256").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("group_size"))
         )
+        buckets = self._open(groups.count())
         known = self.entries().select("text_sha256")
         new = groups.join(known.hint("merge"), "text_sha256", "left_anti")
         new.select("text_sha256", F.col("first_id").alias("keep_id")).repartition(
-            self.buckets, "text_sha256"
+            buckets, "text_sha256"
         ).write.insertInto(self.table)
         # The groups are stored before the rows are joined to them, so that both sides of that join are shuffled
         # for it alone and Spark can split the partition of a text that a large part of the rows share.

@@ -118,7 +118,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     runs = cut_lineage(
         rows.mapInArrow(shared_runs, "doc_id bigint, digest bigint, start int, end int, words_before int, words_until int")
     )
-    shared = (
+    # Stored before the join, so that Spark can split the partition of a digest that very many documents share.
+    shared = cut_lineage(
         runs.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
         .where("first.doc_id < last")

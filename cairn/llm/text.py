@@ -148,6 +148,15 @@ def hash_filter(rows: DataFrame, column: str, bits: int = FILTER_BITS) -> np.nda
     return flags.view(np.uint64)
 
 
+# The largest filter that is made to fit. With more hashes it proves less, and the joins that follow do more.
+MOST_FILTER_BITS = 1 << 28
+
+
+def sized_filter(rows: DataFrame, column: str) -> np.ndarray:
+    """A ``hash_filter`` with at least eight flags for each row, up to MOST_FILTER_BITS."""
+    return hash_filter(rows, column, min(max(FILTER_BITS, 1 << (8 * rows.count()).bit_length()), MOST_FILTER_BITS))
+
+
 def may_contain(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each hash whether its flag is set."""
     bit = hashes & np.uint64(64 * len(flags) - 1)
