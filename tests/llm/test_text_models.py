@@ -1,11 +1,13 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cairn.llm.context_mixing import score_texts, text_scores_query
+from cairn.llm.context_mixing import MOST_MARKERS, find_markers, score_texts, text_scores_query
 from cairn.llm.language import UNKNOWN, identify_languages, learn_dictionaries, languages_query
 from cairn.llm.quality import learn_quality, quality_query, quality_score
+from cairn.llm.text import NOT_SPACE, Words
 from cairn.llm.toxicity import INPUTS, WindowNetwork, learn_toxicity, toxicity_query, toxicity_score
 from pyspark.sql import functions as F
 
@@ -49,6 +51,16 @@ def test_base_score_is_the_smoothed_word_frequency(spark):
     assert found[4].n_tokens == 1 and found[4].bits_per_byte is None
 
 
+def test_markers_are_the_most_frequent_words_of_all_texts(spark):
+    names = [f"word{k}" for k in range(20)]
+    texts = [(name,) for k, name in enumerate(names) for _ in range(240 + k)]
+    expected = Words(pa.array(["beside", *reversed(names)]), NOT_SPACE).hashes().tolist()
+    alone = spark.createDataFrame(texts, "text string")
+    assert find_markers(alone).tolist() == expected[1 : MOST_MARKERS + 1]
+    # The most frequent word is in every text with another.
+    assert find_markers(alone.selectExpr("concat(text, ' beside') text")).tolist() == expected[:1]
+
+
 def test_every_word_counts_in_a_large_corpus(spark):
     """Words of two letters, which only differ as a whole. Each learned one is a millionth of all words."""
     word = "translate(lpad(bin(pmod(xxhash64(id), 16777216)), 24, '0'), '01', 'xy')"
