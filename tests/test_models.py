@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn.operators.metrics import binary_metrics
-from cairn.operators.ml import class_weights, split_stratified, stratified_quotas
+from cairn.operators.ml import LEAST_PARTS, ROWS_PER_PART, class_weights, reproducible, split_stratified, stratified_quotas
 from cairn.plans import launches, postings, survival
 
 ORBITS = ["LEO", "GTO", "ISS", "SSO", "XO"]
@@ -123,3 +123,13 @@ def test_stratified_split_names_test_rows(spark):
     df = spark.createDataFrame([(i, i % 2) for i in range(11)], "k long, label int")
     parts = split_stratified(df, "k", "label", 0.2, 3)
     assert parts.where(F.col("part") == "test").count() == 3
+
+
+def test_partitions_to_learn_from_follow_the_rows(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        parts = [reproducible(spark.range(n), "id").rdd.getNumPartitions() for n in (10, 20 * ROWS_PER_PART, 300 * ROWS_PER_PART)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert parts == [LEAST_PARTS, 20, 200]
