@@ -1,9 +1,11 @@
 import os
 
+import pyarrow as pa
+
 from cairn.llm.components import connected_components
 from cairn.llm.exact_duplicates import EXACT_DUPLICATES_SQL, DigestIndex, drop_exact_duplicates, exact_duplicates_query
 from cairn.llm.near_duplicates import near_duplicates
-from cairn.llm.repeated_passages import drop_repeated_passages, repeated_passages
+from cairn.llm.repeated_passages import _digests, drop_repeated_passages, repeated_passages
 from tests.llm.conftest import all_pairs, prose
 from tests.oracle import assert_matches
 
@@ -104,3 +106,10 @@ def test_repeated_passages_of_odd_rows(odd_documents, no_documents):
     assert {r.doc_id for r in repeated_passages(odd_documents).collect()} == {2}
     assert drop_repeated_passages(odd_documents).columns == odd_documents.columns
     assert repeated_passages(no_documents).count() == 0
+
+
+def test_a_document_sends_each_digest_once():
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["again and " * 400] * 2})
+    (sent,) = _digests([batch])
+    digests = sent["digest"].to_pylist()
+    assert sent.schema.names == ["digest"] and len(digests) == 2 * len(set(digests))
